@@ -8,11 +8,11 @@ per-row figures join that small summary back to the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions.fields import FIELD_NAMES, epoch_seconds
-from accesslens.session import materialize
+from accesslens.operators.joins import DEFAULT_BROADCAST_ROWS, sized_join
 
 TIMELINE_COLUMNS = [
     "value",
@@ -25,10 +25,6 @@ TIMELINE_COLUMNS = [
     "elapsed_hr",
 ]
 
-# Above this many clients the summary is joined by shuffle (with adaptive
-# skew splitting) instead of being broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def span_seconds(first: str = "first_seen", last: str = "last_seen"):
     """Whole seconds from ``first`` to ``last``, both cut to whole seconds first."""
@@ -56,23 +52,15 @@ def client_summary(events: DataFrame, unique_urls: bool = False) -> DataFrame:
 
 
 def join_client_summary(
-    events: DataFrame,
-    summary: DataFrame,
-    spark: SparkSession | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    events: DataFrame, summary: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
     """Joins a per-client summary onto every event row (many-to-one, row count unchanged).
 
-    The summary is first written to the shared work folder; its row count is
-    then read from the Parquet footers. Only a summary of at most
-    ``broadcast_rows`` clients is broadcast; a larger one is joined by
+    The summary is written to the shared work folder first. Only a summary of
+    at most ``broadcast_rows`` clients is broadcast; a larger one is joined by
     shuffle, where adaptive execution splits a hot client's partition.
     """
-    spark = spark or events.sparkSession
-    small = materialize(summary, spark, "client-summary")
-    if small.count() <= broadcast_rows:
-        small = F.broadcast(small)
-    return events.join(small, on="client_ip", how="left")
+    return sized_join(events, summary, "client_ip", "left", broadcast_rows, name="client-summary")
 
 
 def with_elapsed(df: DataFrame) -> DataFrame:

@@ -11,10 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accesslens.models import linear as L
+from accesslens.models import trend as TR
+from accesslens.operators import features as FT
+from accesslens.operators import load as LD
 from accesslens.operators import parse as P
 from accesslens.operators import reports as R
 from accesslens.operators import sessions as S
-from accesslens.session import ensure_utc
+from accesslens.plans import modeling as M
+from accesslens.session import ensure_utc, materialize
 from accesslens.sources import tables as T
 
 
@@ -114,3 +119,212 @@ def longest_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def client_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary row per client."""
     return R.client_profile(_events(spark, tables_dir))
+
+# -- load series -------------------------------------------------------------
+
+
+
+def minute_url_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per minute and URL with the time index since 2015-07-22T00:00Z."""
+    return LD.minute_url_load(_events(spark, tables_dir))
+
+
+def minute_url_load_12h_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The load series bucketed on a 12-hour clock without AM/PM."""
+    return LD.minute_url_load(_events(spark, tables_dir), clock="12h")
+
+
+def minute_load_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total requests in every minute of the observed span, zeros included."""
+    return LD.minute_totals(LD.minute_url_load(_events(spark, tables_dir)))
+
+
+# -- model inputs ------------------------------------------------------------
+
+
+def model_input_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete numeric and categorical request features with both labels."""
+    return M.model_rows(_events(spark, tables_dir))
+
+
+def client_split_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deterministic 90/10 train/test split by client."""
+    return FT.client_split(M.model_rows(_events(spark, tables_dir)))
+
+
+def category_indexes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequency-ranked index of each categorical value in the training rows."""
+    rows = FT.with_split(M.model_rows(_events(spark, tables_dir)))
+    return FT.category_indexes(rows.where(F.col("split") == "train"))
+
+
+def indexed_model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model rows with category indexes and the eleven-feature array."""
+    return M.prepare(_events(spark, tables_dir)).indexed
+
+
+# -- load trend --------------------------------------------------------------
+
+
+def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.load_series(_events(spark, tables_dir))
+
+
+def load_trend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intercept and slope of one least-squares line of per-cell counts on the time index."""
+    return TR.line_terms(M.trend(_series(spark, tables_dir)))
+
+
+def load_trend_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MAE, RMSE and R squared of the load trend on its own rows."""
+    series = _series(spark, tables_dir)
+    return TR.fit_metrics(series, M.trend(series))
+
+
+def load_detrend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The time index minus the predicted count, per cell, as the reference computes it."""
+    series = _series(spark, tables_dir)
+    out = TR.detrend(series, M.trend(series), of="minutes")
+    return out.select("create_ts", "req_url", "minutes", "number_req", "close_detrend", "prediction")
+
+
+def load_residual_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cell, the request count minus the fitted trend."""
+    series = _series(spark, tables_dir)
+    out = TR.detrend(series, M.trend(series), of="label")
+    return out.select(
+        "create_ts", "req_url", "minutes", "label", "prediction", F.col("close_detrend").alias("residual")
+    )
+
+
+def _standardized(spark: SparkSession, tables_dir: str):
+    series = _series(spark, tables_dir)
+    detrended = TR.detrend(series, M.trend(series), of="minutes")
+    mean, std = TR.scale_stats(detrended, "close_detrend")
+    return detrended, mean, std
+
+
+def load_standardized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The detrended series centred on its mean and divided by its sample deviation."""
+    detrended, mean, std = _standardized(spark, tables_dir)
+    out = TR.standardize(detrended, "close_detrend", mean, std, "close_detrend_scale")
+    return out.select("create_ts", "minutes", "number_req", "req_url", "close_detrend_scale")
+
+
+def load_scale_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mean and sample standard deviation used by the standardization."""
+    _, mean, std = _standardized(spark, tables_dir)
+    return spark.createDataFrame([(mean, std)], "mean double, std double")
+
+
+def load_trend_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three-fold cross-validation of the trend over six candidates, scored by MAE."""
+    _, rows = TR.cross_validate(_series(spark, tables_dir))
+    return spark.createDataFrame(
+        [(int(a), float(b), m, best) for a, b, m, best in rows],
+        "max_iter int, elastic_net_param double, avg_mae double, is_best boolean",
+    )
+
+
+def load_trend_regularized_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-validation over regularization strength and the lasso/ridge mix."""
+    grid = {"regParam": [0.0, 0.01, 0.1, 1.0], "elasticNetParam": [0.0, 0.5, 1.0]}
+    _, rows = TR.cross_validate(_series(spark, tables_dir), grid=grid)
+    return spark.createDataFrame(
+        [(float(a), float(b), m, best) for a, b, m, best in rows],
+        "reg_param double, elastic_net_param double, avg_mae double, is_best boolean",
+    )
+
+
+def next_minute_load_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast of total requests, and per second, for the minute after the last one."""
+    totals = LD.minute_totals(LD.minute_url_load(_events(spark, tables_dir)))
+    totals = materialize(totals, spark, "minute-totals")
+    line = TR.fit_line(totals, "minutes", "number_req")
+    nxt = totals.agg(F.max("create_ts").alias("last")).select(
+        (F.col("last") + F.expr("INTERVAL 1 MINUTE")).alias("create_ts")
+    )
+    pred = line.predict(LD.minutes_since("create_ts"))
+    return nxt.where(F.col("create_ts").isNotNull()).select(
+        "create_ts",
+        pred.alias("predicted_requests"),
+        (pred / 60).alias("requests_per_sec"),
+        F.lit(line.slope * 1440).alias("slope_per_day"),
+    )
+
+
+def per_url_load_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A separate request-count trend for each URL seen in two or more minutes."""
+    series = LD.dated_cells(LD.minute_url_load(_events(spark, tables_dir)))
+    return TR.per_group_lines(series)
+
+
+# -- client models ------------------------------------------------------------
+
+_UNIQUE = "num_unique_url_access"
+_SPAN = "total_time_session"
+
+
+def _client_model(spark: SparkSession, tables_dir: str, label: str):
+    mi = M.prepare(_events(spark, tables_dir))
+    return mi, M.fit_client_model(mi, label)
+
+
+def unique_url_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intercept and eleven coefficients of the distinct-URL regression."""
+    _, fit = _client_model(spark, tables_dir, _UNIQUE)
+    return L.coefficient_rows(spark, fit)
+
+
+def session_length_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intercept and eleven coefficients of the session-length regression."""
+    _, fit = _client_model(spark, tables_dir, _SPAN)
+    return L.coefficient_rows(spark, fit)
+
+
+def unique_url_training_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows, RMSE, R squared, MAE and iterations of the distinct-URL regression."""
+    mi, fit = _client_model(spark, tables_dir, _UNIQUE)
+    return L.training_summary(M.train_rows(mi), fit, _UNIQUE)
+
+
+def session_length_training_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows, RMSE, R squared, MAE and iterations of the session-length regression."""
+    mi, fit = _client_model(spark, tables_dir, _SPAN)
+    return L.training_summary(M.train_rows(mi), fit, _SPAN)
+
+
+def unique_url_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label minus prediction per training row, distinct-URL regression."""
+    mi, fit = _client_model(spark, tables_dir, _UNIQUE)
+    return L.residual_rows(M.train_rows(mi), fit, _UNIQUE)
+
+
+def session_length_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label minus prediction per training row, session-length regression."""
+    mi, fit = _client_model(spark, tables_dir, _SPAN)
+    return L.residual_rows(M.train_rows(mi), fit, _SPAN)
+
+
+def unique_url_holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the distinct-URL regression on held-out clients."""
+    mi, fit = _client_model(spark, tables_dir, _UNIQUE)
+    return L.holdout_metrics(M.test_rows(mi), fit, _UNIQUE)
+
+
+def session_length_holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the session-length regression on held-out clients."""
+    mi, fit = _client_model(spark, tables_dir, _SPAN)
+    return L.holdout_metrics(M.test_rows(mi), fit, _SPAN)
+
+
+def predict_unique_urls_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One predicted number of distinct URLs per client."""
+    mi, fit = _client_model(spark, tables_dir, _UNIQUE)
+    return L.per_client_predictions(mi.indexed, fit, _UNIQUE)
+
+
+def predict_session_length_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One predicted session length per client."""
+    mi, fit = _client_model(spark, tables_dir, _SPAN)
+    return L.per_client_predictions(mi.indexed, fit, _SPAN)

@@ -39,3 +39,41 @@ def test_ordered_timeline_order(spark, small_dir):
     keys = [(r.client_ip, r.time_created) for r in df.select("client_ip", "time_created").collect()]
     assert keys == sorted(keys)
     assert df.count() == Q.session_timeline(spark, small_dir).count()
+
+
+LOAD_AND_FEATURE_QUERIES = [
+    "minute_url_load",
+    "minute_url_load_12h_clock",
+    "minute_load_totals",
+    "model_input_rows",
+    "client_split_assignment",
+    "category_indexes",
+    "indexed_model_input",
+]
+
+TREND_QUERIES = [
+    "load_trend_fit",
+    "load_trend_metrics",
+    "load_detrend",
+    "load_residual_series",
+    "load_standardized",
+    "load_scale_stats",
+    "next_minute_load_forecast",
+    "per_url_load_trends",
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", LOAD_AND_FEATURE_QUERIES)
+def test_load_and_features_match_reference_sql(spark, name, scale):
+    tables = data_dir(scale)
+    df = getattr(Q, name)(spark, tables)
+    assert_same(df, duck(tables), reference_sql(name))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", TREND_QUERIES)
+def test_trend_matches_reference_sql(spark, name, scale):
+    tables = data_dir(scale)
+    df = getattr(Q, name)(spark, tables)
+    assert_same(df, duck(tables), reference_sql(name), rel=1e-6)
