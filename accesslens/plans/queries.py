@@ -15,12 +15,18 @@ from accesslens.models import linear as L
 from accesslens.models import trend as TR
 from accesslens.operators import features as FT
 from accesslens.operators import load as LD
+from accesslens.operators import approx as A
 from accesslens.operators import parse as P
+from accesslens.operators import quality as Q_
 from accesslens.operators import reports as R
 from accesslens.operators import sessions as S
+from accesslens.plans import ingest as I
 from accesslens.plans import modeling as M
-from accesslens.session import ensure_utc, materialize
+from accesslens.session import ensure_utc, materialize, work_dir
+from accesslens.sources import store as ST
 from accesslens.sources import tables as T
+from accesslens.streaming import jobs as SJ
+from accesslens.streaming import lines as SL
 
 
 def _events(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -328,3 +334,176 @@ def predict_session_length_by_client(spark: SparkSession, tables_dir: str) -> Da
     """One predicted session length per client."""
     mi, fit = _client_model(spark, tables_dir, _SPAN)
     return L.per_client_predictions(mi.indexed, fit, _SPAN)
+
+
+# -- data quality ------------------------------------------------------------
+
+
+def unparsed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines without the 17-field layout, per file, with counts and a reason; written to a quarantine table."""
+    ensure_utc(spark)
+    return materialize(Q_.unparsed_lines(T.lines(spark, tables_dir)), spark, "quarantine")
+
+
+def line_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: delivered, parsed, unparsed, repeated and bad-time lines."""
+    ensure_utc(spark)
+    return Q_.line_quality(T.lines(spark, tables_dir))
+
+
+def repeated_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line values delivered more than once, with copies and files."""
+    ensure_utc(spark)
+    return Q_.repeated_lines(T.lines(spark, tables_dir))
+
+
+def late_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines delivered more than an hour after the hour they record."""
+    return Q_.late_lines(_events(spark, tables_dir, keep=("source_file", "batch_hour")))
+
+
+def archive_parse_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per archived file and hour: rows whose stored fields disagree with a re-parse."""
+    ensure_utc(spark)
+    return Q_.archive_parse_check(T.archive(spark, tables_dir))
+
+
+def batch_completeness_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Manifest files in the delivered hours: ok, missing or mismatched line counts."""
+    ensure_utc(spark)
+    return Q_.batch_completeness(I.latest_manifest(T.manifest(spark, tables_dir)), T.lines(spark, tables_dir))
+
+
+# -- the request store -------------------------------------------------------
+
+
+def _seeded_store(spark: SparkSession, tables_dir: str) -> str:
+    path = work_dir(spark, "request-store")
+    I.seed_store(spark, path, T.archive(spark, tables_dir))
+    return path
+
+
+def archive_parsed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive after appending every parsed line once more (gzip Parquet, no de-duplication)."""
+    ensure_utc(spark)
+    path = work_dir(spark, "request-archive")
+    ST.append_requests(T.archive(spark, tables_dir).select(*ST.STORE_COLUMNS), path)
+    ST.append_requests(I.parsed_batch(T.lines(spark, tables_dir)).select(*ST.STORE_COLUMNS), path)
+    return spark.read.schema(T.STORE_SCHEMA).parquet(path)
+
+
+def archive_batch_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive with every delivered file replaced by its parsed lines, each file stored once."""
+    ensure_utc(spark)
+    path = _seeded_store(spark, tables_dir)
+    ST.upsert_files(spark, path, I.parsed_batch(T.lines(spark, tables_dir)))
+    return T.read_store(spark, path).select(*ST.STORE_COLUMNS)
+
+
+def hourly_batch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads each delivery hour into a store partitioned by hour and reports every batch."""
+    ensure_utc(spark)
+    path = _seeded_store(spark, tables_dir)
+    reports = work_dir(spark, "store-reports")
+    return I.backfill(spark, path, T.lines(spark, tables_dir), reports_path=reports)
+
+
+def resume_pending_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the landed files not yet loaded, marks them loaded, and reports each file."""
+    ensure_utc(spark)
+    path = _seeded_store(spark, tables_dir)
+    manifest_path = work_dir(spark, "manifest")
+    T.manifest(spark, tables_dir).write.mode("overwrite").parquet(manifest_path)
+    return I.resume_pending(spark, path, manifest_path, T.lines(spark, tables_dir))
+
+
+def rebuild_timeline_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The session timeline from the archive's stored fields, without re-parsing."""
+    ensure_utc(spark)
+    return S.session_timeline(P.stored_events(T.archive(spark, tables_dir)))
+
+
+def _store_now(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return I.current_store(T.archive(spark, tables_dir), T.lines(spark, tables_dir))
+
+
+def full_history_client_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client over archive and current lines: requests, first and last seen, session length."""
+    summary = S.client_summary(I.store_events(_store_now(spark, tables_dir)))
+    return summary.select("client_ip", "requests", "first_seen", "last_seen", "total_time_session")
+
+
+def full_history_url_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct visitors per URL over archive and current lines, each file counted once."""
+    return R.url_visitors(I.store_events(_store_now(spark, tables_dir)))
+
+
+def refresh_store_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored session timeline recomputed over the merged store and overwritten in full."""
+    path = work_dir(spark, "store-timeline")
+    ST.write_table(I.store_timeline(_store_now(spark, tables_dir)), path)
+    return spark.read.parquet(path)
+
+
+# -- streaming ---------------------------------------------------------------
+
+
+def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return SL.line_stream(spark, tables_dir, pattern=f"{T.ACCESS_LINES}.parquet")
+
+
+def streaming_line_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parses the log as a stream into a store, with a quarantine output and restartable progress."""
+    base = work_dir(spark, "stream-ingest")
+    return SJ.ingest_lines(
+        spark, _stream(spark, tables_dir), f"{base}/store", f"{base}/quarantine", f"{base}/checkpoint"
+    )
+
+
+def streaming_minute_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-minute, per-URL request counts maintained from the stream."""
+    base = work_dir(spark, "stream-minute-load")
+    return SJ.minute_load(spark, _stream(spark, tables_dir), f"{base}/out", f"{base}/checkpoint")
+
+
+def streaming_client_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's activity maintained from the stream."""
+    base = work_dir(spark, "stream-clients")
+    return SJ.client_activity(spark, _stream(spark, tables_dir), f"{base}/out", f"{base}/checkpoint")
+
+
+def streaming_url_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct visitors per URL maintained from the stream."""
+    base = work_dir(spark, "stream-visitors")
+    return SJ.url_visitors(spark, _stream(spark, tables_dir), f"{base}/out", f"{base}/checkpoint")
+
+
+def streaming_parse_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse failures per landing file maintained from the stream."""
+    base = work_dir(spark, "stream-parse-errors")
+    return SJ.parse_error_counts(spark, _stream(spark, tables_dir), f"{base}/out", f"{base}/checkpoint")
+
+
+# -- approximate reports -----------------------------------------------------
+
+
+def approx_url_visitor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct visitors per URL."""
+    return A.approx_url_visitors(_events(spark, tables_dir))
+
+
+def approx_client_unique_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct URLs per client."""
+    return A.approx_client_unique_urls(_events(spark, tables_dir))
+
+
+def session_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of session length."""
+    return A.session_length_quantiles(_events(spark, tables_dir))
+
+
+def approx_top_urls_by_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty most requested URLs with their request counts."""
+    return A.top_urls_by_requests(_events(spark, tables_dir), k=20)
