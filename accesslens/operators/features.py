@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions.fields import CATEGORICAL_FIELDS, NUMERIC_FIELDS, split_bucket, to_double
-from accesslens.operators.joins import DEFAULT_BROADCAST_ROWS, sized_join
+from accesslens.operators.joins import DEFAULT_BROADCAST_ROWS
 from accesslens.operators.ranking import ordered_position
 from accesslens.session import materialize
 
@@ -84,13 +84,17 @@ def apply_indexes(
     """Adds ``<column>_index`` doubles from an index table; unseen values get the column's value count."""
     spark = rows.sparkSession
     indexes = materialize(indexes, spark, "category-index")
-    sizes = {r["column_name"]: r["n"] for r in indexes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = indexes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()
+    sizes = {r["column_name"]: r["n"] for r in counts}
     out = rows
     for c in columns:
         lookup = indexes.where(F.col("column_name") == c).select(
             F.col("value").alias(c), F.col("category_index").alias(f"{c}_index")
         )
-        out = sized_join(out, lookup, c, "left", broadcast_rows, name=f"index-{c}")
+        # The vocabulary size is known exactly: broadcast only a bounded one.
+        if sizes.get(c, 0) <= broadcast_rows:
+            lookup = F.broadcast(lookup)
+        out = out.join(lookup, c, "left")
         out = out.withColumn(
             f"{c}_index", F.coalesce(F.col(f"{c}_index"), F.lit(sizes.get(c, 0))).cast("double")
         )

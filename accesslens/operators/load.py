@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions.fields import epoch_seconds
+from accesslens.session import materialize
 
 # Start of the time index of the load series (UTC).
 DEFAULT_ORIGIN = "2015-07-22T00:00:00Z"
@@ -70,8 +71,9 @@ def dated_cells(series: DataFrame) -> DataFrame:
 def minute_totals(series: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
     """Total requests for every minute from the first to the last, zeros included.
 
-    The minute grid is generated by ``spark.range`` across all tasks and
-    left-joined to the per-minute sums.
+    The per-minute sums (one row per busy minute) are written once; the
+    minute grid is generated by ``spark.range`` across all tasks and
+    left-joined to them.
     """
     spark = series.sparkSession
     per_minute = (
@@ -79,6 +81,7 @@ def minute_totals(series: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
         .groupBy((epoch_seconds("create_ts") / 60).cast("long").alias("_m"))
         .agg(F.sum("number_req").alias("number_req"))
     )
+    per_minute = materialize(per_minute, spark, "minute-sums")
     bounds = per_minute.agg(F.min("_m").alias("lo"), F.max("_m").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         grid = spark.range(0).withColumnRenamed("id", "_m")

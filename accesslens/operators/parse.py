@@ -26,7 +26,11 @@ def parse_requests(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     field. Values are copied byte for byte. One row per input row.
     """
     staged = lines.select("value", split_fields("value").alias("_parts"), *keep)
-    return staged.select("value", *field_columns("_parts"), *keep)
+    # The fields come out of a one-row generator. A filter on a parsed field
+    # cannot be pushed below a generator's output, so the line is matched
+    # once, after any repartitioning, instead of again inside the filter.
+    fields = F.inline(F.array(F.struct(*field_columns("_parts"))))
+    return staged.select("value", fields, *keep).select("value", *FIELD_NAMES, *keep)
 
 
 def with_parsed_flag(lines: DataFrame, name: str = "parsed") -> DataFrame:

@@ -31,6 +31,9 @@ def ordered_position(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(group), *order]
+    # Range partitioning samples its input first; a written input is read
+    # twice instead of being computed twice.
+    df = materialize(df, spark, "ordered-input")
     placed = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)

@@ -20,7 +20,9 @@ from accesslens.operators import parse as P
 from accesslens.operators import quality as Q_
 from accesslens.operators import reports as R
 from accesslens.operators import sessions as S
+from accesslens.plans import batch_job as BJ
 from accesslens.plans import ingest as I
+from accesslens.plans import model_jobs as MJ
 from accesslens.plans import modeling as M
 from accesslens.session import ensure_utc, materialize, work_dir
 from accesslens.sources import store as ST
@@ -507,3 +509,37 @@ def session_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_urls_by_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty most requested URLs with their request counts."""
     return A.top_urls_by_requests(_events(spark, tables_dir), k=20)
+
+
+# -- whole jobs --------------------------------------------------------------
+
+
+def access_log_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch job over the delivered lines: archive, timeline, reports and model tables."""
+    ensure_utc(spark)
+    lines = T.lines(spark, tables_dir).select("value")
+    return BJ.run(spark, lines, work_dir(spark, "batch-job")).timeline
+
+
+def load_trend_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The load program: cross-validated trend, detrending, standardization and reports."""
+    return MJ.load_trend_job(spark, _events(spark, tables_dir), work_dir(spark, "load-model")).standardized
+
+
+def unique_url_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct-URL model program; returns its coefficients."""
+    events = _events(spark, tables_dir)
+    return MJ.client_model_job(spark, events, _UNIQUE, work_dir(spark, "unique-url-model")).coefficients
+
+
+def session_length_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The session-length model program; returns its coefficients."""
+    events = _events(spark, tables_dir)
+    return MJ.client_model_job(spark, events, _SPAN, work_dir(spark, "session-length-model")).coefficients
+
+
+def score_current_with_archive_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session-length model trained on the archive, scoring the current fortnight's clients."""
+    ensure_utc(spark)
+    history = P.stored_events(T.archive(spark, tables_dir))
+    return MJ.score_with_history(spark, history, _events(spark, tables_dir), _SPAN)

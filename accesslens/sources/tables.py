@@ -32,6 +32,25 @@ LINES_SCHEMA = T.StructType(
 )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a source over all cores when it has fewer splits than the default parallelism.
+
+    A compressed text log or a Parquet file with few row groups reads as a
+    handful of splits, which would leave most cores idle during parsing. A
+    large input already has many more splits than cores and is left as is,
+    so this never shuffles a big table.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    # Hash partitioning needs no pre-sort (unlike round-robin) and is
+    # deterministic on retry; the file name keeps repeated lines of
+    # different files apart.
+    keys = [c for c in ("source_file", "value") if c in df.columns] or df.columns[:1]
+    return df.repartition(target, *keys)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -63,11 +82,11 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_access_lines(spark, table_path(tables_dir, ACCESS_LINES))
+    return spread(read_access_lines(spark, table_path(tables_dir, ACCESS_LINES)))
 
 
 def archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_request_archive(spark, table_path(tables_dir, REQUEST_ARCHIVE))
+    return spread(read_request_archive(spark, table_path(tables_dir, REQUEST_ARCHIVE)))
 
 
 def manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
