@@ -77,3 +77,45 @@ def test_trend_matches_reference_sql(spark, name, scale):
     tables = data_dir(scale)
     df = getattr(Q, name)(spark, tables)
     assert_same(df, duck(tables), reference_sql(name), rel=1e-6)
+
+
+QUALITY_AND_STORE_QUERIES = [
+    "unparsed_line_quarantine",
+    "line_quality_by_file",
+    "repeated_line_report",
+    "late_line_report",
+    "archive_parse_check",
+    "batch_completeness_check",
+    "resume_pending_batches",
+    "archive_parsed_requests",
+    "archive_batch_upsert",
+    "hourly_batch_ingest",
+    "rebuild_timeline_from_archive",
+    "refresh_store_timeline",
+    "full_history_client_spans",
+    "full_history_url_visitors",
+    "access_log_batch_job",
+    "load_trend_model_job",
+]
+
+STREAMING_QUERIES = [
+    "streaming_line_ingest",
+    "streaming_minute_load",
+    "streaming_client_activity",
+    "streaming_url_visitors",
+    "streaming_parse_error_counts",
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", QUALITY_AND_STORE_QUERIES)
+def test_quality_and_store_match_reference_sql(spark, name, scale):
+    tables = data_dir(scale)
+    df = getattr(Q, name)(spark, tables)
+    assert_same(df, duck(tables), reference_sql(name), rel=1e-6)
+
+
+@pytest.mark.parametrize("name", STREAMING_QUERIES)
+def test_streaming_final_state_matches_reference_sql(spark, name, small_dir):
+    df = getattr(Q, name)(spark, small_dir)
+    assert_same(df, duck(small_dir), reference_sql(name))
