@@ -45,12 +45,21 @@ def duck_rows(con, sql):
     return con.execute(sql).fetchall()
 
 
-def assert_same(spark_df, con, sql, digits=6, ordered=False, rel=None):
+def assert_same(spark_df, con, sql, digits=6, ordered=False, rel=None, order_keys=None):
+    """Rows agree as multisets; with ``ordered`` the order agrees too.
+
+    ``order_keys`` names the sort columns when rows tied on them may come in
+    any order: then only the sequence of those columns must agree.
+    """
     got = spark_rows(spark_df)
     want = duck_rows(con, sql)
     names = [d[0] for d in con.execute(sql).description]
     assert spark_df.columns == names, (spark_df.columns, names)
     assert len(got) == len(want), (len(got), len(want))
+    if order_keys:
+        idx = [names.index(k) for k in order_keys]
+        assert [tuple(r[i] for i in idx) for r in got] == [tuple(r[i] for i in idx) for r in want]
+        ordered = False
     if ordered:
         a = [tuple(_norm(v, digits) for v in r) for r in got]
         b = [tuple(_norm(v, digits) for v in r) for r in want]
