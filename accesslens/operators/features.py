@@ -80,10 +80,15 @@ def apply_indexes(
     indexes: DataFrame,
     columns: list[str] = CATEGORICAL_FIELDS,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    written: bool = False,
 ) -> DataFrame:
-    """Adds ``<column>_index`` doubles from an index table; unseen values get the column's value count."""
+    """Adds ``<column>_index`` doubles from an index table; unseen values get the column's value count.
+
+    The index table is written first unless ``written`` says it already is.
+    """
     spark = rows.sparkSession
-    indexes = materialize(indexes, spark, "category-index")
+    if not written:
+        indexes = materialize(indexes, spark, "category-index")
     counts = indexes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()
     sizes = {r["column_name"]: r["n"] for r in counts}
     out = rows
@@ -106,9 +111,11 @@ def with_feature_array(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", F.array(*[F.col(c).cast("double") for c in FEATURE_NAMES]))
 
 
-def indexed_model_input(rows: DataFrame, indexes: DataFrame, split_seed: int = 12345) -> DataFrame:
+def indexed_model_input(
+    rows: DataFrame, indexes: DataFrame, split_seed: int = 12345, written: bool = False
+) -> DataFrame:
     """Model rows with ``split``, the four indexes and the eleven-feature array."""
-    indexed = with_feature_array(apply_indexes(with_split(rows, split_seed), indexes))
+    indexed = with_feature_array(apply_indexes(with_split(rows, split_seed), indexes, written=written))
     return indexed.select(
         "client_ip", "split", *[f"{c}_index" for c in CATEGORICAL_FIELDS], "features", *LABELS
     )

@@ -16,12 +16,17 @@ from accesslens.operators.sessions import client_summary
 
 
 def mean_elapsed(events: DataFrame) -> DataFrame:
-    """Mean seconds since first seen, over requests with a valid time (busy clients weigh more).
+    """Mean seconds since first seen, over requests with a valid time (busy clients weigh more)."""
+    return mean_elapsed_of(client_summary(events))
+
+
+def mean_elapsed_of(summary: DataFrame) -> DataFrame:
+    """``mean_elapsed`` from a per-client summary.
 
     Per client, the offsets sum to ``sum(epoch) - n * epoch(first)``; the mean
     is the total over clients divided by the number of valid rows.
     """
-    per_client = client_summary(events).select(
+    per_client = summary.select(
         (F.col("sum_epoch_sec") - F.col("valid_rows") * epoch_seconds("first_seen")).alias("offsets"),
         "valid_rows",
     )
@@ -73,8 +78,12 @@ def long_clients(events: DataFrame, hours: float = 18) -> DataFrame:
     A client's largest rounded-hour offset is its rounded span, so this is a
     filter on the per-client summary.
     """
-    spans = client_spans(events)
-    return spans.where(F.round(F.col("total_time_session") / 3600) > hours).select("client_ip")
+    return long_clients_of(client_summary(events), hours)
+
+
+def long_clients_of(summary: DataFrame, hours: float = 18) -> DataFrame:
+    """``long_clients`` from a per-client summary."""
+    return summary.where(F.round(F.col("total_time_session") / 3600) > hours).select("client_ip")
 
 
 def mean_session_length(events: DataFrame) -> DataFrame:

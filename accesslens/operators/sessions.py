@@ -52,15 +52,21 @@ def client_summary(events: DataFrame, unique_urls: bool = False) -> DataFrame:
 
 
 def join_client_summary(
-    events: DataFrame, summary: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    events: DataFrame,
+    summary: DataFrame,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    written: bool = False,
 ) -> DataFrame:
     """Joins a per-client summary onto every event row (many-to-one, row count unchanged).
 
-    The summary is written to the shared work folder first. Only a summary of
-    at most ``broadcast_rows`` clients is broadcast; a larger one is joined by
+    The summary is written to the shared work folder first (unless
+    ``written`` says it already is). Only a summary of at most
+    ``broadcast_rows`` clients is broadcast; a larger one is joined by
     shuffle, where adaptive execution splits a hot client's partition.
     """
-    return sized_join(events, summary, "client_ip", "left", broadcast_rows, name="client-summary")
+    return sized_join(
+        events, summary, "client_ip", "left", broadcast_rows, written=written, name="client-summary"
+    )
 
 
 def with_elapsed(df: DataFrame) -> DataFrame:
@@ -83,16 +89,18 @@ def session_timeline(
     summary: DataFrame | None = None,
     extra: tuple[str, ...] = (),
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    written: bool = False,
 ) -> DataFrame:
     """Every request with its client's first-seen time ``min_date`` and the elapsed time since.
 
     ``events`` come from ``request_events``. Pass a ``summary`` from
     ``client_summary`` to carry more per-client columns through the same
     single join; ``extra`` names them (and any other event columns) to keep
-    after the 24 timeline columns.
+    after the 24 timeline columns. ``written`` marks a summary that is
+    already a written table.
     """
     summary = summary if summary is not None else client_summary(events)
-    joined = join_client_summary(events, summary, broadcast_rows=broadcast_rows)
+    joined = join_client_summary(events, summary, broadcast_rows=broadcast_rows, written=written)
     joined = joined.withColumn("min_date", F.col("first_seen"))
     return with_elapsed(joined).select(*TIMELINE_COLUMNS, *extra)
 

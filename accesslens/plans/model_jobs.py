@@ -100,7 +100,9 @@ def score_with_history(
     ensure_utc(spark)
     hist_rows = materialize(M.model_rows(history_events), spark, "history-rows")
     indexes = materialize(FT.category_indexes(hist_rows), spark, "history-index")
-    hist = materialize(FT.with_feature_array(FT.apply_indexes(hist_rows, indexes)), spark, "history-indexed")
+    hist = materialize(
+        FT.with_feature_array(FT.apply_indexes(hist_rows, indexes, written=True)), spark, "history-indexed"
+    )
     fit = L.fit(hist, label)
-    current = FT.with_feature_array(FT.apply_indexes(M.model_rows(current_events), indexes))
+    current = FT.with_feature_array(FT.apply_indexes(M.model_rows(current_events), indexes, written=True))
     return L.per_client_predictions(current, fit, label, with_split=False)

@@ -37,7 +37,9 @@ def prepare(events: DataFrame, split_seed: int = 12345) -> ModelInput:
     spark = events.sparkSession
     rows = materialize(FT.with_split(model_rows(events), split_seed), spark, "model-rows")
     indexes = materialize(FT.category_indexes(rows.where(F.col("split") == "train")), spark, "category-index")
-    indexed = materialize(FT.indexed_model_input(rows.drop("split"), indexes, split_seed), spark, "indexed-input")
+    indexed = materialize(
+        FT.indexed_model_input(rows.drop("split"), indexes, split_seed, written=True), spark, "indexed-input"
+    )
     return ModelInput(rows, indexes, indexed)
 
 
