@@ -15,8 +15,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from accesslens.functions.literals import literal_rows
 from accesslens.operators.features import FEATURE_NAMES
 
 
@@ -54,8 +54,7 @@ def fit(rows: DataFrame, label: str, features: str = "features") -> LinearFit:
 def coefficient_rows(spark: SparkSession, result: LinearFit) -> DataFrame:
     """The fit as rows (term, value): 'intercept', then one per feature."""
     rows = [("intercept", result.intercept)] + list(zip(FEATURE_NAMES, result.coefficients))
-    schema = T.StructType([T.StructField("term", T.StringType()), T.StructField("value", T.DoubleType())])
-    return spark.createDataFrame(rows, schema)
+    return literal_rows(spark, rows, [("term", "string"), ("value", "double")])
 
 
 def scored(rows: DataFrame, result: LinearFit, label: str) -> DataFrame:

@@ -15,10 +15,10 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from accesslens.functions.literals import literal_rows
 from accesslens.session import materialize
 
 
@@ -55,14 +55,10 @@ def fit_line(df: DataFrame, x: str = "minutes", y: str = "label") -> Line:
     return Line(float(intercept), float(r["slope"]), int(r["rows"]))
 
 
-def line_terms(line: Line, x: str = "minutes") -> DataFrame:
+def line_terms(spark: SparkSession, line: Line, x: str = "minutes") -> DataFrame:
     """The fitted line as rows (term, value)."""
-    from pyspark.sql import SparkSession
-
-    spark = SparkSession.getActiveSession()
-    return spark.createDataFrame(
-        [("intercept", line.intercept), (x, line.slope)],
-        T.StructType([T.StructField("term", T.StringType()), T.StructField("value", T.DoubleType())]),
+    return literal_rows(
+        spark, [("intercept", line.intercept), (x, line.slope)], [("term", "string"), ("value", "double")]
     )
 
 

@@ -31,7 +31,7 @@ def mean_elapsed_of(summary: DataFrame) -> DataFrame:
         "valid_rows",
     )
     return per_client.agg(
-        (F.sum("offsets") / F.sum("valid_rows")).cast("double").alias("avg_elapsed_sec")
+        F.try_divide(F.sum("offsets"), F.sum("valid_rows")).cast("double").alias("avg_elapsed_sec")
     )
 
 

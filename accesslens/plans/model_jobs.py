@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from accesslens.functions.literals import literal_rows
 from accesslens.models import linear as L
 from accesslens.models import trend as TR
 from accesslens.operators import features as FT
@@ -20,6 +21,10 @@ from accesslens.session import ensure_utc, materialize
 from accesslens.sources import store as ST
 
 
+# Columns of the cross-validation table of the reference grid.
+CV_COLUMNS = [("max_iter", "int"), ("elastic_net_param", "double"), ("avg_mae", "double"), ("is_best", "boolean")]
+
+
 @dataclass
 class TrendJobResult:
     standardized: DataFrame
@@ -43,16 +48,13 @@ def load_trend_job(
     cv_model, cv_rows = TR.cross_validate(series)
     line = TR.best_line(cv_model)
     cv_model.bestModel.write().overwrite().save(f"{root}/trend_model")
-    ST.write_table(
-        spark.createDataFrame(cv_rows, "max_iter int, elastic_net_param double, avg_mae double, is_best boolean"),
-        f"{root}/trend_cross_validation",
-    )
-    ST.write_table(TR.line_terms(line), f"{root}/trend_fit")
+    ST.write_table(literal_rows(spark, cv_rows, CV_COLUMNS), f"{root}/trend_cross_validation")
+    ST.write_table(TR.line_terms(spark, line), f"{root}/trend_fit")
     ST.write_table(TR.fit_metrics(series, line), f"{root}/trend_metrics")
 
     detrended = materialize(TR.detrend(series, line, of="minutes"), spark, "detrended")
     mean, std = TR.scale_stats(detrended, "close_detrend")
-    ST.write_table(spark.createDataFrame([(mean, std)], "mean double, std double"), f"{root}/scale_stats")
+    ST.write_table(literal_rows(spark, [(mean, std)], [("mean", "double"), ("std", "double")]), f"{root}/scale_stats")
     scaled = TR.standardize(detrended, "close_detrend", mean, std, "close_detrend_scale").select(
         "create_ts", "minutes", "number_req", "req_url", "close_detrend_scale"
     )

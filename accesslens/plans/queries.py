@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accesslens.functions.literals import literal_rows
 from accesslens.models import linear as L
 from accesslens.models import trend as TR
 from accesslens.operators import features as FT
@@ -180,7 +181,7 @@ def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_trend_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intercept and slope of one least-squares line of per-cell counts on the time index."""
-    return TR.line_terms(M.trend(_series(spark, tables_dir)))
+    return TR.line_terms(spark, M.trend(_series(spark, tables_dir)))
 
 
 def load_trend_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,26 +223,21 @@ def load_standardized(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_scale_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mean and sample standard deviation used by the standardization."""
     _, mean, std = _standardized(spark, tables_dir)
-    return spark.createDataFrame([(mean, std)], "mean double, std double")
+    return literal_rows(spark, [(mean, std)], [("mean", "double"), ("std", "double")])
 
 
 def load_trend_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three-fold cross-validation of the trend over six candidates, scored by MAE."""
     _, rows = TR.cross_validate(_series(spark, tables_dir))
-    return spark.createDataFrame(
-        [(int(a), float(b), m, best) for a, b, m, best in rows],
-        "max_iter int, elastic_net_param double, avg_mae double, is_best boolean",
-    )
+    return literal_rows(spark, rows, MJ.CV_COLUMNS)
 
 
 def load_trend_regularized_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validation over regularization strength and the lasso/ridge mix."""
     grid = {"regParam": [0.0, 0.01, 0.1, 1.0], "elasticNetParam": [0.0, 0.5, 1.0]}
     _, rows = TR.cross_validate(_series(spark, tables_dir), grid=grid)
-    return spark.createDataFrame(
-        [(float(a), float(b), m, best) for a, b, m, best in rows],
-        "reg_param double, elastic_net_param double, avg_mae double, is_best boolean",
-    )
+    columns = [("reg_param", "double"), ("elastic_net_param", "double"), ("avg_mae", "double"), ("is_best", "boolean")]
+    return literal_rows(spark, rows, columns)
 
 
 def next_minute_load_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -160,3 +160,18 @@ def test_category_index_order_and_unseen(spark):
     rows = spark.createDataFrame([("a",), ("z",)], "ssl_cipher string")
     out = {r.ssl_cipher: r.ssl_cipher_index for r in FT.apply_indexes(rows, idx, ["ssl_cipher"]).collect()}
     assert out == {"a": 1.0, "z": 3.0}
+
+
+def test_reports_on_lines_without_valid_times(spark):
+    # Made-up junk lines: nothing parses, so every time is NULL.
+    events = P.request_events(lines_df(spark, ["", "junk line", render(time="2024-13-45T99:00:00Z")]))
+    assert R.mean_elapsed(events).first()[0] is None
+    spans = R.client_spans(events).collect()
+    assert all(r.total_time_session is None for r in spans)
+    assert R.long_clients(events).count() == 0
+    assert R.longest_sessions(events).count() == 0
+    m = R.mean_session_length(events).first()
+    assert m.avg_session_sec is None and m.sessions == 0
+    assert LD.minute_totals(LD.minute_url_load(events)).count() == 0
+    timeline = S.session_timeline(events).collect()
+    assert len(timeline) == 3 and all(r.elapsed_sec is None for r in timeline)
