@@ -23,7 +23,17 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return False
+
+
+def _context_checkpoint_dir(spark: SparkSession):
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,7 +43,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     shared file system survives the loss of an executor. In local mode an
     unset folder is replaced by a fresh temporary one, as tests need.
     """
-    root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or _context_checkpoint_dir(spark)
     if root:
         return root.rstrip("/")
     if not _is_local(spark):

@@ -41,8 +41,13 @@ def spread(df: DataFrame) -> DataFrame:
     so this never shuffles a big table.
     """
     spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) plan remotely.
+        return df
+    if splits >= target:
         return df
     # Hash partitioning needs no pre-sort (unlike round-robin) and is
     # deterministic on retry; the file name keeps repeated lines of

@@ -175,3 +175,15 @@ def test_reports_on_lines_without_valid_times(spark):
     assert LD.minute_totals(LD.minute_url_load(events)).count() == 0
     timeline = S.session_timeline(events).collect()
     assert len(timeline) == 3 and all(r.elapsed_sec is None for r in timeline)
+
+
+def test_distributed_ranking_matches_window_ranking(spark):
+    from accesslens.operators.ranking import ordered_position
+
+    rows = [(f"g{i % 3}", f"v{i:03d}", (i * 37) % 11) for i in range(120)]
+    df = spark.createDataFrame(rows, "g string, v string, f long")
+    order = [F.desc("f"), F.asc("v")]
+    small = {(r.g, r.v): r.pos for r in ordered_position(df, "g", order, "pos").collect()}
+    spread = ordered_position(df, "g", order, "pos", partitions=5, window_rows=0).collect()
+    assert {(r.g, r.v): r.pos for r in spread} == small
+    assert sorted(small.values()) == sorted(list(range(40)) * 3)
