@@ -17,6 +17,7 @@ from accesslens.functions.fields import (
     request_part,
     split_fields,
 )
+from accesslens.sources.tables import spread
 
 
 def parse_requests(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -25,7 +26,7 @@ def parse_requests(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     A line that does not have the whole 17-field layout gets '' in every
     field. Values are copied byte for byte. One row per input row.
     """
-    staged = lines.select("value", split_fields("value").alias("_parts"), *keep)
+    staged = spread(lines).select("value", split_fields("value").alias("_parts"), *keep)
     # The fields come out of a one-row generator. A filter on a parsed field
     # cannot be pushed below a generator's output, so the line is matched
     # once, after any repartitioning, instead of again inside the filter.
@@ -35,7 +36,7 @@ def parse_requests(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def with_parsed_flag(lines: DataFrame, name: str = "parsed") -> DataFrame:
     """Adds a boolean column that is true when the line has the 17-field layout."""
-    return lines.withColumn(name, line_matches("value"))
+    return spread(lines).withColumn(name, line_matches("value"))
 
 
 def with_request_parts(requests: DataFrame) -> DataFrame:

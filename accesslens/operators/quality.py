@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions.fields import FIELD_NAMES, event_time, field_columns, line_matches, split_fields
+from accesslens.sources.tables import spread
 
 
 def unparsed_lines(lines: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def unparsed_lines(lines: DataFrame) -> DataFrame:
     ``reason`` is 'empty' for an empty line, 'no_backend' when the fourth
     space-separated token is '-', else 'layout'.
     """
-    bad = lines.where(~line_matches("value"))
+    bad = spread(lines).where(~line_matches("value"))
     grouped = bad.groupBy("source_file", "value").agg(
         F.min("batch_hour").alias("batch_hour"), F.count(F.lit(1)).alias("occurrences")
     )
@@ -34,7 +35,7 @@ def unparsed_lines(lines: DataFrame) -> DataFrame:
 def line_quality(lines: DataFrame) -> DataFrame:
     """Per landing file: lines, parsed, unparsed, repeated and bad-time lines."""
     parts = split_fields("value")
-    flagged = lines.select(
+    flagged = spread(lines).select(
         "source_file",
         "batch_hour",
         "value",
@@ -80,7 +81,7 @@ def late_lines(events: DataFrame) -> DataFrame:
 
 def archive_parse_check(archive: DataFrame) -> DataFrame:
     """Per stored file and hour: rows, rows whose fields differ from a re-parse, rows with NULL fields."""
-    reparsed = archive.select(
+    reparsed = spread(archive).select(
         "source_file", "batch_hour", *FIELD_NAMES, split_fields("value").alias("_parts")
     ).select(
         "source_file",

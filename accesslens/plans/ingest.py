@@ -33,6 +33,8 @@ def current_store(archive: DataFrame, lines: DataFrame) -> DataFrame:
     anti join on file names is the only shuffle of the archive.
     """
     files = lines.select("source_file").distinct()
+    # The file list is one row per landing file; adaptive execution
+    # broadcasts it once its measured size is known.
     kept = archive.select(*ST.STORE_COLUMNS).join(files, "source_file", "left_anti").select(*ST.STORE_COLUMNS)
     return kept.unionByName(parsed_batch(lines).select(*ST.STORE_COLUMNS))
 

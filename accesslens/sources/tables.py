@@ -38,8 +38,11 @@ def spread(df: DataFrame) -> DataFrame:
     A compressed text log or a Parquet file with few row groups reads as a
     handful of splits, which would leave most cores idle during parsing. A
     large input already has many more splits than cores and is left as is,
-    so this never shuffles a big table.
+    so this never shuffles a big table. The parsing operators call it just
+    before matching lines, so plans that only count or list files skip it.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     try:
         target = spark.sparkContext.defaultParallelism
@@ -87,11 +90,11 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_access_lines(spark, table_path(tables_dir, ACCESS_LINES)))
+    return read_access_lines(spark, table_path(tables_dir, ACCESS_LINES))
 
 
 def archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_request_archive(spark, table_path(tables_dir, REQUEST_ARCHIVE)))
+    return read_request_archive(spark, table_path(tables_dir, REQUEST_ARCHIVE))
 
 
 def manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
