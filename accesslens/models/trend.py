@@ -138,7 +138,8 @@ def cross_validate(
         estimatorParamMaps=maps,
         evaluator=RegressionEvaluator(metricName="mae", labelCol="label"),
         foldCol="fold",
-        parallelism=4,
+        # Candidates are small fits over a written series: run them side by side.
+        parallelism=max(1, len(maps)),
     )
     model = cv.fit(data)
     names = list(grid)

@@ -73,8 +73,8 @@ def client_model_job(spark: SparkSession, events: DataFrame, label: str, out_roo
     """Builds features, splits by client, indexes on training rows, fits ``label`` and reports.
 
     Saves the fitted model and the category index (needed to score new
-    rows), the coefficients, the training summary, the training residuals
-    and the held-out metrics.
+    rows), the coefficients, the training summary, the training residuals,
+    the held-out rows' predictions and the held-out metrics.
     """
     ensure_utc(spark)
     root = out_root.rstrip("/")
@@ -86,6 +86,7 @@ def client_model_job(spark: SparkSession, events: DataFrame, label: str, out_roo
     ST.write_table(coefficients, f"{root}/coefficients")
     ST.write_table(L.training_summary(M.train_rows(mi), fit, label), f"{root}/training_summary")
     ST.write_table(L.residual_rows(M.train_rows(mi), fit, label), f"{root}/residuals")
+    ST.write_table(L.residual_rows(M.test_rows(mi), fit, label), f"{root}/holdout_predictions")
     ST.write_table(L.holdout_metrics(M.test_rows(mi), fit, label), f"{root}/holdout_metrics")
     return ClientModelResult(spark.read.parquet(f"{root}/coefficients"), fit, mi)
 

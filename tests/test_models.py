@@ -88,3 +88,21 @@ def test_recovers_known_linear_label(prepared, spark):
     fit = L.fit(rows, "synthetic")
     pred = L.scored(rows, fit, "synthetic").agg(F.max(F.abs("residual"))).first()[0]
     assert pred < 1e-6
+
+
+def test_model_job_outputs(spark, small_dir):
+    import tempfile
+
+    from accesslens.plans import model_jobs as MJ
+
+    out = tempfile.mkdtemp(prefix="model-job-")
+    result = MJ.client_model_job(spark, Q._events(spark, small_dir), "total_time_session", out)
+    assert result.coefficients.count() == 12
+    for name in ["coefficients", "training_summary", "residuals", "holdout_predictions", "holdout_metrics", "category_index"]:
+        spark.read.parquet(f"{out}/{name}").count()
+    from pyspark.ml.regression import LinearRegressionModel
+
+    model = LinearRegressionModel.load(f"{out}/model")
+    assert model.intercept == pytest.approx(result.fit.intercept)
+    held = spark.read.parquet(f"{out}/holdout_predictions").count()
+    assert held == M.test_rows(result.inputs).count()
