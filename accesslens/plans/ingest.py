@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from accesslens.functions.fields import FIELD_NAMES
 
 from accesslens.operators import parse as P
 from accesslens.operators import reports as R
@@ -49,6 +52,75 @@ def store_timeline(store: DataFrame) -> DataFrame:
     return S.session_timeline(store_events(store), extra=SOURCE_COLUMNS)
 
 
+TIMELINE_SCHEMA = T.StructType(
+    [T.StructField(n, T.StringType()) for n in ("value", *FIELD_NAMES)]
+    + [
+        T.StructField("min_date", T.TimestampType()),
+        T.StructField("create_date", T.TimestampType()),
+        T.StructField("req_url", T.StringType()),
+        T.StructField("elapsed_sec", T.LongType()),
+        T.StructField("elapsed_min", T.DoubleType()),
+        T.StructField("elapsed_hr", T.DoubleType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("batch_hour", T.TimestampType()),
+    ]
+)
+
+
+def read_timeline(spark: SparkSession, path: str) -> DataFrame:
+    """A stored timeline written by ``refresh_timeline``."""
+    return spark.read.schema(TIMELINE_SCHEMA).option("basePath", path).parquet(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
+def refresh_timeline(
+    spark: SparkSession, store_path: str, timeline_path: str, clients_path: str, hours: list | None = None
+) -> list | None:
+    """Brings the stored timeline (partitioned by batch hour) up to date with the store.
+
+    ``hours`` are the batch hours just written to the store. Besides them,
+    only the partitions holding clients whose first-seen time moved (a late
+    line, a replaced file) are rewritten; every other row keeps its elapsed
+    times, because its client's first-seen time did not change. Without
+    ``hours``, or without a previous timeline, the timeline is rebuilt in
+    full. The per-client first-seen table is kept at ``clients_path`` for the
+    next refresh. Returns the hours rewritten (None for a full rebuild).
+    """
+    ensure_utc(spark)
+    store = read_store(spark, store_path)
+    events = store_events(store)
+    # One pass over two columns of the store gives every client's first-seen time.
+    summary = materialize(S.client_summary(events).select("client_ip", "first_seen"), spark, "store-clients")
+    incremental = hours is not None and _exists(spark, timeline_path) and _exists(spark, clients_path)
+    if incremental:
+        old = spark.read.parquet(clients_path).withColumnRenamed("first_seen", "_old")
+        moved = (
+            summary.join(old, "client_ip", "full_outer")
+            .where(~F.col("first_seen").eqNullSafe(F.col("_old")))
+            .select("client_ip")
+        )
+        moved_hours = (
+            store.select("client_ip", "batch_hour").join(moved, "client_ip", "left_semi").select("batch_hour").distinct()
+        )
+        rewrite = sorted(set(hours) | {r[0] for r in moved_hours.collect()})
+        events = events.where(F.col("batch_hour").isin(rewrite))
+    timeline = S.session_timeline(events, summary, extra=SOURCE_COLUMNS, written=True)
+    staged = materialize(timeline, spark, "timeline-refresh")
+    writer = staged.repartition("batch_hour").write.mode("overwrite").partitionBy("batch_hour")
+    if incremental:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(timeline_path)
+    summary.write.mode("overwrite").parquet(clients_path)
+    return rewrite if incremental else None
+
+
 def seed_store(spark: SparkSession, path: str, archive: DataFrame) -> None:
     """Initialises a store at ``path`` from an archive table."""
     ST.write_store(archive, path)

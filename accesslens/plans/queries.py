@@ -438,10 +438,19 @@ def full_history_url_visitors(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def refresh_store_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored session timeline recomputed over the merged store and overwritten in full."""
-    path = work_dir(spark, "store-timeline")
-    ST.write_table(I.store_timeline(_store_now(spark, tables_dir)), path)
-    return spark.read.parquet(path)
+    """The stored timeline after merging the delivered lines into the archive store.
+
+    The timeline is first built in full over the archive; after the upsert
+    only the new batch hours and the hours of clients whose first-seen time
+    moved are rewritten.
+    """
+    ensure_utc(spark)
+    store = _seeded_store(spark, tables_dir)
+    timeline, clients = work_dir(spark, "store-timeline"), work_dir(spark, "store-clients")
+    I.refresh_timeline(spark, store, timeline, clients)
+    hours = ST.upsert_files(spark, store, I.parsed_batch(T.lines(spark, tables_dir)))
+    I.refresh_timeline(spark, store, timeline, clients, hours)
+    return I.read_timeline(spark, timeline)
 
 
 # -- streaming ---------------------------------------------------------------
