@@ -129,6 +129,11 @@ def client_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary row per client."""
     return R.client_profile(_events(spark, tables_dir))
 
+
+def inactivity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions split at 30 minutes without a request, one row per session."""
+    return S.gap_sessions(_events(spark, tables_dir), gap_minutes=30)
+
 # -- load series -------------------------------------------------------------
 
 

@@ -187,3 +187,40 @@ def test_distributed_ranking_matches_window_ranking(spark):
     spread = ordered_position(df, "g", order, "pos", partitions=5, window_rows=0).collect()
     assert {(r.g, r.v): r.pos for r in spread} == small
     assert sorted(small.values()) == sorted(list(range(40)) * 3)
+
+
+def test_gap_sessions_against_brute_force(spark, small_dir):
+    import pandas as pd
+
+    from accesslens.plans import queries as Q
+
+    events = Q._events(spark, small_dir)
+    got = S.gap_sessions(events, 30).toPandas()
+    pdf = events.where(F.col("create_date").isNotNull()).select("client_ip", "create_date").toPandas()
+    rows = []
+    for client, grp in pdf.groupby("client_ip"):
+        times = sorted(grp["create_date"])
+        start = prev = times[0]
+        n = 1
+        for t in times[1:]:
+            if t - prev > pd.Timedelta(minutes=30):
+                rows.append((client, start, prev, n))
+                start, n = t, 0
+            prev = t
+            n += 1
+        rows.append((client, start, prev, n))
+    want = sorted((c, s.to_pydatetime(), e.to_pydatetime(), n) for c, s, e, n in rows)
+    have = sorted(
+        (r.client_ip, r.session_start.to_pydatetime(), r.session_end.to_pydatetime(), r.requests)
+        for r in got.itertuples()
+    )
+    assert have == want
+
+
+def test_gap_sessions_boundary(spark):
+    # Made-up requests: exactly 30 minutes apart stays one session, a microsecond more splits.
+    times = ["00:00:00.000000", "00:30:00.000000", "01:00:00.000001", "01:00:30.000000"]
+    values = [render(time=f"2024-01-01T{t}Z") for t in times]
+    out = S.gap_sessions(P.request_events(lines_df(spark, values)), 30).orderBy("session_start").collect()
+    assert [r.requests for r in out] == [2, 2]
+    assert out[0].duration_sec == 1800 and out[1].session_no == 2
