@@ -13,7 +13,6 @@ from accesslens.functions.fields import (
     FIELD_NAMES,
     event_time,
     field_columns,
-    line_matches,
     request_part,
     split_fields,
 )
@@ -34,11 +33,6 @@ def parse_requests(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return staged.select("value", fields, *keep).select("value", *FIELD_NAMES, *keep)
 
 
-def with_parsed_flag(lines: DataFrame, name: str = "parsed") -> DataFrame:
-    """Adds a boolean column that is true when the line has the 17-field layout."""
-    return spread(lines).withColumn(name, line_matches("value"))
-
-
 def with_request_parts(requests: DataFrame) -> DataFrame:
     """Adds ``method``, ``req_url`` and ``protocol`` from a three-token request, else ''."""
     return requests.withColumns(

@@ -145,19 +145,21 @@ def ingest_batch(spark: SparkSession, store_path: str, lines: DataFrame, reports
     return hours
 
 
-def batch_ledger(store_before: DataFrame, lines: DataFrame) -> DataFrame:
+def batch_ledger(store_before: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per batch hour, in order: files, lines, parsed lines and store rows after that batch.
 
-    Each batch replaces the stored rows of its own files, so the store grows
-    by the batch's lines minus the rows it replaced; a running sum over the
-    (few) batch hours gives the size after each one.
+    ``parsed`` holds the batch's store rows (``parsed_batch``); a line that
+    matched the layout has a non-empty time field. Each batch replaces the
+    stored rows of its own files, so the store grows by the batch's lines
+    minus the rows it replaced; a running sum over the (few) batch hours
+    gives the size after each one.
     """
-    batch = P.with_parsed_flag(lines).groupBy("batch_hour").agg(
+    batch = parsed.groupBy("batch_hour").agg(
         F.count_distinct("source_file").alias("files"),
         F.count(F.lit(1)).alias("lines"),
-        F.sum(F.col("parsed").cast("long")).alias("parsed_lines"),
+        F.sum((F.col("time_created") != "").cast("long")).alias("parsed_lines"),
     )
-    files = lines.select("source_file", F.col("batch_hour").alias("_h")).distinct()
+    files = parsed.select("source_file", F.col("batch_hour").alias("_h")).distinct()
     replaced = (
         store_before.select("source_file")
         .join(files, "source_file")
@@ -186,8 +188,9 @@ def backfill(spark: SparkSession, store_path: str, lines: DataFrame, reports_pat
     Returns the ledger of ``batch_ledger``.
     """
     ensure_utc(spark)
-    ledger = materialize(batch_ledger(read_store(spark, store_path), lines), spark, "ingest-ledger")
-    ST.upsert_files(spark, store_path, parsed_batch(lines))
+    parsed = materialize(parsed_batch(lines).select(*ST.STORE_COLUMNS), spark, "ingest-batch")
+    ledger = materialize(batch_ledger(read_store(spark, store_path), parsed), spark, "ingest-ledger")
+    ST.upsert_files(spark, store_path, parsed, written=True)
     if reports_path:
         refresh_reports(spark, store_path, reports_path)
     return ledger

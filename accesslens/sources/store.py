@@ -41,16 +41,23 @@ def write_store(rows: DataFrame, path: str, compression: str = "gzip") -> None:
     ).option("compression", compression).parquet(path)
 
 
-def upsert_files(spark: SparkSession, path: str, incoming: DataFrame, compression: str = "gzip") -> list:
+def upsert_files(
+    spark: SparkSession, path: str, incoming: DataFrame, compression: str = "gzip", written: bool = False
+) -> list:
     """Replaces, in the store at ``path``, every landing file present in ``incoming``.
 
-    For each batch hour of ``incoming``, the partition is rebuilt from its
-    stored rows of other files plus all incoming rows (repeated deliveries
-    kept), staged in the shared work folder, and then swapped in by dynamic
-    partition overwrite. Other partitions are not touched, so applying the
-    same batch twice leaves the store as it was. Returns the hours written.
+    The incoming rows are written once to the shared work folder (unless
+    ``written`` says they already are), so the batch is parsed once however
+    often it is read. For each batch hour of ``incoming``, the partition is
+    rebuilt from its stored rows of other files plus all incoming rows
+    (repeated deliveries kept) and swapped in by dynamic partition overwrite;
+    the kept rows are staged first because their partition is overwritten.
+    Other partitions are not touched, so applying the same batch twice
+    leaves the store as it was. Returns the hours written.
     """
     incoming = incoming.select(*STORE_COLUMNS)
+    if not written:
+        incoming = materialize(incoming, spark, "store-incoming")
     hours = [r[0] for r in incoming.select("batch_hour").distinct().collect()]
     if not hours:
         return []
@@ -58,9 +65,8 @@ def upsert_files(spark: SparkSession, path: str, incoming: DataFrame, compressio
     current = read_store(spark, path).where(F.col("batch_hour").isin(hours))
     # The batch's file list is small next to the store; adaptive execution
     # broadcasts it once its measured size is known.
-    kept = current.join(files, "source_file", "left_anti").select(*STORE_COLUMNS)
-    staged = materialize(kept.unionByName(incoming), spark, "store-upsert")
-    staged.repartition("batch_hour").write.mode("overwrite").option(
+    kept = materialize(current.join(files, "source_file", "left_anti").select(*STORE_COLUMNS), spark, "store-kept")
+    kept.unionByName(incoming).repartition("batch_hour").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).option("compression", compression).partitionBy("batch_hour").parquet(path)
     return hours
