@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from typing import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +41,18 @@ def epoch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> Callab
     """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        for path, build in outputs.items():
-            build(batch).write.mode("overwrite").parquet(f"{path}/{EPOCH}={epoch_id}")
+        # Several outputs read the same micro-batch: keep it for the duration
+        # of this epoch instead of parsing it once per output. A lost block is
+        # recomputed from the batch's own input.
+        shared = len(outputs) > 1
+        if shared:
+            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for path, build in outputs.items():
+                build(batch).write.mode("overwrite").parquet(f"{path}/{EPOCH}={epoch_id}")
+        finally:
+            if shared:
+                batch.unpersist()
 
     return write
 
