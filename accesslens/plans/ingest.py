@@ -113,7 +113,7 @@ def refresh_timeline(
         events = events.where(F.col("batch_hour").isin(rewrite))
     timeline = S.session_timeline(events, summary, extra=SOURCE_COLUMNS, written=True)
     staged = materialize(timeline, spark, "timeline-refresh")
-    writer = staged.repartition("batch_hour").write.mode("overwrite").partitionBy("batch_hour")
+    writer = staged.repartition(*ST.WRITE_KEYS).write.mode("overwrite").partitionBy("batch_hour")
     if incremental:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(timeline_path)

@@ -8,12 +8,16 @@ a shared folder for written intermediate tables and streaming progress.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Work folders made by this process, so that a long-running driver can
+# release them once it no longer reads their tables.
+_MADE: list[str] = []
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -62,9 +66,40 @@ def work_dir(spark: SparkSession, name: str) -> str:
     path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    _MADE.append(path)
     return path
 
 
+def _local(path: str) -> str:
+    """A local path without its ``file:`` scheme, normalised for comparison."""
+    if path.startswith("file:"):
+        path = path.removeprefix("file:")
+        path = "/" + path.lstrip("/")
+    return os.path.normpath(path) if "://" not in path else path.rstrip("/")
+
+
+def release_work_dirs(spark: SparkSession, paths: list[str] | None = None) -> int:
+    """Deletes work folders this process made (all, or those in ``paths``); returns how many.
+
+    Call it only when no DataFrame that is still in use reads from them (the
+    queries return lazy DataFrames over these folders). Paths this process
+    did not make are ignored.
+    """
+    wanted = {_local(p) for p in paths} if paths is not None else None
+    chosen = [p for p in _MADE if wanted is None or _local(p) in wanted]
+    released = 0
+    for path in chosen:
+        _MADE.remove(path)
+        if "://" not in path or path.startswith("file:"):
+            shutil.rmtree(path.removeprefix("file:"), ignore_errors=True)
+        else:
+            jvm = spark.sparkContext._jvm
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        released += 1
+    return released
+
+
 def materialize(df, spark: SparkSession, name: str):
     """Write ``df`` as Parquet under a fresh work folder and read it back.
 

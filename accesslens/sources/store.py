@@ -34,9 +34,15 @@ def register_views(tables: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+# Rows are grouped for writing by hour and landing file: every task writes
+# whole files of one or a few hours, and an hour of many files is written by
+# many tasks at once instead of one.
+WRITE_KEYS = ("batch_hour", "source_file")
+
+
 def write_store(rows: DataFrame, path: str, compression: str = "gzip") -> None:
     """Writes a whole store, partitioned by batch hour, replacing what was there."""
-    rows.select(*STORE_COLUMNS).repartition("batch_hour").write.mode("overwrite").partitionBy(
+    rows.select(*STORE_COLUMNS).repartition(*WRITE_KEYS).write.mode("overwrite").partitionBy(
         "batch_hour"
     ).option("compression", compression).parquet(path)
 
@@ -66,7 +72,7 @@ def upsert_files(
     # The batch's file list is small next to the store; adaptive execution
     # broadcasts it once its measured size is known.
     kept = materialize(current.join(files, "source_file", "left_anti").select(*STORE_COLUMNS), spark, "store-kept")
-    kept.unionByName(incoming).repartition("batch_hour").write.mode("overwrite").option(
+    kept.unionByName(incoming).repartition(*WRITE_KEYS).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).option("compression", compression).partitionBy("batch_hour").parquet(path)
     return hours

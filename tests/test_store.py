@@ -86,3 +86,16 @@ def test_incremental_timeline_refresh_equals_full_recompute(spark, small_dir):
     got = sorted(tuple(r) for r in I.read_timeline(spark, timeline).collect())
     want = sorted(tuple(r) for r in full.select(*I.TIMELINE_SCHEMA.fieldNames()).collect())
     assert got == want
+
+
+def test_release_work_dirs_removes_only_its_own_folders(spark, small_dir):
+    import os
+
+    from accesslens.session import materialize, release_work_dirs
+
+    keep = tempfile.mkdtemp(prefix="not-ours-")
+    df = materialize(T.lines(spark, small_dir).limit(5), spark, "scratch")
+    assert df.count() == 5
+    folder = os.path.dirname(df.inputFiles()[0].removeprefix("file:"))
+    assert release_work_dirs(spark, [keep, folder]) == 1
+    assert not os.path.exists(folder) and os.path.isdir(keep)
