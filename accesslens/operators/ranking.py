@@ -43,7 +43,7 @@ def ordered_position(
     df = materialize(df, spark, "ordered-input")
     if df.count() <= window_rows:
         w = Window.partitionBy(group).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w) - 1)
+        return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
     placed = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
