@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from accesslens.session import materialize
 
 # Rows of a lookup table that may be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def sized_join(

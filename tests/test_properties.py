@@ -100,3 +100,30 @@ def test_batch_job_from_gzip_text_and_rerun(spark, small_dir):
     assert spark.read.parquet(first.paths["archive"]).count() == 2 * len(values)
     assert spark.read.parquet(first.paths["timeline"]).count() == len(values)
     assert spark.sql("SELECT count(*) FROM session_timeline").first()[0] == len(values)
+
+
+def test_shuffle_join_paths_match_broadcast_paths(spark, odd_dir):
+    from accesslens.operators import features as FT
+
+    events = Q._events(spark, odd_dir)
+    broadcast = sorted(tuple(r) for r in S.client_features(events).collect())
+    rows = FT.model_input_rows(S.client_features(events))
+    idx = FT.category_indexes(rows)
+    a = sorted(tuple(r) for r in FT.apply_indexes(rows, idx).collect())
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        features = S.client_features(events, broadcast_rows=0)
+        assert "SortMergeJoin" in features._jdf.queryExecution().executedPlan().toString()
+        shuffled = sorted(tuple(r) for r in features.collect())
+        b = sorted(tuple(r) for r in FT.apply_indexes(rows, idx, broadcast_rows=0).collect())
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert broadcast == shuffled
+    assert a == b
