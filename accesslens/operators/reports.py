@@ -26,12 +26,13 @@ def mean_elapsed_of(summary: DataFrame) -> DataFrame:
     Per client, the offsets sum to ``sum(epoch) - n * epoch(first)``; the mean
     is the total over clients divided by the number of valid rows.
     """
+    first = epoch_seconds("first_seen").cast("decimal(38,0)")
     per_client = summary.select(
-        (F.col("sum_epoch_sec") - F.col("valid_rows") * epoch_seconds("first_seen")).alias("offsets"),
+        (F.col("sum_epoch_sec") - F.col("valid_rows").cast("decimal(38,0)") * first).alias("offsets"),
         "valid_rows",
     )
     return per_client.agg(
-        F.try_divide(F.sum("offsets"), F.sum("valid_rows")).cast("double").alias("avg_elapsed_sec")
+        F.try_divide(F.sum("offsets").cast("double"), F.sum("valid_rows")).alias("avg_elapsed_sec")
     )
 
 

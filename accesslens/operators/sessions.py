@@ -43,7 +43,9 @@ def client_summary(events: DataFrame, unique_urls: bool = False) -> DataFrame:
         F.min("create_date").alias("first_seen"),
         F.max("create_date").alias("last_seen"),
         F.count("create_date").alias("valid_rows"),
-        F.sum(epoch_seconds("create_date")).alias("sum_epoch_sec"),
+        # Epoch seconds summed over a very busy client pass the 64-bit range
+        # (a hundred billion rows of about 1.7e9 each), so the sum is exact decimal.
+        F.sum(epoch_seconds("create_date").cast("decimal(38,0)")).alias("sum_epoch_sec"),
     ]
     if unique_urls:
         aggs.append(F.count_distinct("req_url").alias("num_unique_url_access"))

@@ -224,3 +224,16 @@ def test_gap_sessions_boundary(spark):
     out = S.gap_sessions(P.request_events(lines_df(spark, values)), 30).orderBy("session_start").collect()
     assert [r.requests for r in out] == [2, 2]
     assert out[0].duration_sec == 1800 and out[1].session_no == 2
+
+
+def test_mean_elapsed_sums_do_not_overflow(spark):
+    from decimal import Decimal
+
+    # A made-up summary of one client with more rows than a 64-bit sum of epoch seconds allows.
+    n = 120_000_000_000
+    first = dt.datetime(2024, 3, 4)
+    summary = spark.createDataFrame(
+        [("198.18.0.10", n, first, Decimal(n) * Decimal(1709510400) + Decimal(n) * 3600)],
+        "client_ip string, valid_rows long, first_seen timestamp, sum_epoch_sec decimal(38,0)",
+    )
+    assert R.mean_elapsed_of(summary).first()[0] == pytest.approx(3600.0)
