@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from accesslens.operators.reports import client_spans
 
-# Relative standard deviation of the distinct-count sketches: about 4k
-# registers each, so 95% of estimates land well within 10%.
-DEFAULT_RSD = 0.02
+# Relative standard deviation of the distinct-count sketches: 2,048
+# registers (about 1.5 KB per group and task), so a 10% error is more than
+# four standard errors away.
+DEFAULT_RSD = 0.03
 
 
 def approx_url_visitors(events: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
