@@ -106,3 +106,13 @@ def test_model_job_outputs(spark, small_dir):
     assert model.intercept == pytest.approx(result.fit.intercept)
     held = spark.read.parquet(f"{out}/holdout_predictions").count()
     assert held == M.test_rows(result.inputs).count()
+
+
+def test_regularized_grid(spark, small_dir):
+    out = Q.load_trend_regularized_grid(spark, small_dir).collect()
+    assert len(out) == 12 and sum(r.is_best for r in out) == 1
+    best = min(out, key=lambda r: r.avg_mae)
+    assert best.is_best
+    unregularized = [r.avg_mae for r in out if r.reg_param == 0.0]
+    assert max(unregularized) - min(unregularized) <= 1e-6 * max(unregularized)
+    assert all(r.avg_mae >= 0 for r in out)
