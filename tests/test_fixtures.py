@@ -237,3 +237,17 @@ def test_mean_elapsed_sums_do_not_overflow(spark):
         "client_ip string, valid_rows long, first_seen timestamp, sum_epoch_sec decimal(38,0)",
     )
     assert R.mean_elapsed_of(summary).first()[0] == pytest.approx(3600.0)
+
+
+def test_late_lines_boundary(spark):
+    from accesslens.operators import quality as QL
+
+    # Made-up deliveries of one 10:30 request in three later batches.
+    line = render(time="2024-01-01T10:30:00.000000Z")
+    rows = []
+    for hour in (11, 12, 10):
+        rows += lines_df(spark, [line], f"landing/test/h{hour}.log", dt.datetime(2024, 1, 1, hour)).collect()
+    df = spark.createDataFrame(rows, lines_df(spark, []).schema)
+    events = P.request_events(df, keep=("source_file", "batch_hour"))
+    late = QL.late_lines(events).collect()
+    assert [(r.source_file, r.delay_hours) for r in late] == [("landing/test/h12.log", 2)]
