@@ -116,3 +116,27 @@ def test_regularized_grid(spark, small_dir):
     unregularized = [r.avg_mae for r in out if r.reg_param == 0.0]
     assert max(unregularized) - min(unregularized) <= 1e-6 * max(unregularized)
     assert all(r.avg_mae >= 0 for r in out)
+
+
+def test_score_current_with_archive_model_against_numpy(spark, small_dir):
+    from accesslens.operators import features as FT
+    from accesslens.operators import parse as P
+    from accesslens.sources import tables as T
+
+    history = M.model_rows(P.stored_events(T.archive(spark, small_dir)))
+    idx = FT.category_indexes(history)
+    hist = FT.with_feature_array(FT.apply_indexes(history, idx)).collect()
+    a = _design(hist)
+    y = np.array([r.total_time_session for r in hist], dtype=float)
+    beta, *_ = np.linalg.lstsq(a, y, rcond=None)
+    current = FT.with_feature_array(FT.apply_indexes(M.model_rows(Q._events(spark, small_dir)), idx)).collect()
+    preds = _design(current) @ beta
+    want = {}
+    for r, p in zip(current, preds):
+        want.setdefault(r.client_ip, []).append(p)
+    got = {r.client_ip: r for r in Q.score_current_with_archive_model(spark, small_dir).collect()}
+    assert set(got) == set(want)
+    scale = max(1.0, float(np.abs(y).max()))
+    for client, ps in want.items():
+        assert got[client].rows == len(ps)
+        assert abs(got[client].prediction - float(np.mean(ps))) <= 1e-4 * scale
