@@ -58,6 +58,24 @@ def with_split(rows: DataFrame, seed: int = 12345, test_buckets: int = 1, bucket
     return rows.withColumn("split", F.when(bucket < test_buckets, "test").otherwise("train"))
 
 
+def split_rows(
+    rows: DataFrame, test: float = 0.1, seed: int = 12345, key: str | None = "client_ip"
+) -> tuple[DataFrame, DataFrame]:
+    """Train and test rows.
+
+    With a ``key`` (the default, the client) every row of one key falls on
+    the same side, decided by the key's hash bucket out of 100; the split
+    does not depend on partitioning. With ``key=None`` rows are split one by
+    one with ``randomSplit``, which depends on how the input is partitioned.
+    """
+    if key is None:
+        train, held = rows.randomSplit([1.0 - test, test], seed=seed)
+        return train, held
+    bucket = split_bucket(key, seed, 100)
+    cut = int(round(test * 100))
+    return rows.where(bucket >= cut), rows.where(bucket < cut)
+
+
 def category_indexes(train_rows: DataFrame, columns: list[str] = CATEGORICAL_FIELDS) -> DataFrame:
     """For each categorical column, each training value's frequency and 0-based rank.
 

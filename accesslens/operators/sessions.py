@@ -92,6 +92,7 @@ def session_timeline(
     extra: tuple[str, ...] = (),
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     written: bool = False,
+    keep_unparsed: bool = True,
 ) -> DataFrame:
     """Every request with its client's first-seen time ``min_date`` and the elapsed time since.
 
@@ -99,8 +100,11 @@ def session_timeline(
     ``client_summary`` to carry more per-client columns through the same
     single join; ``extra`` names them (and any other event columns) to keep
     after the 24 timeline columns. ``written`` marks a summary that is
-    already a written table.
+    already a written table. Lines without the log layout stay in the
+    timeline as client '' with NULL times unless ``keep_unparsed`` is false.
     """
+    if not keep_unparsed:
+        events = events.where(F.col("time_created") != "")
     summary = summary if summary is not None else client_summary(events)
     joined = join_client_summary(events, summary, broadcast_rows=broadcast_rows, written=written)
     joined = joined.withColumn("min_date", F.col("first_seen"))

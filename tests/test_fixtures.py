@@ -251,3 +251,20 @@ def test_late_lines_boundary(spark):
     events = P.request_events(df, keep=("source_file", "batch_hour"))
     late = QL.late_lines(events).collect()
     assert [(r.source_file, r.delay_hours) for r in late] == [("landing/test/h12.log", 2)]
+
+
+def test_timeline_can_drop_unparsed_lines(spark):
+    values = [render(), "", "junk"]
+    events = P.request_events(lines_df(spark, values))
+    assert S.session_timeline(events).count() == 3
+    assert S.session_timeline(events, keep_unparsed=False).count() == 1
+
+
+def test_split_rows_by_key_and_by_row(spark):
+    rows = spark.createDataFrame([(f"c{i % 50}", i) for i in range(1000)], "client_ip string, v long")
+    train, test = FT.split_rows(rows)
+    assert train.count() + test.count() == 1000
+    both = train.select("client_ip").intersect(test.select("client_ip"))
+    assert both.count() == 0
+    t2, h2 = FT.split_rows(rows, key=None)
+    assert t2.count() + h2.count() == 1000
