@@ -130,6 +130,11 @@ def client_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.client_profile(_events(spark, tables_dir))
 
 
+def client_url_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each client went from one URL to the next, in time order."""
+    return S.url_transitions(_events(spark, tables_dir))
+
+
 def inactivity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions split at 30 minutes without a request, one row per session."""
     return S.gap_sessions(_events(spark, tables_dir), gap_minutes=30)

@@ -268,3 +268,22 @@ def test_split_rows_by_key_and_by_row(spark):
     assert both.count() == 0
     t2, h2 = FT.split_rows(rows, key=None)
     assert t2.count() + h2.count() == 1000
+
+
+def test_url_transitions_against_brute_force(spark, odd_dir):
+    from collections import Counter
+
+    from accesslens.plans import queries as Q
+
+    events = Q._events(spark, odd_dir)
+    got = {(r.client_ip, r.from_url, r.to_url): r.transitions for r in S.url_transitions(events).collect()}
+    rows = events.where(F.col("create_date").isNotNull()).select("client_ip", "req_url", "create_date", "value").collect()
+    by_client = {}
+    for r in rows:
+        by_client.setdefault(r.client_ip, []).append((r.create_date, r.value, r.req_url))
+    want = Counter()
+    for client, items in by_client.items():
+        items.sort(key=lambda t: (t[0], t[1]))
+        for (_, _, a), (_, _, b) in zip(items, items[1:]):
+            want[(client, a, b)] += 1
+    assert got == dict(want)
