@@ -115,7 +115,9 @@ def test_quality_and_store_match_reference_sql(spark, name, scale):
     assert_same(df, duck(tables), reference_sql(name), rel=1e-6)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", STREAMING_QUERIES)
-def test_streaming_final_state_matches_reference_sql(spark, name, small_dir):
-    df = getattr(Q, name)(spark, small_dir)
-    assert_same(df, duck(small_dir), reference_sql(name))
+def test_streaming_final_state_matches_reference_sql(spark, name, scale):
+    tables = data_dir(scale)
+    df = getattr(Q, name)(spark, tables)
+    assert_same(df, duck(tables), reference_sql(name))
