@@ -80,44 +80,72 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+CLIENT_HOURS_SCHEMA = T.StructType(
+    [
+        T.StructField("client_ip", T.StringType()),
+        T.StructField("first_seen", T.TimestampType()),
+        T.StructField("batch_hour", T.TimestampType()),
+    ]
+)
+
+
+def _client_hours(events: DataFrame) -> DataFrame:
+    """Each client's earliest valid time within each batch hour of the store."""
+    return events.groupBy("client_ip", "batch_hour").agg(F.min("create_date").alias("first_seen"))
+
+
+def _first_seen(client_hours: DataFrame) -> DataFrame:
+    return client_hours.groupBy("client_ip").agg(F.min("first_seen").alias("first_seen"))
+
+
 def refresh_timeline(
-    spark: SparkSession, store_path: str, timeline_path: str, clients_path: str, hours: list | None = None
+    spark: SparkSession, store_path: str, timeline_path: str, state_path: str, hours: list | None = None
 ) -> list | None:
     """Brings the stored timeline (partitioned by batch hour) up to date with the store.
 
-    ``hours`` are the batch hours just written to the store. Besides them,
-    only the partitions holding clients whose first-seen time moved (a late
-    line, a replaced file) are rewritten; every other row keeps its elapsed
-    times, because its client's first-seen time did not change. Without
-    ``hours``, or without a previous timeline, the timeline is rebuilt in
-    full. The per-client first-seen table is kept at ``clients_path`` for the
-    next refresh. Returns the hours rewritten (None for a full rebuild).
+    ``state_path`` keeps each client's earliest time per batch hour, a table
+    far smaller than the store and partitioned the same way. After a batch
+    (``hours`` just written to the store) only those hours of the store are
+    read: their per-hour minima are rewritten, every client's first-seen
+    time is taken from the small table, and the timeline is rewritten for
+    the batch hours plus the hours of clients whose first-seen time moved (a
+    late line, a replaced file). Other rows keep their elapsed times because
+    their client's first-seen time did not change. Without ``hours``, or
+    without previous state, everything is rebuilt. Returns the hours
+    rewritten (None for a full rebuild).
     """
     ensure_utc(spark)
-    store = read_store(spark, store_path)
-    events = store_events(store)
-    # One pass over two columns of the store gives every client's first-seen time.
-    summary = materialize(S.client_summary(events).select("client_ip", "first_seen"), spark, "store-clients")
-    incremental = hours is not None and _exists(spark, timeline_path) and _exists(spark, clients_path)
+    events = store_events(read_store(spark, store_path))
+
+    def read_state() -> DataFrame:
+        return spark.read.schema(CLIENT_HOURS_SCHEMA).option("basePath", state_path).parquet(state_path)
+
+    incremental = hours is not None and _exists(spark, timeline_path) and _exists(spark, state_path)
     if incremental:
-        old = spark.read.parquet(clients_path).withColumnRenamed("first_seen", "_old")
+        before = materialize(_first_seen(read_state()), spark, "first-seen-before")
+        batch = materialize(_client_hours(events.where(F.col("batch_hour").isin(hours))), spark, "client-hours")
+        batch.repartition("batch_hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "batch_hour"
+        ).parquet(state_path)
+        summary = materialize(_first_seen(read_state()), spark, "first-seen")
         moved = (
-            summary.join(old, "client_ip", "full_outer")
+            summary.join(before.withColumnRenamed("first_seen", "_old"), "client_ip", "full_outer")
             .where(~F.col("first_seen").eqNullSafe(F.col("_old")))
             .select("client_ip")
         )
-        moved_hours = (
-            store.select("client_ip", "batch_hour").join(moved, "client_ip", "left_semi").select("batch_hour").distinct()
-        )
+        moved_hours = read_state().join(moved, "client_ip", "left_semi").select("batch_hour").distinct()
         rewrite = sorted(set(hours) | {r[0] for r in moved_hours.collect()})
         events = events.where(F.col("batch_hour").isin(rewrite))
+    else:
+        state = materialize(_client_hours(events), spark, "client-hours")
+        state.repartition("batch_hour").write.mode("overwrite").partitionBy("batch_hour").parquet(state_path)
+        summary = materialize(_first_seen(read_state()), spark, "first-seen")
     timeline = S.session_timeline(events, summary, extra=SOURCE_COLUMNS, written=True)
     staged = materialize(timeline, spark, "timeline-refresh")
     writer = staged.repartition(*ST.WRITE_KEYS).write.mode("overwrite").partitionBy("batch_hour")
     if incremental:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(timeline_path)
-    summary.write.mode("overwrite").parquet(clients_path)
     return rewrite if incremental else None
 
 

@@ -456,10 +456,10 @@ def refresh_store_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ensure_utc(spark)
     store = _seeded_store(spark, tables_dir)
-    timeline, clients = work_dir(spark, "store-timeline"), work_dir(spark, "store-clients")
-    I.refresh_timeline(spark, store, timeline, clients)
+    timeline, state = work_dir(spark, "store-timeline"), work_dir(spark, "client-hours")
+    I.refresh_timeline(spark, store, timeline, state)
     hours = ST.upsert_files(spark, store, I.parsed_batch(T.lines(spark, tables_dir)))
-    I.refresh_timeline(spark, store, timeline, clients, hours)
+    I.refresh_timeline(spark, store, timeline, state, hours)
     return I.read_timeline(spark, timeline)
 
 

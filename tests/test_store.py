@@ -74,13 +74,13 @@ def test_resume_loads_nothing_twice(spark, small_dir):
 def test_incremental_timeline_refresh_equals_full_recompute(spark, small_dir):
     store = tempfile.mkdtemp(prefix="store-timeline-")
     I.seed_store(spark, store, T.archive(spark, small_dir))
-    timeline, clients = tempfile.mkdtemp(prefix="timeline-"), tempfile.mkdtemp(prefix="clients-")
-    assert I.refresh_timeline(spark, store, timeline, clients) is None
+    timeline, state = tempfile.mkdtemp(prefix="timeline-"), tempfile.mkdtemp(prefix="client-hours-")
+    assert I.refresh_timeline(spark, store, timeline, state) is None
     lines = T.lines(spark, small_dir)
     hours = sorted(r[0] for r in lines.select("batch_hour").distinct().collect())
-    for h in hours[:3]:
+    for h in hours:
         written = ST.upsert_files(spark, store, I.parsed_batch(lines.where(F.col("batch_hour") == h)))
-        rewritten = I.refresh_timeline(spark, store, timeline, clients, written)
+        rewritten = I.refresh_timeline(spark, store, timeline, state, written)
         assert set(written) <= set(rewritten)
     full = I.store_timeline(T.read_store(spark, store))
     got = sorted(tuple(r) for r in I.read_timeline(spark, timeline).collect())
