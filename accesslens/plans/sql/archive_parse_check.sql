@@ -6,7 +6,7 @@ WITH reparsed AS (
             'request', 'user_agent', 'ssl_cipher', 'ssl_protocol']) AS p
   FROM request_archive
 )
-SELECT source_file, CAST(batch_hour AS TIMESTAMP) AS batch_hour, count(*) AS rows,
+SELECT source_file, (batch_hour AT TIME ZONE 'UTC') AS batch_hour, count(*) AS rows,
        count(*) FILTER (WHERE time_created IS DISTINCT FROM p.time_created OR elb IS DISTINCT FROM p.elb
          OR client_ip IS DISTINCT FROM p.client_ip OR client_port IS DISTINCT FROM p.client_port
          OR backend_ip IS DISTINCT FROM p.backend_ip OR backend_port IS DISTINCT FROM p.backend_port

@@ -15,7 +15,7 @@ requests AS (
          f.request_processing_time, f.backend_processing_time, f.response_processing_time,
          f.elb_status_code, f.backend_status_code, f.received_bytes, f.sent_bytes,
          f.request, f.user_agent, f.ssl_cipher, f.ssl_protocol,
-         parsed, source_file, CAST(batch_hour AS TIMESTAMP) AS batch_hour
+         parsed, source_file, (batch_hour AT TIME ZONE 'UTC') AS batch_hour
   FROM matched
 ),
 events AS (

@@ -6,7 +6,7 @@ archive_rows AS (
          request_processing_time, backend_processing_time, response_processing_time,
          elb_status_code, backend_status_code, received_bytes, sent_bytes,
          request, user_agent, ssl_cipher, ssl_protocol,
-         source_file, CAST(batch_hour AS TIMESTAMP) AS batch_hour
+         source_file, (batch_hour AT TIME ZONE 'UTC') AS batch_hour
   FROM request_archive
 ),
 store AS (
