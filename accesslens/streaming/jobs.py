@@ -43,12 +43,18 @@ def ingest_lines(
     return read_epochs(spark, store, STORE_SCHEMA).drop("epoch")
 
 
-def _update_table(spark, aggregated: DataFrame, keys: list[str], out: str, checkpoint: str, schema) -> DataFrame:
-    run_until_caught_up(aggregated, checkpoint, {out: lambda b: b}, output_mode="update")
+def _update_table(
+    spark, aggregated: DataFrame, keys: list[str], out: str, checkpoint: str, schema, state_partitions=None
+) -> DataFrame:
+    run_until_caught_up(
+        aggregated, checkpoint, {out: lambda b: b}, output_mode="update", state_partitions=state_partitions
+    )
     return latest_per_key(read_epochs(spark, out, schema), keys)
 
 
-def minute_load(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def minute_load(
+    spark: SparkSession, stream: DataFrame, out: str, checkpoint: str, state_partitions: int | None = None
+) -> DataFrame:
     """Requests per (minute, URL) kept current as lines arrive, late lines included."""
     ensure_utc(spark)
     events = P.request_events(stream).where(F.col("create_date").isNotNull())
@@ -62,10 +68,12 @@ def minute_load(spark: SparkSession, stream: DataFrame, out: str, checkpoint: st
             T.StructField("number_req", T.LongType()),
         ]
     )
-    return _update_table(spark, counts, ["create_ts", "req_url"], out, checkpoint, schema)
+    return _update_table(spark, counts, ["create_ts", "req_url"], out, checkpoint, schema, state_partitions)
 
 
-def client_activity(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def client_activity(
+    spark: SparkSession, stream: DataFrame, out: str, checkpoint: str, state_partitions: int | None = None
+) -> DataFrame:
     """Each client's requests, first and last seen and session length, as lines arrive."""
     ensure_utc(spark)
     agg = P.request_events(stream).groupBy("client_ip").agg(
@@ -81,13 +89,15 @@ def client_activity(spark: SparkSession, stream: DataFrame, out: str, checkpoint
             T.StructField("last_seen", T.TimestampType()),
         ]
     )
-    state = _update_table(spark, agg, ["client_ip"], out, checkpoint, schema)
+    state = _update_table(spark, agg, ["client_ip"], out, checkpoint, schema, state_partitions)
     return state.where(F.col("first_seen").isNotNull()).withColumn(
         "total_time_session", epoch_seconds("last_seen") - epoch_seconds("first_seen")
     )
 
 
-def url_visitors(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def url_visitors(
+    spark: SparkSession, stream: DataFrame, out: str, checkpoint: str, state_partitions: int | None = None
+) -> DataFrame:
     """Exact distinct visitors per URL: each (client, URL) visit is kept once, then counted."""
     ensure_utc(spark)
     visits = P.request_events(stream).select("client_ip", "req_url").dropDuplicates(["client_ip", "req_url"])
@@ -95,10 +105,12 @@ def url_visitors(spark: SparkSession, stream: DataFrame, out: str, checkpoint: s
     schema = T.StructType(
         [T.StructField("req_url", T.StringType()), T.StructField("hits_session", T.LongType())]
     )
-    return _update_table(spark, counts, ["req_url"], out, checkpoint, schema)
+    return _update_table(spark, counts, ["req_url"], out, checkpoint, schema, state_partitions)
 
 
-def parse_error_counts(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def parse_error_counts(
+    spark: SparkSession, stream: DataFrame, out: str, checkpoint: str, state_partitions: int | None = None
+) -> DataFrame:
     """Lines and unparsed lines per landing file, as lines arrive."""
     counts = stream.groupBy("source_file").agg(
         F.min("batch_hour").alias("batch_hour"),
@@ -113,4 +125,4 @@ def parse_error_counts(spark: SparkSession, stream: DataFrame, out: str, checkpo
             T.StructField("unparsed_lines", T.LongType()),
         ]
     )
-    return _update_table(spark, counts, ["source_file"], out, checkpoint, schema)
+    return _update_table(spark, counts, ["source_file"], out, checkpoint, schema, state_partitions)

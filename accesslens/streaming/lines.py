@@ -63,11 +63,16 @@ def run_until_caught_up(
     outputs: dict[str, Callable[[DataFrame], DataFrame]],
     output_mode: str = "append",
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Processes everything available now, in as many micro-batches as needed, then stops.
 
     Run it again with the same ``checkpoint`` to pick up files that arrived
     since; a query stopped part-way resumes where it left off.
+    ``state_partitions`` sets how many partitions an aggregating stream
+    keeps its state in. Spark fixes that number at the first start of a
+    checkpoint, so size it for the key count the stream will reach; later
+    runs keep the number they started with.
     """
     writer = (
         stream.writeStream.outputMode(output_mode)
@@ -77,7 +82,16 @@ def run_until_caught_up(
     )
     if name:
         writer = writer.queryName(name)
-    writer.start().awaitTermination()
+    spark = stream.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(key, before)
+    query.awaitTermination()
 
 
 def read_epochs(spark: SparkSession, path: str, schema) -> DataFrame:

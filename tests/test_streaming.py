@@ -67,3 +67,15 @@ def test_late_lines_lower_first_seen(spark, small_dir):
     want = {r.client_ip: (r.requests, r.first_seen, r.total_time_session) for r in exact.collect()}
     got = {r.client_ip: (r.requests, r.first_seen, r.total_time_session) for r in final.collect()}
     assert got == want
+
+
+def test_state_partitions_apply_to_the_first_start_only(spark, small_dir):
+    staged, files, landing = _landing(spark, small_dir)
+    base = tempfile.mkdtemp(prefix="stream-state-")
+    _land(staged, landing, files)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    out = SJ.parse_error_counts(spark, line_stream(spark, landing), f"{base}/o", f"{base}/c", state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state = os.listdir(os.path.join(base, "c", "state", "0"))
+    assert sorted(int(p) for p in state if p.isdigit()) == [0, 1, 2]
+    assert out.agg(F.sum("lines")).first()[0] == Q.parse_access_lines(spark, small_dir).count()
