@@ -127,3 +127,41 @@ def test_shuffle_join_paths_match_broadcast_paths(spark, odd_dir):
                 spark.conf.set(k, v)
     assert broadcast == shuffled
     assert a == b
+
+
+# Made-up, mostly malformed lines from the characters that decide the layout.
+junk_char = st.sampled_from(list('ab1.:-" '))
+
+
+@st.composite
+def near_lines(draw):
+    base = render_fields(draw(field_sets()))
+    chars = list(base)
+    for _ in range(draw(st.integers(0, 3))):
+        pos = draw(st.integers(0, len(chars)))
+        op = draw(st.sampled_from(["insert", "delete", "replace"]))
+        if op == "insert":
+            chars.insert(pos, draw(junk_char))
+        elif chars and pos < len(chars):
+            if op == "delete":
+                del chars[pos]
+            else:
+                chars[pos] = draw(junk_char)
+    return "".join(chars)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.one_of(near_lines(), st.text(junk_char, max_size=60)), min_size=1, max_size=60))
+def test_parse_agrees_with_a_plain_regex_match(spark, values):
+    import re
+
+    from accesslens.functions.fields import LOG_LINE_PATTERN
+
+    pattern = re.compile(LOG_LINE_PATTERN)
+    got = {}
+    for r in P.parse_requests(lines_df(spark, values)).collect():
+        got[r.value] = tuple(r[f] for f in FIELD_NAMES)
+    for v in values:
+        m = pattern.match(v)
+        want = m.groups() if m else ("",) * len(FIELD_NAMES)
+        assert got[v] == want, v
