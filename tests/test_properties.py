@@ -165,3 +165,39 @@ def test_parse_agrees_with_a_plain_regex_match(spark, values):
         m = pattern.match(v)
         want = m.groups() if m else ("",) * len(FIELD_NAMES)
         assert got[v] == want, v
+
+
+def test_hot_client_split_by_adaptive_skew_join(spark, small_dir):
+    from lines import render as render_line
+
+    # Made-up traffic: one client sends more than a third of all lines.
+    base = T.lines(spark, small_dir)
+    n = base.count()
+    hot = [render_line(client="203.0.113.9:4000", time=f"2024-03-05T{h:02d}:{m:02d}:00.000000Z",
+                       request=f"GET /p{m % 7} HTTP/1.1") for h in range(24) for m in range(0, 60, 2)]
+    hot_df = lines_df(spark, hot * max(1, n // len(hot)))
+    events = P.request_events(base.unionByName(hot_df))
+    want = sorted(tuple(r) for r in S.client_features(events).collect())
+    settings_ = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings_}
+    try:
+        for k, v in settings_.items():
+            spark.conf.set(k, v)
+        df = S.client_features(events, broadcast_rows=0)
+        got = sorted(tuple(r) for r in df.collect())
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert got == want
+    assert "skew=true" in plan
