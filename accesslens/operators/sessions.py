@@ -174,31 +174,36 @@ def gap_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
-def url_transitions(events: DataFrame) -> DataFrame:
+def url_transitions(events: DataFrame, bucket: str = "minute") -> DataFrame:
     """How often each client went from one URL to the next, in time order.
 
-    Requests are ordered by time, then by line. Pairs inside one minute come
-    from a window over that client-minute; a pair that crosses minutes joins
-    the last request of one active minute to the first of the next, from a
-    window over the client's active minutes. Neither window holds a client's
-    whole history, so one very busy client is spread over its minutes.
+    Requests are ordered by time, then by line. Pairs inside one time bucket
+    come from a window over that client-bucket; a pair that crosses buckets
+    joins the last request of one active bucket to the first of the next,
+    from a window over the client's active buckets. Neither window holds a
+    client's whole history, so one very busy client is spread over its
+    buckets; ``bucket`` ('second', 'minute' or 'hour') trades the size of
+    the first window against the length of the second. The result does not
+    depend on it.
 
     One row per (client, from_url, to_url) with the number of transitions.
     """
+    if bucket not in ("second", "minute", "hour"):
+        raise ValueError("bucket must be 'second', 'minute' or 'hour'")
     order = F.struct("create_date", "value")
     valid = events.where(F.col("create_date").isNotNull()).select(
-        "client_ip", "req_url", "create_date", "value", F.date_trunc("minute", "create_date").alias("_minute")
+        "client_ip", "req_url", "create_date", "value", F.date_trunc(bucket, "create_date").alias("_bucket")
     )
-    in_minute = Window.partitionBy("client_ip", "_minute").orderBy("create_date", "value")
+    in_minute = Window.partitionBy("client_ip", "_bucket").orderBy("create_date", "value")
     inner = (
         valid.withColumn("from_url", F.lag("req_url").over(in_minute))
         .where(F.col("from_url").isNotNull())
         .select("client_ip", "from_url", F.col("req_url").alias("to_url"))
     )
-    ends = valid.groupBy("client_ip", "_minute").agg(
+    ends = valid.groupBy("client_ip", "_bucket").agg(
         F.min_by("req_url", order).alias("_first"), F.max_by("req_url", order).alias("_last")
     )
-    across = Window.partitionBy("client_ip").orderBy("_minute")
+    across = Window.partitionBy("client_ip").orderBy("_bucket")
     boundary = (
         ends.withColumn("from_url", F.lag("_last").over(across))
         .where(F.col("from_url").isNotNull())

@@ -287,3 +287,6 @@ def test_url_transitions_against_brute_force(spark, odd_dir):
         for (_, _, a), (_, _, b) in zip(items, items[1:]):
             want[(client, a, b)] += 1
     assert got == dict(want)
+    for bucket in ("second", "hour"):
+        other = S.url_transitions(events, bucket=bucket).collect()
+        assert {(r.client_ip, r.from_url, r.to_url): r.transitions for r in other} == got
