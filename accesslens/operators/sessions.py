@@ -194,9 +194,9 @@ def url_transitions(events: DataFrame, bucket: str = "minute") -> DataFrame:
     valid = events.where(F.col("create_date").isNotNull()).select(
         "client_ip", "req_url", "create_date", "value", F.date_trunc(bucket, "create_date").alias("_bucket")
     )
-    in_minute = Window.partitionBy("client_ip", "_bucket").orderBy("create_date", "value")
+    in_bucket = Window.partitionBy("client_ip", "_bucket").orderBy("create_date", "value")
     inner = (
-        valid.withColumn("from_url", F.lag("req_url").over(in_minute))
+        valid.withColumn("from_url", F.lag("req_url").over(in_bucket))
         .where(F.col("from_url").isNotNull())
         .select("client_ip", "from_url", F.col("req_url").alias("to_url"))
     )
