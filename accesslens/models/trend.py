@@ -2,7 +2,7 @@
 
 A single-feature least-squares line is exactly the ``regr_slope`` and
 ``regr_intercept`` SQL aggregates, one partial-aggregated pass over the
-series. Cross-validation goes through Spark ML, as the reference program
+series. Cross-validation goes through Spark ML, as the load program
 does, on a written copy of the series so its passes do not recompute it.
 """
 
@@ -80,7 +80,7 @@ def fit_metrics(df: DataFrame, line: Line, x: str = "minutes", y: str = "label")
 def detrend(df: DataFrame, line: Line, of: str = "minutes", x: str = "minutes") -> DataFrame:
     """Adds ``prediction`` and ``close_detrend`` = ``of`` - prediction.
 
-    The reference subtracts the predicted count from the time index
+    The load program subtracts the predicted count from the time index
     (``of="minutes"``); ``of="label"`` gives the detrended count instead.
     """
     return df.withColumn("prediction", line.predict(x)).withColumn(

@@ -1,7 +1,7 @@
 """Loading batches of raw lines into the parsed request store.
 
 These jobs take paths: the store folder, and DataFrames of raw lines. The
-store is the archive: files are appended (the reference behaviour) or
+store is the archive: files are appended (plain append, replays duplicate) or
 upserted by landing file (replay-safe), and derived tables are recomputed
 from it.
 """

@@ -21,7 +21,7 @@ from accesslens.session import ensure_utc, materialize
 from accesslens.sources import store as ST
 
 
-# Columns of the cross-validation table of the reference grid.
+# Columns of the cross-validation table of the default grid (maxIter x elasticNetParam).
 CV_COLUMNS = [("max_iter", "int"), ("elastic_net_param", "double"), ("avg_mae", "double"), ("is_best", "boolean")]
 
 

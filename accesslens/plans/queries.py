@@ -201,7 +201,7 @@ def load_trend_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_detrend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The time index minus the predicted count, per cell, as the reference computes it."""
+    """The time index minus the predicted count, per cell, as the load program detrends."""
     series = _series(spark, tables_dir)
     out = TR.detrend(series, M.trend(series), of="minutes")
     return out.select("create_ts", "req_url", "minutes", "number_req", "close_detrend", "prediction")
