@@ -41,6 +41,8 @@ _STEM = 4
 # Labelled texts that the classifier learns from, chosen by a hash of their id.
 TRAINING_ROWS = 12_000
 _LEAST_TEXTS = 3
+# Standard deviations by which a word's share among toxic texts must differ from its share among all.
+_LEAST_EXCESS = 3.0
 
 
 def swapped(text: str) -> str | None:
@@ -111,7 +113,10 @@ def fit_rows(
         rate = labels.mean() if len(labels) else 0.0
         return Model(np.empty(0, np.uint32), np.empty(0), float(np.log((rate + 1e-6) / (1 - rate + 1e-6))))
     hashes, texts = np.unique(np.concatenate(rows), return_counts=True)
-    hashes = hashes[texts >= min(_LEAST_TEXTS, max(1, len(rows) // 10))]
+    # Words whose share among toxic texts could be chance are left out from the start.
+    rate, every = labels.mean(), _Texts(rows, hashes)
+    excess = np.abs(every.back(labels) - texts * rate) / np.sqrt(texts * rate * (1 - rate))
+    hashes = hashes[(excess > _LEAST_EXCESS) & (texts >= min(_LEAST_TEXTS, max(1, len(rows) // 10)))]
     given, original, other = (_Texts(r, hashes) for r in (rows, [a for a, _ in pairs], [b for _, b in pairs]))
     weights, bias = np.zeros(len(hashes)), float(np.log(labels.mean() / (1 - labels.mean())))
     # Adam steps with a soft threshold, which leaves the weight of most words at zero.
