@@ -13,7 +13,7 @@ import re
 import zlib
 from collections.abc import Iterable
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 
 import numpy as np
 import pandas as pd
@@ -41,11 +41,26 @@ _TOKEN = re.compile(r"[^\W_]+")
 _MARK = "data-article"  # marks the article in training pages
 
 
-class _Blocks(HTMLParser):
+# Comments and declarations, tags with quoted attributes, tags with a quote that never ends, and text.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|[^<]+|<""",
+    re.DOTALL,
+)
+_NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+# The text of these elements ends at their own end tag only.
+_RAW = {tag: re.compile(f"</{tag}", re.IGNORECASE) for tag in ("script", "style", "textarea", "title", "noscript", "iframe")}
+
+
+@lru_cache(maxsize=10_000)
+def _names(attributes: str) -> list[str]:
+    """Class names, id and role in the attributes of a tag."""
+    return _TOKEN.findall(" ".join(_NAMES.findall(attributes)).lower())
+
+
+class _Blocks:
     """Text blocks of a page: text, enclosing elements and class names, length of link text, training label."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, list[str], int, bool]] = []
         self._open: list[tuple[str, list[str], bool | None]] = []
         self._text: list[str] = []
@@ -75,7 +90,7 @@ class _Blocks(HTMLParser):
             if self._open[depth][0] in tags:
                 return self._pop(depth)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: str) -> None:
         if tag not in _INLINE:
             self._close({"p"}, {"table", "td", "th", "button", "object"})
             if tag in _CLOSES:
@@ -87,26 +102,34 @@ class _Blocks(HTMLParser):
             self._text.append(" ")
         if tag in _VOID:
             return
-        given = dict(attrs)
-        names = " ".join(given.get(name) or "" for name in ("class", "id", "role")).lower()
-        mark = None if _MARK not in given else given[_MARK] == "1"
-        self._open.append((tag, [f"<{tag}", *_TOKEN.findall(names)], mark))
+        mark = f"{_MARK}=1" in attributes if _MARK in attributes else None
+        self._open.append((tag, [f"<{tag}", *_names(attributes)], mark))
         self._unseen += tag in _HIDDEN
         self._anchors += tag == "a"
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         for depth in range(len(self._open) - 1, -1, -1):
             if self._open[depth][0] == tag:
                 return self._pop(depth)
 
-    def handle_data(self, data: str) -> None:
-        if not self._unseen:
-            self._text.append(data)
-            self._links += len(data) if self._anchors else 0
-
     def read(self, html: str) -> list[tuple[str, list[str], int, bool]]:
-        self.feed(html)
-        self.close()
+        at = 0
+        while found := _MARKUP.match(html, at):
+            at = found.end()
+            closing, tag, attributes = found.group(1, 2, 3) if found[2] else found.group(4, 5, 6)
+            if tag is None:
+                data = found[0]
+                if not self._unseen and not data.startswith(("<!", "<?")):
+                    self._text.append(unescape(data) if "&" in data else data)
+                    self._links += len(data) if self._anchors else 0
+            elif closing:
+                self._end(tag.lower())
+            else:
+                tag = tag.lower()
+                self._start(tag, attributes)
+                if tag in _RAW:
+                    end = _RAW[tag].search(html, at)
+                    at = end.start() if end else len(html)
         self._pop(0)
         self._end_block()
         return self.blocks
@@ -296,7 +319,7 @@ def training_page(rng: np.random.Generator) -> str:
     for _ in range(rng.integers(1, pick((4, 9, 9, 9, 60)))):
         kind = rng.random()
         if kind < 0.75:
-            body.append(f"<p>{words(pick((2, 15, 60)))}</p>")
+            body.append(f"<p>{pick(_PHRASES) if rng.random() < 0.06 else words(pick((2, 15, 60)))}</p>")
         elif kind < 0.85:
             body.append(f"<h2>{words(5)}</h2>" + pick(("", f"<blockquote>{words(20)}</blockquote>", f"<pre>{words(9)}</pre>")))
         elif kind < 0.92:
