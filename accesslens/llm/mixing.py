@@ -25,6 +25,7 @@ MOST_COPIES = 2
 FILL_ROWS = 10_000
 _SPLIT_BITS = 8
 _ORDER_BITS = 56
+_NOWHERE = object()  # null is a source
 
 
 def share_out(sizes: dict, weights: tuple = WEIGHTS, share: float = SHARE, most: float = MOST_COPIES) -> dict:
@@ -62,9 +63,9 @@ def route(sets: dict[tuple, int], quotas: dict, copies: int = MOST_COPIES) -> di
         for start, words in sets.items():
             while words > 0:
                 # Shortest way to a source with room; words already given elsewhere may be moved.
-                came: dict = {start: None}
-                waiting, end = deque([start]), None
-                while waiting and end is None:
+                came: dict = {start: _NOWHERE}
+                waiting, end = deque([start]), _NOWHERE
+                while waiting and end is _NOWHERE:
                     members = waiting.popleft()
                     for source in members:
                         if ("to", source) in came:
@@ -77,17 +78,17 @@ def route(sets: dict[tuple, int], quotas: dict, copies: int = MOST_COPIES) -> di
                             if other not in came and flow[other][source] > 0:
                                 came[other] = source
                                 waiting.append(other)
-                if end is None:
+                if end is _NOWHERE:
                     break
                 path, source = [], end
-                while source is not None:
+                while source is not _NOWHERE:
                     members = came["to", source]
                     path.append((members, source, came[members]))
                     source = came[members]
-                moved = min([words, room[end], *(flow[m][back] for m, _, back in path if back is not None)])
+                moved = min([words, room[end], *(flow[m][back] for m, _, back in path if back is not _NOWHERE)])
                 for members, to, back in path:
                     flow[members][to] += moved
-                    if back is not None:
+                    if back is not _NOWHERE:
                         flow[members][back] -= moved
                 room[end] -= moved
                 words -= moved
