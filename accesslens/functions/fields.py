@@ -31,15 +31,22 @@ FIELD_NAMES = [
 ]
 
 # The whole-line layout of one log line. Each group is greedy, so an address
-# splits at its last colon (IPv6 clients keep their colons).
+# splits at its last colon (IPv6 clients keep their colons). ``$`` alone would
+# also match in front of a final line break.
 LOG_LINE_PATTERN = (
     r'^(\S+) (\S+) (\S+):(\S+) (\S+):(\S+) (\S+) (\S+) (\S+) (\S+) (\S+) (\S+) (\S+) '
-    r'"([^"]*)" "([^"]*)" (\S+) (\S+)$'
+    r'"([^"]*)" "([^"]*)" (\S+) (\S+)$(?![\r\n])'
 )
 
 # A request field of exactly three tokens: method, URL, protocol.
 REQUEST_PATTERN = r"^(\S+) (\S+) (\S+)$"
 
+# A full date and time of day; a cast alone would also take a year or a bare time.
+DATE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}"
+
+# A decimal number; a cast alone would also take type suffixes and hexadecimal.
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$(?![\r\n])"
+
 # The numeric fields the models read, cast from their text form.
 NUMERIC_FIELDS = [
     "request_processing_time",
@@ -71,9 +78,8 @@ def line_matches(value: Column | str = "value") -> Column:
 def split_fields(value: Column | str = "value") -> Column:
     """An array of the 17 fields for a matching line, else NULL.
 
-    The line is matched once by ``regexp_replace`` (rewriting it as its groups
-    joined by a separator) and then split, instead of running one regular
-    expression per field.
+    A matching line is rewritten as its groups joined by a separator and then
+    split, instead of running one regular expression per field.
     """
     v = F.col(value) if isinstance(value, str) else value
     parts = F.split(F.regexp_replace(v, LOG_LINE_PATTERN, _REPLACEMENT), _SEPARATOR, -1)
@@ -102,7 +108,7 @@ def event_time(time_created: Column | str = "time_created") -> Column:
     """
     t = F.col(time_created) if isinstance(time_created, str) else time_created
     ts = t.try_cast("timestamp")
-    return F.when(F.year(ts) >= 1, ts)
+    return F.when(t.rlike(DATE_TIME_PATTERN) & (F.year(ts) >= 1), ts)
 
 
 def epoch_seconds(ts: Column | str) -> Column:
@@ -114,7 +120,7 @@ def epoch_seconds(ts: Column | str) -> Column:
 def to_double(text: Column | str) -> Column:
     """A decimal text as a double; NULL for text that is not a number such as '' or '-'."""
     c = F.col(text) if isinstance(text, str) else text
-    return c.try_cast("double")
+    return F.when(c.cast("string").rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
 
 def split_bucket(key: Column | str, seed: int = 12345, buckets: int = 10) -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions.fields import CATEGORICAL_FIELDS, NUMERIC_FIELDS, split_bucket, to_double
-from accesslens.operators.joins import DEFAULT_BROADCAST_ROWS
 from accesslens.operators.ranking import ordered_position
 from accesslens.session import materialize
 
@@ -41,6 +40,20 @@ def model_input_rows(features: DataFrame) -> DataFrame:
     return rows.dropna(subset=MODEL_INPUT_COLUMNS)
 
 
+def clients_with_input(events: DataFrame) -> DataFrame:
+    """Clients with at least one complete row in ``model_input_rows``, found without joining the labels.
+
+    A client's labels are known once any of its requests has a valid time.
+    """
+    usable = F.lit(True)
+    for name in NUMERIC_FIELDS:
+        usable = usable & F.coalesce(F.abs(to_double(name)) < float("inf"), F.lit(False))
+    for name in CATEGORICAL_FIELDS:
+        usable = usable & F.col(name).isNotNull()
+    found = events.groupBy("client_ip").agg(F.bool_or(usable).alias("usable"), F.max("create_date").alias("seen"))
+    return found.where("client_ip IS NOT NULL AND usable AND seen IS NOT NULL").select("client_ip")
+
+
 def client_split(rows: DataFrame, seed: int = 12345, test_buckets: int = 1, buckets: int = 10) -> DataFrame:
     """One row per client with its hash ``bucket`` and ``split`` ('test' for the first buckets)."""
     clients = rows.select("client_ip").distinct()
@@ -64,15 +77,15 @@ def split_rows(
     """Train and test rows.
 
     With a ``key`` (the default, the client) every row of one key falls on
-    the same side, decided by the key's hash bucket out of 100; the split
-    does not depend on partitioning. With ``key=None`` rows are split one by
+    the same side, decided by the key's hash bucket out of 10, as in
+    ``client_split``; ``test`` counts in tenths. The split does not depend on partitioning. With ``key=None`` rows are split one by
     one with ``randomSplit``, which depends on how the input is partitioned.
     """
     if key is None:
         train, held = rows.randomSplit([1.0 - test, test], seed=seed)
         return train, held
-    bucket = split_bucket(key, seed, 100)
-    cut = int(round(test * 100))
+    bucket = split_bucket(key, seed)
+    cut = int(round(test * 10))
     return rows.where(bucket >= cut), rows.where(bucket < cut)
 
 
@@ -97,7 +110,6 @@ def apply_indexes(
     rows: DataFrame,
     indexes: DataFrame,
     columns: list[str] = CATEGORICAL_FIELDS,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     written: bool = False,
 ) -> DataFrame:
     """Adds ``<column>_index`` doubles from an index table; unseen values get the column's value count.
@@ -114,9 +126,6 @@ def apply_indexes(
         lookup = indexes.where(F.col("column_name") == c).select(
             F.col("value").alias(c), F.col("category_index").alias(f"{c}_index")
         )
-        # The vocabulary size is known exactly: broadcast only a bounded one.
-        if sizes.get(c, 0) <= broadcast_rows:
-            lookup = F.broadcast(lookup)
         out = out.join(lookup, c, "left")
         out = out.withColumn(
             f"{c}_index", F.coalesce(F.col(f"{c}_index"), F.lit(sizes.get(c, 0))).cast("double")

@@ -1,34 +1,22 @@
-"""Joins whose strategy is chosen from a measured size.
+"""Joins of a lookup table whose size is known before the join is planned.
 
 The smaller side is first written to the shared work folder, which fixes its
-content and lets its row count be read cheaply. It is broadcast only when
-that count is within a bound; otherwise the join shuffles, and adaptive
-execution splits any partition that a hot key makes too large.
+content and its size in bytes. Spark then broadcasts it if its own threshold
+allows; otherwise the join shuffles, and adaptive execution splits any
+partition that a hot key makes too large.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from accesslens.session import materialize
 
-# Rows of a lookup table that may be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 
 def sized_join(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "left",
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    written: bool = False,
-    name: str = "lookup",
+    big: DataFrame, small: DataFrame, on, how: str = "left", written: bool = False, name: str = "lookup"
 ) -> DataFrame:
-    """Joins ``small`` onto ``big``, broadcasting ``small`` only when its row count is bounded."""
+    """Joins ``small`` onto ``big``; ``written`` says that ``small`` is a written table already."""
     if not written:
         small = materialize(small, big.sparkSession, name)
-    if small.count() <= broadcast_rows:
-        small = F.broadcast(small)
     return big.join(small, on=on, how=how)

@@ -15,10 +15,6 @@ from accesslens.session import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
-# Up to this many rows a plain window ranks each group in one task; the row
-# count is read from the written input, so the bound is checked, not assumed.
-DEFAULT_WINDOW_ROWS = 1_000_000
-
 
 def ordered_position(
     df: DataFrame,
@@ -26,24 +22,18 @@ def ordered_position(
     order: list,
     name: str = "position",
     partitions: int | None = None,
-    window_rows: int = DEFAULT_WINDOW_ROWS,
 ) -> DataFrame:
     """Adds ``name``: the 0-based position of each row within its ``group`` in ``order``.
 
     ``order`` is a list of column expressions (use ``F.desc`` for descending).
     Rows that tie on every key get distinct positions in an arbitrary order.
-    An input of at most ``window_rows`` rows is ranked by a window per group;
-    a larger one by the distributed sort.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(group), *order]
-    # The input is read more than once (its size, range sampling, the sort),
+    # The input is read more than once (range sampling, the sort),
     # so it is written once instead of being computed again each time.
     df = materialize(df, spark, "ordered-input")
-    if df.count() <= window_rows:
-        w = Window.partitionBy(group).orderBy(*order)
-        return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
     placed = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions.fields import FIELD_NAMES, epoch_seconds
-from accesslens.operators.joins import DEFAULT_BROADCAST_ROWS, sized_join
+from accesslens.operators.joins import sized_join
 
 TIMELINE_COLUMNS = [
     "value",
@@ -56,18 +56,16 @@ def client_summary(events: DataFrame, unique_urls: bool = False) -> DataFrame:
 def join_client_summary(
     events: DataFrame,
     summary: DataFrame,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     written: bool = False,
 ) -> DataFrame:
     """Joins a per-client summary onto every event row (many-to-one, row count unchanged).
 
     The summary is written to the shared work folder first (unless
-    ``written`` says it already is). Only a summary of at most
-    ``broadcast_rows`` clients is broadcast; a larger one is joined by
-    shuffle, where adaptive execution splits a hot client's partition.
+    ``written`` says it already is), so its size is known. A large one is joined
+    by shuffle, where adaptive execution splits a hot client's partition.
     """
     return sized_join(
-        events, summary, "client_ip", "left", broadcast_rows, written=written, name="client-summary"
+        events, summary, "client_ip", "left", written=written, name="client-summary"
     )
 
 
@@ -90,7 +88,6 @@ def session_timeline(
     events: DataFrame,
     summary: DataFrame | None = None,
     extra: tuple[str, ...] = (),
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     written: bool = False,
     keep_unparsed: bool = True,
 ) -> DataFrame:
@@ -106,17 +103,20 @@ def session_timeline(
     if not keep_unparsed:
         events = events.where(F.col("time_created") != "")
     summary = summary if summary is not None else client_summary(events)
-    joined = join_client_summary(events, summary, broadcast_rows=broadcast_rows, written=written)
+    joined = join_client_summary(events, summary, written=written)
     joined = joined.withColumn("min_date", F.col("first_seen"))
     return with_elapsed(joined).select(*TIMELINE_COLUMNS, *extra)
 
 
 def ordered_timeline(timeline: DataFrame) -> DataFrame:
-    """The timeline sorted by client and then by the time string (a distributed range sort)."""
-    return timeline.orderBy("client_ip", "time_created")
+    """The timeline sorted by client and then by the time string (a distributed range sort).
+
+    The line itself breaks ties, so unparsed lines, which have neither, spread over many tasks.
+    """
+    return timeline.orderBy("client_ip", "time_created", "value")
 
 
-def client_features(events: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def client_features(events: DataFrame) -> DataFrame:
     """Every timeline row with the client's distinct-URL count and session length.
 
     One summary (first seen, distinct URLs, span) and one join give all three
@@ -127,7 +127,6 @@ def client_features(events: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_R
         events,
         summary,
         extra=("num_unique_url_access", "total_time_session"),
-        broadcast_rows=broadcast_rows,
     )
 
 

@@ -168,7 +168,7 @@ def model_input_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def client_split_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The deterministic 90/10 train/test split by client."""
-    return FT.client_split(M.model_rows(_events(spark, tables_dir)))
+    return FT.client_split(FT.clients_with_input(_events(spark, tables_dir)))
 
 
 def category_indexes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -468,7 +468,8 @@ def refresh_store_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return SL.line_stream(spark, tables_dir, pattern=f"{T.ACCESS_LINES}.parquet")
+    # A stream reads folders. The pattern names the table whether it is one file or a folder of them.
+    return SL.line_stream(spark, f"{T.table_path(tables_dir, T.ACCESS_LINES)[:-1]}[t]")
 
 
 def streaming_line_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,8 +7,6 @@ a shared folder for written intermediate tables and streaming progress.
 
 from __future__ import annotations
 
-import os
-import shutil
 import tempfile
 import uuid
 
@@ -62,42 +60,33 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the shared checkpoint folder for one run."""
+    """The path of a new, unique folder under the shared checkpoint folder, for one run; Spark makes it on writing."""
     path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
     _MADE.append(path)
     return path
 
 
-def _local(path: str) -> str:
-    """A local path without its ``file:`` scheme, normalised for comparison."""
-    if path.startswith("file:"):
-        path = path.removeprefix("file:")
-        path = "/" + path.lstrip("/")
-    return os.path.normpath(path) if "://" not in path else path.rstrip("/")
-
-
 def release_work_dirs(spark: SparkSession, paths: list[str] | None = None) -> int:
     """Deletes work folders this process made (all, or those in ``paths``); returns how many.
 
     Call it only when no DataFrame that is still in use reads from them (the
     queries return lazy DataFrames over these folders). Paths this process
-    did not make are ignored.
+    did not make are ignored. Folders are found through Spark's file systems,
+    where Spark wrote them.
     """
-    wanted = {_local(p) for p in paths} if paths is not None else None
-    chosen = [p for p in _MADE if wanted is None or _local(p) in wanted]
-    released = 0
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def full(path: str) -> str:
+        made = to_path(path)
+        return made.getFileSystem(conf).makeQualified(made).toString()
+
+    wanted = {full(path) for path in paths} if paths is not None else None
+    chosen = [path for path in _MADE if wanted is None or full(path) in wanted]
     for path in chosen:
         _MADE.remove(path)
-        if "://" not in path or path.startswith("file:"):
-            shutil.rmtree(path.removeprefix("file:"), ignore_errors=True)
-        else:
-            jvm = spark.sparkContext._jvm
-            hpath = jvm.org.apache.hadoop.fs.Path(path)
-            hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-        released += 1
-    return released
+        to_path(path).getFileSystem(conf).delete(to_path(path), True)
+    return len(chosen)
 
 
 def materialize(df, spark: SparkSession, name: str):

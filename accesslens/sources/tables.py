@@ -32,33 +32,6 @@ LINES_SCHEMA = T.StructType(
 )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads a source over all cores when it has fewer splits than the default parallelism.
-
-    A compressed text log or a Parquet file with few row groups reads as a
-    handful of splits, which would leave most cores idle during parsing. A
-    large input already has many more splits than cores and is left as is,
-    so this never shuffles a big table. The parsing operators call it just
-    before matching lines, so plans that only count or list files skip it.
-    """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    try:
-        target = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) plan remotely.
-        return df
-    if splits >= target:
-        return df
-    # Hash partitioning needs no pre-sort (unlike round-robin) and is
-    # deterministic on retry; the file name keeps repeated lines of
-    # different files apart.
-    keys = [c for c in ("source_file", "value") if c in df.columns] or df.columns[:1]
-    return df.repartition(target, *keys)
-
-
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -79,9 +52,14 @@ def read_ingest_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_log_text(spark: SparkSession, path: str) -> DataFrame:
-    """A plain-text log as one ``value`` row per line (files or folders, any compression)."""
-    return spark.read.text(path)
+def read_log_text(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """A plain-text log as one ``value`` row per line (files or folders, any compression).
+
+    A compressed file is read by one task. ``partitions`` deals its lines out to
+    more, at the price of a shuffle.
+    """
+    lines = spark.read.text(path)
+    return lines.repartition(partitions) if partitions else lines
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:

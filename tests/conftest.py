@@ -13,10 +13,6 @@ time.tzset()
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="accesslens-tests-")
@@ -39,7 +35,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return data_dir("sf0.001")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
 @pytest.fixture(scope="session")

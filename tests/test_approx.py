@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from accesslens.plans import queries as Q
-from conftest import data_dir
+from compare import data_dir
 
 
 @pytest.fixture(scope="module")

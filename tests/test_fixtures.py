@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from accesslens.functions.fields import FIELD_NAMES
@@ -183,8 +184,9 @@ def test_distributed_ranking_matches_window_ranking(spark):
     rows = [(f"g{i % 3}", f"v{i:03d}", (i * 37) % 11) for i in range(120)]
     df = spark.createDataFrame(rows, "g string, v string, f long")
     order = [F.desc("f"), F.asc("v")]
-    small = {(r.g, r.v): r.pos for r in ordered_position(df, "g", order, "pos").collect()}
-    spread = ordered_position(df, "g", order, "pos", partitions=5, window_rows=0).collect()
+    window = Window.partitionBy("g").orderBy(*order)
+    small = {(r.g, r.v): r.pos - 1 for r in df.withColumn("pos", F.row_number().over(window)).collect()}
+    spread = ordered_position(df, "g", order, "pos", partitions=5).collect()
     assert {(r.g, r.v): r.pos for r in spread} == small
     assert sorted(small.values()) == sorted(list(range(40)) * 3)
 
@@ -290,3 +292,24 @@ def test_url_transitions_against_brute_force(spark, odd_dir):
     for bucket in ("second", "hour"):
         other = S.url_transitions(events, bucket=bucket).collect()
         assert {(r.client_ip, r.from_url, r.to_url): r.transitions for r in other} == got
+
+
+def test_fields_of_odd_form_are_not_read(spark):
+    """Deliberately malformed lines, times and numbers, made up for this test."""
+    from accesslens.functions.fields import event_time, to_double
+
+    for end in ("\r", "\n"):
+        row = P.parse_requests(lines_df(spark, [render() + end])).first()
+        assert all(row[name] == "" for name in FIELD_NAMES)
+    times = spark.createDataFrame([("12:30:00",), ("2024",), ("2024-03-05",), ("2024-03-05T01:02:03.5Z",)], "t string")
+    assert [r[0] is not None for r in times.select(event_time("t")).collect()] == [False, False, False, True]
+    numbers = spark.createDataFrame([("1.5d",), ("200f",), ("0x1p3",), ("NaN",), ("-",), ("1.5",), ("-2e3",)], "n string")
+    assert [r[0] for r in numbers.select(to_double("n")).collect()] == [None] * 5 + [1.5, -2000.0]
+
+
+def test_clients_with_input_are_those_of_the_model_rows(spark, odd_dir):
+    from accesslens.plans import queries as Q
+
+    events = Q._events(spark, odd_dir)
+    joined = FT.model_input_rows(S.client_features(events)).select("client_ip").distinct()
+    assert sorted(joined.collect()) == sorted(FT.clients_with_input(events).collect())

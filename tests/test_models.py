@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from accesslens.models import linear as L
 from accesslens.plans import modeling as M
 from accesslens.plans import queries as Q
-from conftest import data_dir
+from compare import data_dir
 
 LABELS = ["num_unique_url_access", "total_time_session"]
 

@@ -115,10 +115,10 @@ def test_shuffle_join_paths_match_broadcast_paths(spark, odd_dir):
     try:
         for k in keys:
             spark.conf.set(k, "-1")
-        features = S.client_features(events, broadcast_rows=0)
+        features = S.client_features(events)
         assert "SortMergeJoin" in features._jdf.queryExecution().executedPlan().toString()
         shuffled = sorted(tuple(r) for r in features.collect())
-        b = sorted(tuple(r) for r in FT.apply_indexes(rows, idx, broadcast_rows=0).collect())
+        b = sorted(tuple(r) for r in FT.apply_indexes(rows, idx).collect())
     finally:
         for k, v in before.items():
             if v is None:
@@ -190,7 +190,7 @@ def test_hot_client_split_by_adaptive_skew_join(spark, small_dir):
     try:
         for k, v in settings_.items():
             spark.conf.set(k, v)
-        df = S.client_features(events, broadcast_rows=0)
+        df = S.client_features(events)
         got = sorted(tuple(r) for r in df.collect())
         plan = df._jdf.queryExecution().executedPlan().toString()
     finally:

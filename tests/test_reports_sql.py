@@ -5,7 +5,7 @@ import pytest
 from accesslens.plans import queries as Q
 from accesslens.plans.reference_sql import reference_sql
 from compare import assert_same, duck
-from conftest import data_dir
+from compare import data_dir
 
 SESSION_QUERIES = [
     "parse_access_lines",

@@ -79,3 +79,12 @@ def test_state_partitions_apply_to_the_first_start_only(spark, small_dir):
     state = os.listdir(os.path.join(base, "c", "state", "0"))
     assert sorted(int(p) for p in state if p.isdigit()) == [0, 1, 2]
     assert out.agg(F.sum("lines")).first()[0] == Q.parse_access_lines(spark, small_dir).count()
+
+
+def test_streams_read_a_table_in_part_files(spark, small_dir, tmp_path):
+    from accesslens.plans import queries as Q
+
+    lines = spark.read.parquet(f"{small_dir}/access_lines.parquet")
+    lines.repartition(3).write.parquet(str(tmp_path / "access_lines.parquet"))
+    whole = {tuple(r) for r in Q.streaming_minute_load(spark, small_dir).collect()}
+    assert whole and {tuple(r) for r in Q.streaming_minute_load(spark, str(tmp_path)).collect()} == whole
