@@ -18,6 +18,7 @@ from accesslens.operators import parse as P
 from accesslens.operators import reports as R
 from accesslens.operators import sessions as S
 from accesslens.session import ensure_utc, materialize
+from accesslens.sources import hour_tables
 from accesslens.sources import store as ST
 from accesslens.sources.tables import read_store
 
@@ -69,15 +70,7 @@ TIMELINE_SCHEMA = T.StructType(
 
 def read_timeline(spark: SparkSession, path: str) -> DataFrame:
     """A stored timeline written by ``refresh_timeline``."""
-    return spark.read.schema(TIMELINE_SCHEMA).option("basePath", path).parquet(path)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    return hour_tables.read(spark, path, TIMELINE_SCHEMA)
 
 
 CLIENT_HOURS_SCHEMA = T.StructType(
@@ -118,15 +111,16 @@ def refresh_timeline(
     events = store_events(read_store(spark, store_path))
 
     def read_state() -> DataFrame:
-        return spark.read.schema(CLIENT_HOURS_SCHEMA).option("basePath", state_path).parquet(state_path)
+        return hour_tables.read(spark, state_path, CLIENT_HOURS_SCHEMA)
 
-    incremental = hours is not None and _exists(spark, timeline_path) and _exists(spark, state_path)
+    incremental = (
+        hours is not None and hour_tables.exists(spark, timeline_path) and hour_tables.exists(spark, state_path)
+    )
+    rewrite = None
     if incremental:
         before = materialize(_first_seen(read_state()), spark, "first-seen-before")
-        batch = materialize(_client_hours(events.where(F.col("batch_hour").isin(hours))), spark, "client-hours")
-        batch.repartition("batch_hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "batch_hour"
-        ).parquet(state_path)
+        batch = _client_hours(events.where(F.col("batch_hour").isin(hours)))
+        hour_tables.replace_hours(spark, state_path, batch, hours)
         summary = materialize(_first_seen(read_state()), spark, "first-seen")
         moved = (
             summary.join(before.withColumnRenamed("first_seen", "_old"), "client_ip", "full_outer")
@@ -137,16 +131,11 @@ def refresh_timeline(
         rewrite = sorted(set(hours) | {r[0] for r in moved_hours.collect()})
         events = events.where(F.col("batch_hour").isin(rewrite))
     else:
-        state = materialize(_client_hours(events), spark, "client-hours")
-        state.repartition("batch_hour").write.mode("overwrite").partitionBy("batch_hour").parquet(state_path)
+        hour_tables.replace_hours(spark, state_path, _client_hours(events))
         summary = materialize(_first_seen(read_state()), spark, "first-seen")
     timeline = S.session_timeline(events, summary, extra=SOURCE_COLUMNS, written=True)
-    staged = materialize(timeline, spark, "timeline-refresh")
-    writer = staged.repartition(*ST.WRITE_KEYS).write.mode("overwrite").partitionBy("batch_hour")
-    if incremental:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(timeline_path)
-    return rewrite if incremental else None
+    hour_tables.replace_hours(spark, timeline_path, timeline, rewrite)
+    return rewrite
 
 
 def seed_store(spark: SparkSession, path: str, archive: DataFrame) -> None:
@@ -173,57 +162,70 @@ def ingest_batch(spark: SparkSession, store_path: str, lines: DataFrame, reports
     return hours
 
 
-def batch_ledger(store_before: DataFrame, parsed: DataFrame) -> DataFrame:
+def batch_ledger(store_before: DataFrame, store_after: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per batch hour, in order: files, lines, parsed lines and store rows after that batch.
 
-    ``parsed`` holds the batch's store rows (``parsed_batch``); a line that
-    matched the layout has a non-empty time field. Each batch replaces the
-    stored rows of its own files, so the store grows by the batch's lines
-    minus the rows it replaced; a running sum over the (few) batch hours
-    gives the size after each one.
+    ``parsed`` holds the rows of all batches (``parsed_batch``); a line that
+    matched the layout has a non-empty time field. Rows are counted in the store
+    as written. After a batch the store holds the rows of untouched files, the new
+    rows of this and earlier batches, and the old rows of files still to come.
     """
     batch = parsed.groupBy("batch_hour").agg(
         F.count_distinct("source_file").alias("files"),
         F.count(F.lit(1)).alias("lines"),
         F.sum((F.col("time_created") != "").cast("long")).alias("parsed_lines"),
     )
-    files = parsed.select("source_file", F.col("batch_hour").alias("_h")).distinct()
-    replaced = (
-        store_before.select("source_file")
-        .join(files, "source_file")
-        .groupBy("_h")
-        .agg(F.count(F.lit(1)).alias("replaced"))
-        .withColumnRenamed("_h", "batch_hour")
-    )
-    start = store_before.count()
-    per_hour = batch.join(replaced, "batch_hour", "left").fillna(0, ["replaced"])
+    files = parsed.groupBy("source_file").agg(F.max("batch_hour").alias("_h"))
+
+    def rows_by_batch(store: DataFrame, name: str) -> DataFrame:
+        return store.select("source_file").join(files, "source_file", "left").groupBy("_h").agg(F.count("*").alias(name))
+
+    after = materialize(rows_by_batch(store_after, "new"), parsed.sparkSession, "rows-by-batch")
+    untouched = after.where("_h IS NULL").agg(F.sum("new")).first()[0] or 0
+    before = rows_by_batch(store_before, "old").where("_h IS NOT NULL")
+    sizes = after.where("_h IS NOT NULL").join(before, "_h", "left").fillna(0, ["old"])
     # One row per batch hour: a small table, ordered in one task.
-    w = Window.orderBy("batch_hour").rowsBetween(Window.unboundedPreceding, 0)
-    return per_hour.select(
-        "batch_hour",
-        "files",
-        "lines",
-        "parsed_lines",
-        (F.lit(start) + F.sum(F.col("lines") - F.col("replaced")).over(w)).cast("long").alias("store_rows"),
+    so_far = Window.orderBy("batch_hour").rowsBetween(Window.unboundedPreceding, 0)
+    to_come = Window.orderBy("batch_hour").rowsBetween(1, Window.unboundedFollowing)
+    total = F.lit(untouched) + F.sum("new").over(so_far) + F.coalesce(F.sum("old").over(to_come), F.lit(0))
+    return batch.join(sizes.withColumnRenamed("_h", "batch_hour"), "batch_hour", "left").fillna(0, ["new", "old"]).select(
+        "batch_hour", "files", "lines", "parsed_lines", total.cast("long").alias("store_rows")
     )
 
 
 def backfill(spark: SparkSession, store_path: str, lines: DataFrame, reports_path: str | None = None) -> DataFrame:
     """Loads every batch hour of ``lines`` into the store in one job and reports each batch.
 
-    Batches touch disjoint partitions, so one dynamic-overwrite job leaves the
-    store exactly as loading the hours one by one in ascending order would.
-    Returns the ledger of ``batch_ledger``.
+    A landing file belongs to one batch, so this leaves the store exactly as
+    loading the hours one by one in ascending order would. Returns the ledger of
+    ``batch_ledger``.
     """
     ensure_utc(spark)
     parsed = materialize(parsed_batch(lines).select(*ST.STORE_COLUMNS), spark, "ingest-batch")
-    ledger = materialize(batch_ledger(read_store(spark, store_path), parsed), spark, "ingest-ledger")
+    before = read_store(spark, store_path)
     ST.upsert_files(spark, store_path, parsed, written=True)
+    ledger = materialize(batch_ledger(before, read_store(spark, store_path), parsed), spark, "ingest-ledger")
     if reports_path:
         refresh_reports(spark, store_path, reports_path)
     return ledger
 
 
+def ingest_log_stream(spark: SparkSession, store_path: str, stream: DataFrame, checkpoint: str) -> None:
+    """Upserts the files of a line stream that takes files whole, until it has caught up.
+
+    Progress is kept in ``checkpoint``; a micro-batch that runs again after a stop
+    replaces its own files once more.
+    """
+    ensure_utc(spark)
+    query = (
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, _: ST.upsert_files(batch.sparkSession, store_path, parsed_batch(batch)))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def latest_manifest(manifest: DataFrame) -> DataFrame:
     """One manifest row per file: the latest ``landed_at``, ties to the higher ``batch_id``."""
     key = F.struct("landed_at", "batch_id")
@@ -241,18 +243,38 @@ def pending_files(manifest: DataFrame) -> DataFrame:
     return latest_manifest(manifest).where(normalized_status() == "landed")
 
 
-def resume_pending(
-    spark: SparkSession, store_path: str, manifest_path: str, lines: DataFrame
-) -> DataFrame:
-    """Loads exactly the pending files into the store, then marks them loaded in the manifest.
+def current_manifest(spark: SparkSession, store_path: str, manifest: DataFrame) -> DataFrame:
+    """The landing manifest with the files that ``resume_pending`` loaded marked 'loaded', with their load time.
 
-    Returns one row per file loaded in this run. The manifest is rewritten
-    with the loaded rows' status and load time, so a rerun finds nothing it
-    already loaded.
+    The marks lie beside the store and count only if their load took effect.
+    """
+    loads = hour_tables.completed_loads(spark, store_path)
+    marked = [load for load in loads if load.startswith(_RESUMED)]
+    if not marked:
+        return manifest
+    marks = spark.read.schema(_MARKS).parquet(*[f"{store_path}/_loaded/{load}" for load in marked])
+    marks = marks.groupBy("batch_id").agg(F.max("load_time").alias("_time"))
+    return (
+        manifest.join(marks, "batch_id", "left")
+        .withColumn("status", F.when(F.col("_time").isNotNull(), "loaded").otherwise(F.col("status")))
+        .withColumn("loaded_at", F.coalesce("_time", "loaded_at"))
+        .select(*manifest.columns)
+    )
+
+
+_RESUMED = "resumed-"
+_MARKS = "batch_id BIGINT, load_time TIMESTAMP"
+
+
+def resume_pending(spark: SparkSession, store_path: str, manifest: DataFrame, lines: DataFrame) -> DataFrame:
+    """Loads exactly the pending files into the store and marks them loaded.
+
+    Returns one row per file loaded in this run. The marks are written before the
+    load and take effect with it, in one step: after a stop a file is either
+    loaded and marked, or neither (see ``current_manifest``).
     """
     ensure_utc(spark)
-    manifest = spark.read.parquet(manifest_path)
-    pending = materialize(pending_files(manifest), spark, "pending-files")
+    pending = materialize(pending_files(current_manifest(spark, store_path, manifest)), spark, "pending-files")
     batch = lines.join(pending.select("source_file"), "source_file", "left_semi")
     counts = batch.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines_loaded"))
     report = materialize(
@@ -267,14 +289,9 @@ def resume_pending(
         spark,
         "resume-report",
     )
-    ST.upsert_files(spark, store_path, parsed_batch(batch))
-    loaded = pending.select("batch_id", F.lit(True).alias("_loaded"))
-    updated = (
-        manifest.join(loaded, "batch_id", "left")
-        .withColumn("status", F.when(F.col("_loaded"), F.lit("loaded")).otherwise(F.col("status")))
-        .withColumn("loaded_at", F.when(F.col("_loaded"), F.current_timestamp()).otherwise(F.col("loaded_at")))
-        .select(*manifest.columns)
-    )
-    updated = materialize(updated, spark, "manifest-next")
-    updated.write.mode("overwrite").parquet(manifest_path)
+    if not report.isEmpty():
+        load = _RESUMED + hour_tables.new_load()
+        marks = pending.select("batch_id", F.current_timestamp().alias("load_time"))
+        marks.write.parquet(f"{store_path}/_loaded/{load}")
+        ST.upsert_files(spark, store_path, parsed_batch(batch), load=load)
     return report

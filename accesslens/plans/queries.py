@@ -420,9 +420,7 @@ def resume_pending_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads the landed files not yet loaded, marks them loaded, and reports each file."""
     ensure_utc(spark)
     path = _seeded_store(spark, tables_dir)
-    manifest_path = work_dir(spark, "manifest")
-    T.manifest(spark, tables_dir).write.mode("overwrite").parquet(manifest_path)
-    return I.resume_pending(spark, path, manifest_path, T.lines(spark, tables_dir))
+    return I.resume_pending(spark, path, T.manifest(spark, tables_dir), T.lines(spark, tables_dir))
 
 
 def rebuild_timeline_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,10 +1,8 @@
 """Writers for the parsed request store and the job outputs.
 
 The store holds ``value``, the 17 fields, ``source_file`` and ``batch_hour``,
-partitioned by ``batch_hour``. A landing file belongs to one delivery hour,
-so replacing a file touches exactly one partition: an upsert rewrites only
-the partitions of the incoming batch, with dynamic partition overwrite, and
-every partition it writes holds each of its files once.
+partitioned by ``batch_hour``. An upsert rewrites the hours that the incoming
+files had or get, and they change over to the new rows in one step.
 """
 
 from __future__ import annotations
@@ -13,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.session import materialize
+from accesslens.sources import hour_tables
 from accesslens.sources.tables import STORE_SCHEMA, read_store
 
 STORE_COLUMNS = [f.name for f in STORE_SCHEMA.fields]
@@ -34,45 +33,39 @@ def register_views(tables: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-# Rows are grouped for writing by hour and landing file: every task writes
-# whole files of one or a few hours, and an hour of many files is written by
-# many tasks at once instead of one.
-WRITE_KEYS = ("batch_hour", "source_file")
-
-
 def write_store(rows: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Writes a whole store, partitioned by batch hour, replacing what was there."""
-    rows.select(*STORE_COLUMNS).repartition(*WRITE_KEYS).write.mode("overwrite").partitionBy(
-        "batch_hour"
-    ).option("compression", compression).parquet(path)
+    """Makes ``rows`` the whole content of the store at ``path``."""
+    hour_tables.replace_hours(rows.sparkSession, path, rows.select(*STORE_COLUMNS), compression=compression)
 
 
 def upsert_files(
-    spark: SparkSession, path: str, incoming: DataFrame, compression: str = "gzip", written: bool = False
+    spark: SparkSession,
+    path: str,
+    incoming: DataFrame,
+    compression: str = "gzip",
+    written: bool = False,
+    load: str | None = None,
 ) -> list:
     """Replaces, in the store at ``path``, every landing file present in ``incoming``.
 
-    The incoming rows are written once to the shared work folder (unless
-    ``written`` says they already are), so the batch is parsed once however
-    often it is read. For each batch hour of ``incoming``, the partition is
-    rebuilt from its stored rows of other files plus all incoming rows
-    (repeated deliveries kept) and swapped in by dynamic partition overwrite;
-    the kept rows are staged first because their partition is overwritten.
-    Other partitions are not touched, so applying the same batch twice
-    leaves the store as it was. Returns the hours written.
+    All stored rows of these files go, whatever hour they were stored under, and
+    all incoming rows take their place, repeated deliveries included. The incoming
+    rows are written once to the shared work folder (unless ``written`` says they
+    already are), so the batch is parsed once however often it is read. Applying
+    the same batch twice leaves the store as it was. Returns the hours rewritten;
+    ``load`` names the load in ``hour_tables.completed_loads``.
     """
     incoming = incoming.select(*STORE_COLUMNS)
     if not written:
         incoming = materialize(incoming, spark, "store-incoming")
-    hours = [r[0] for r in incoming.select("batch_hour").distinct().collect()]
-    if not hours:
-        return []
-    files = incoming.select("source_file").distinct()
-    current = read_store(spark, path).where(F.col("batch_hour").isin(hours))
-    # The batch's file list is small next to the store; adaptive execution
-    # broadcasts it once its measured size is known.
-    kept = materialize(current.join(files, "source_file", "left_anti").select(*STORE_COLUMNS), spark, "store-kept")
-    kept.unionByName(incoming).repartition(*WRITE_KEYS).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).option("compression", compression).partitionBy("batch_hour").parquet(path)
+    files = materialize(incoming.select("source_file").distinct(), spark, "incoming-files")
+    store = read_store(spark, path)
+    # Only the file column of the store is read to find the hours to rewrite.
+    had = store.select("source_file", "batch_hour").join(files, "source_file", "left_semi").select("batch_hour")
+    hours = [r[0] for r in incoming.select("batch_hour").union(had).distinct().collect()]
+    in_hours = F.col("batch_hour").isin([h for h in hours if h is not None])
+    if None in hours:
+        in_hours = F.coalesce(in_hours, F.lit(True))
+    kept = store.where(in_hours).join(files, "source_file", "left_anti").select(*STORE_COLUMNS)
+    hour_tables.replace_hours(spark, path, kept.unionByName(incoming), hours, compression, load)
     return hours

@@ -8,14 +8,19 @@ and pushes filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from accesslens.functions.fields import FIELD_NAMES
+from accesslens.sources import hour_tables
 
 ACCESS_LINES = "access_lines"
 REQUEST_ARCHIVE = "request_archive"
 INGEST_BATCHES = "ingest_batches"
 
+# The delivery hour in the name of a landing file, such as ...2024030413.log.
+HOUR_IN_NAME = r"(\d{10})\.log$"
+
 # Schema of the parsed request store: the raw line, its 17 fields and where it came from.
 STORE_SCHEMA = T.StructType(
     [T.StructField("value", T.StringType())]
@@ -64,7 +69,32 @@ def read_log_text(spark: SparkSession, path: str, partitions: int | None = None)
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """A request store written by ``accesslens.sources.store`` (partitioned by batch hour)."""
-    return spark.read.schema(STORE_SCHEMA).option("basePath", path).parquet(path)
+    return hour_tables.read(spark, path, STORE_SCHEMA)
+
+
+def read_log_files(
+    spark: SparkSession, folder: str, hour_digits: str = HOUR_IN_NAME, stream: bool = False, files_per_batch: int | None = None
+) -> DataFrame:
+    """The plain-text logs under ``folder`` as delivered lines: ``value``, ``source_file``, ``batch_hour``.
+
+    ``source_file`` is the path below ``folder``. The first group of the pattern
+    ``hour_digits`` finds the UTC delivery hour in it, as yyyyMMddHH; a path without
+    one gives NULL. Lines end with CR LF, LF or CR. With ``stream`` the rows are an
+    unbounded stream, which takes each file whole, ``files_per_batch`` at a time.
+    """
+    reader = (spark.readStream if stream else spark.read).option("recursiveFileLookup", True)
+    if stream and files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # Paths come percent-encoded, where a plus sign stands for itself.
+    decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    root = folder.rstrip("/").partition(":")[2] if "://" in folder or folder.startswith("file:") else folder.rstrip("/")
+    start = F.locate(f"{root.lstrip('/')}/", decoded) + len(root.lstrip("/")) + 1
+    digits = F.regexp_extract("source_file", hour_digits, 1)
+    return (
+        reader.text(folder)
+        .select("value", F.substring(decoded, start, F.length(decoded)).alias("source_file"))
+        .withColumn("batch_hour", F.try_to_timestamp(digits, F.lit("yyyyMMddHH")))
+    )
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,13 +1,18 @@
 """Laws of the request store: append, upsert, hourly ingest and resume."""
 
+import datetime as dt
 import tempfile
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from accesslens.plans import ingest as I
 from accesslens.plans import queries as Q
+from accesslens.sources import hour_tables
 from accesslens.sources import store as ST
 from accesslens.sources import tables as T
+from lines import HOUR, lines_df, render
 
 
 def _rows(df):
@@ -59,16 +64,62 @@ def test_hour_by_hour_equals_backfill_and_replay_is_harmless(spark, small_dir):
 def test_resume_loads_nothing_twice(spark, small_dir):
     store = tempfile.mkdtemp(prefix="store-resume-")
     I.seed_store(spark, store, T.archive(spark, small_dir))
-    manifest = tempfile.mkdtemp(prefix="manifest-")
-    T.manifest(spark, small_dir).write.mode("overwrite").parquet(manifest)
+    manifest = T.manifest(spark, small_dir)
     first = I.resume_pending(spark, store, manifest, T.lines(spark, small_dir)).collect()
     assert first
     after = T.read_store(spark, store).count()
     second = I.resume_pending(spark, store, manifest, T.lines(spark, small_dir)).collect()
     assert second == []
     assert T.read_store(spark, store).count() == after
-    loaded = spark.read.parquet(manifest).where(F.col("status") == "loaded")
-    assert loaded.where(F.col("loaded_at").isNull()).count() == 0
+    loaded = I.current_manifest(spark, store, manifest).where(F.col("status") == "loaded")
+    assert loaded.count() >= len(first) and loaded.where(F.col("loaded_at").isNull()).count() == 0
+
+
+def test_stop_before_the_switch_leaves_store_and_manifest_as_they_were(spark, small_dir, monkeypatch):
+    store = tempfile.mkdtemp(prefix="store-stopped-")
+    I.seed_store(spark, store, T.archive(spark, small_dir))
+    manifest, before = T.manifest(spark, small_dir), _rows(T.read_store(spark, store))
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(hour_tables, "_publish", stop)
+        with pytest.raises(InterruptedError):
+            I.resume_pending(spark, store, manifest, T.lines(spark, small_dir))
+    assert _rows(T.read_store(spark, store)) == before
+    pending = I.pending_files(manifest).count()
+    assert I.pending_files(I.current_manifest(spark, store, manifest)).count() == pending
+    assert I.resume_pending(spark, store, manifest, T.lines(spark, small_dir)).count() == pending
+
+
+def test_file_delivered_again_under_another_hour_keeps_only_its_new_rows(spark):
+    store = tempfile.mkdtemp(prefix="store-moved-")
+    later = HOUR + dt.timedelta(hours=5)
+    first = lines_df(spark, [render(), render(request="GET /b HTTP/1.1")], "moved.log")
+    other = lines_df(spark, [render()], "stays.log", HOUR + dt.timedelta(hours=1))
+    I.ingest_batch(spark, store, first.union(other))
+    I.ingest_batch(spark, store, lines_df(spark, [render(request="GET /c HTTP/1.1")], "moved.log", later))
+    stored = T.read_store(spark, store).select("source_file", "batch_hour", "request").collect()
+    assert sorted((r.source_file, r.request) for r in stored) == [
+        ("moved.log", "GET /c HTTP/1.1"),
+        ("stays.log", "GET /a HTTP/1.1"),
+    ]
+
+
+def test_text_files_load_like_delivered_lines_in_batch_and_as_a_stream(spark):
+    folder = Path(tempfile.mkdtemp(prefix="text logs+"))
+    name = "node 1/access-2024010100.log"
+    (folder / "node 1").mkdir()
+    # Made-up lines with each kind of line end, and an empty one.
+    (folder / name).write_bytes(f"{render()}\r\n\n{render(agent='é')}\r".encode())
+    batch, stream = tempfile.mkdtemp(prefix="store-text-"), tempfile.mkdtemp(prefix="store-text-stream-")
+    I.ingest_batch(spark, batch, T.read_log_files(spark, str(folder)))
+    progress = tempfile.mkdtemp(prefix="progress-")
+    for _ in range(2):
+        I.ingest_log_stream(spark, stream, T.read_log_files(spark, str(folder), stream=True), progress)
+    want = I.parsed_batch(lines_df(spark, [render(), "", render(agent="é")], name))
+    assert _rows(T.read_store(spark, batch)) == _rows(T.read_store(spark, stream)) == _rows(want)
 
 
 def test_incremental_timeline_refresh_equals_full_recompute(spark, small_dir):
