@@ -110,3 +110,17 @@ def per_client_predictions(rows: DataFrame, result: LinearFit, label: str, with_
         out = s.groupBy("client_ip", "split").agg(*aggs)
         return out.select("client_ip", "split", "rows", "prediction", "actual")
     return s.groupBy("client_ip").agg(*aggs).select("client_ip", "rows", "prediction", "actual")
+
+
+def objective_history(rows: DataFrame, label: str, features: str = "features") -> list[float]:
+    """Half the mean squared error after each step of an iterative fit, the first for the mean label alone.
+
+    Spark's quasi-Newton solver walks towards the same solution as ``fit``. It works
+    on a label divided by its standard deviation, which is undone here.
+    """
+    data = rows.select(array_to_vector(features).alias("_fv"), F.col(label).cast("double").alias("_label"))
+    spread = data.agg(F.var_samp("_label")).first()[0]
+    if not spread:
+        return [0.0]
+    solver = LinearRegression(featuresCol="_fv", labelCol="_label", regParam=0.0, solver="l-bfgs", maxIter=500, tol=1e-9)
+    return [float(step) * spread for step in solver.fit(data).summary.objectiveHistory]

@@ -7,7 +7,7 @@ query strings) never has to fit on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions.fields import CATEGORICAL_FIELDS, NUMERIC_FIELDS, split_bucket, to_double
@@ -21,19 +21,21 @@ INDEX_COLUMNS = [f"{c}_index" for c in CATEGORICAL_FIELDS]
 FEATURE_NAMES = [*NUMERIC_FIELDS, *INDEX_COLUMNS]
 
 
+def finite_number(name: str) -> Column:
+    """A text column as a double; NULL if it isn't a finite decimal number."""
+    x = to_double(name)
+    return F.when(F.abs(x) < float("inf"), x)
+
+
 def model_input_rows(features: DataFrame) -> DataFrame:
     """Seven numeric fields as doubles, four categorical strings and both labels; complete rows only.
 
     Text that is not a finite decimal number ('' or '-') becomes NULL; the
     rows are filtered after the cast, so such rows drop out.
     """
-    numeric = {}
-    for name in NUMERIC_FIELDS:
-        x = to_double(name)
-        numeric[name] = F.when(~F.isnan(x) & (F.abs(x) < float("inf")), x)
     rows = features.select(
         "client_ip",
-        *[numeric[n].alias(n) for n in NUMERIC_FIELDS],
+        *[finite_number(n).alias(n) for n in NUMERIC_FIELDS],
         *CATEGORICAL_FIELDS,
         *LABELS,
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions.fields import epoch_seconds
@@ -95,3 +95,61 @@ def minute_totals(series: DataFrame, origin: str = DEFAULT_ORIGIN) -> DataFrame:
         (F.coalesce(F.col("number_req"), F.lit(0)) / 60).cast("double").alias("requests_per_sec"),
         minutes_since(ts, origin).alias("minutes"),
     )
+
+
+def forecast_backtest(totals: DataFrame) -> DataFrame:
+    """Every minute from the third on with the forecast that the minutes before it give.
+
+    ``totals`` are the gapless ``minute_totals``. The forecast continues the
+    least-squares line through all earlier minutes. Running sums are taken within
+    each day and added to the sums of the days before, so no task holds the series.
+    """
+    totals = materialize(totals.select("create_ts", "number_req"), totals.sparkSession, "minute-totals")
+    start = totals.agg(F.min(epoch_seconds("create_ts"))).first()[0] or 0
+    # Earlier minutes are numbered 0 to k - 1, so only the sums of y and of k * y have to be added up.
+    k, y = F.col("k"), F.col("number_req").cast("decimal(38,0)")
+    rows = totals.withColumn("k", ((epoch_seconds("create_ts") - start) / 60).cast("long")).withColumn("day", F.floor(k / 1440))
+    per_day = rows.groupBy("day").agg(
+        F.sum(y).alias("y"), F.sum(k * y).alias("ky"), F.max_by("number_req", "k").alias("last")
+    )
+    # One row per day.
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = per_day.select(
+        "day",
+        F.coalesce(F.sum("y").over(before), F.lit(0)).alias("y_before"),
+        F.coalesce(F.sum("ky").over(before), F.lit(0)).alias("ky_before"),
+        F.lag("last").over(Window.orderBy("day")).alias("last_before"),
+    )
+    of_day = Window.partitionBy("day").orderBy("k")
+    earlier = of_day.rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.join(per_day, "day").select(
+        "create_ts",
+        "number_req",
+        k.cast("double").alias("k"),
+        (F.col("y_before") + F.coalesce(F.sum(y).over(earlier), F.lit(0))).cast("double").alias("y"),
+        (F.col("ky_before") + F.coalesce(F.sum(k * y).over(earlier), F.lit(0))).cast("double").alias("ky"),
+        F.coalesce(F.lag("number_req").over(of_day), "last_before").alias("previous_req"),
+    )
+    slope = (F.col("ky") - (k - 1) / 2 * F.col("y")) / (k * (k * k - 1) / 12)
+    return sums.where(k >= 2).select(
+        "create_ts",
+        "number_req",
+        (F.col("y") / k + slope * (k + 1) / 2).alias("predicted_requests"),
+        "previous_req",
+    )
+
+
+def forecast_errors(backtest: DataFrame) -> DataFrame:
+    """MAE and RMSE of the line and of repeating the last minute, over all rows of ``forecast_backtest``."""
+    forecasts = F.explode(
+        F.array(
+            F.struct(F.lit("line").alias("forecast"), F.col("predicted_requests").alias("value")),
+            F.struct(F.lit("previous minute").alias("forecast"), F.col("previous_req").cast("double").alias("value")),
+        )
+    )
+    error = F.col("number_req") - F.col("f.value")
+    return (
+        backtest.select("number_req", forecasts.alias("f"))
+        .groupBy("f.forecast")
+        .agg(F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"), F.count("*").alias("rows"))
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions.fields import FIELD_NAMES, event_time, field_columns, line_matches, split_fields
+from accesslens.session import materialize
 
 
 def unparsed_lines(lines: DataFrame) -> DataFrame:
@@ -32,12 +33,15 @@ def unparsed_lines(lines: DataFrame) -> DataFrame:
 
 
 def line_quality(lines: DataFrame) -> DataFrame:
-    """Per landing file: lines, parsed, unparsed, repeated and bad-time lines."""
+    """Per landing file: lines, parsed, unparsed, repeated and bad-time lines.
+
+    Repeats are counted on SHA-256 digests, so the text of the lines isn't shuffled.
+    """
     parts = split_fields("value")
     flagged = lines.select(
         "source_file",
         "batch_hour",
-        "value",
+        F.unhex(F.sha2("value", 256)).alias("_line"),
         parts.isNotNull().alias("parsed"),
         F.get(parts, 0).alias("time_created"),
     )
@@ -46,7 +50,7 @@ def line_quality(lines: DataFrame) -> DataFrame:
         F.min("batch_hour").alias("batch_hour"),
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("parsed").cast("long")).alias("parsed_lines"),
-        F.count_distinct("value").alias("_distinct"),
+        F.count_distinct("_line").alias("_distinct"),
         F.sum(bad_time.cast("long")).alias("bad_time_lines"),
     )
     return per_file.select(
@@ -125,3 +129,29 @@ def batch_completeness(latest_manifest: DataFrame, lines: DataFrame) -> DataFram
         "actual_lines",
         verdict.alias("verdict"),
     )
+
+
+def redelivery_diff(archive: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per landing file that is both archived and delivered again: lines kept, lost and added by a replay.
+
+    Lines compare by value and number of copies. Only files in both tables are
+    shuffled, and lines travel as their SHA-256 digests.
+    """
+    spark = lines.sparkSession
+    again = lines.select("source_file").distinct().join(archive.select("source_file").distinct(), "source_file")
+    again = materialize(again, spark, "redelivered-files")
+
+    def copies(rows: DataFrame, archived: int) -> DataFrame:
+        return rows.join(again, "source_file", "left_semi").select(
+            "source_file", F.unhex(F.sha2("value", 256)).alias("line"), F.lit(archived).alias("a"), F.lit(1 - archived).alias("d")
+        )
+
+    per_line = (
+        copies(archive, 1).union(copies(lines, 0)).groupBy("source_file", "line").agg(F.sum("a").alias("a"), F.sum("d").alias("d"))
+    )
+    per_file = per_line.groupBy("source_file").agg(
+        F.sum(F.least("a", "d")).alias("kept_lines"),
+        F.sum(F.greatest(F.col("a") - F.col("d"), F.lit(0))).alias("lost_lines"),
+        F.sum(F.greatest(F.col("d") - F.col("a"), F.lit(0))).alias("added_lines"),
+    )
+    return per_file.withColumn("same", (F.col("lost_lines") == 0) & (F.col("added_lines") == 0))

@@ -9,15 +9,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegressionModel
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from accesslens.functions.fields import NUMERIC_FIELDS
 from accesslens.functions.literals import literal_rows
 from accesslens.models import linear as L
 from accesslens.models import trend as TR
+from accesslens.operators import behaviour as B
 from accesslens.operators import features as FT
 from accesslens.operators import load as LD
+from accesslens.operators import sessions as S
 from accesslens.plans import modeling as M
-from accesslens.session import ensure_utc, materialize
+from accesslens.session import ensure_utc, materialize, work_dir
 from accesslens.sources import store as ST
 
 
@@ -91,21 +98,136 @@ def client_model_job(spark: SparkSession, events: DataFrame, label: str, out_roo
     return ClientModelResult(spark.read.parquet(f"{root}/coefficients"), fit, mi)
 
 
+@dataclass
+class SavedModel:
+    """A fitted client regression and the category index it was trained with."""
+
+    fit: L.LinearFit
+    indexes: DataFrame
+
+
+def save_history_models(spark: SparkSession, history_events: DataFrame, labels: list[str], out_root: str) -> None:
+    """Fits each of ``labels`` on all history rows and saves it with its category index under ``<out_root>/<label>``.
+
+    Category indexes come from all history rows too.
+    """
+    ensure_utc(spark)
+    rows = materialize(M.model_rows(history_events), spark, "history-rows")
+    indexes = materialize(FT.category_indexes(rows), spark, "history-index")
+    indexed = materialize(FT.with_feature_array(FT.apply_indexes(rows, indexes, written=True)), spark, "history-indexed")
+    for label in labels:
+        L.fit(indexed, label).model.write().overwrite().save(f"{out_root}/{label}/model")
+        ST.write_table(indexes, f"{out_root}/{label}/category_index")
+
+
+def load_client_model(spark: SparkSession, root: str) -> SavedModel:
+    """Loads what ``client_model_job`` or ``save_history_models`` saved under ``root``."""
+    model = LinearRegressionModel.load(f"{root}/model")
+    fit = L.LinearFit(float(model.intercept), tuple(float(c) for c in model.coefficients), 0, model)
+    return SavedModel(fit, spark.read.parquet(f"{root}/category_index"))
+
+
+def with_predictions(events: DataFrame, saved: dict[str, SavedModel]) -> DataFrame:
+    """Adds one prediction column per saved model to each request, which may come as a stream.
+
+    A prediction needs nothing but the request itself. It is NULL if one of the
+    seven numeric fields isn't a finite number. Models that were saved together
+    share their category index, which is then joined once; values that it doesn't
+    hold get the unseen index.
+    """
+    indexes = next(iter(saved.values())).indexes
+    keep = [c for c in events.columns if c not in NUMERIC_FIELDS]
+    numbers = [FT.finite_number(name).alias(name) for name in NUMERIC_FIELDS]
+    rows = FT.with_feature_array(FT.apply_indexes(events.select(*keep, *numbers), indexes, written=True))
+    return rows.withColumns({name: model.fit.predict() for name, model in saved.items()})
+
+
 def score_with_history(
     spark: SparkSession, history_events: DataFrame, current_events: DataFrame, label: str = "total_time_session"
 ) -> DataFrame:
     """Fits ``label`` on all history rows and scores each current client.
 
-    Category indexes come from all history rows; values unseen there get the
-    unseen index. One row per current client: its model rows, mean
-    prediction and actual label within the current data.
+    One row per current client: its complete model rows, mean prediction and
+    actual label within the current data. Predictions need only the request, and
+    the actual label comes out of the same grouping, so requests aren't joined to
+    their client's summary.
+    """
+    root = work_dir(spark, "history-models")
+    save_history_models(spark, history_events, [label], root)
+    scored = with_predictions(current_events, {"prediction": load_client_model(spark, f"{root}/{label}")})
+    actual = {
+        "total_time_session": S.span_seconds(F.min("create_date"), F.max("create_date")),
+        "num_unique_url_access": F.count_distinct("req_url"),
+    }[label]
+    clients = scored.groupBy("client_ip").agg(
+        F.count("prediction").alias("rows"),
+        F.avg("prediction").alias("prediction"),
+        actual.cast("double").alias("actual"),
+        F.max("create_date").alias("seen"),
+    )
+    return clients.where("client_ip IS NOT NULL AND rows > 0 AND seen IS NOT NULL").drop("seen")
+
+
+def objective_histories(spark: SparkSession, events: DataFrame, labels: dict[str, str]) -> DataFrame:
+    """The training error after each solver step, for every label column; ``labels`` gives their names in the result."""
+    ensure_utc(spark)
+    rows = M.train_rows(M.prepare(events))
+    steps = [
+        (name, n, value) for label, name in labels.items() for n, value in enumerate(L.objective_history(rows, label))
+    ]
+    return literal_rows(spark, steps, [("model", "string"), ("iteration", "int"), ("objective", "double")])
+
+
+def early_forecast_job(spark: SparkSession, events: DataFrame, out_root: str) -> DataFrame:
+    """Predicts each client's session length and distinct URLs from its first ten minutes.
+
+    Saves both models and their errors on the held-out clients under ``out_root``
+    and returns one row per client with both predictions.
     """
     ensure_utc(spark)
-    hist_rows = materialize(M.model_rows(history_events), spark, "history-rows")
-    indexes = materialize(FT.category_indexes(hist_rows), spark, "history-index")
-    hist = materialize(
-        FT.with_feature_array(FT.apply_indexes(hist_rows, indexes, written=True)), spark, "history-indexed"
+    clients = FT.with_split(B.early_activity(events)).withColumn("features", F.array(*B.EARLY_FEATURES))
+    clients = materialize(clients, spark, "early-activity")
+    out = clients
+    for label, name in {"total_time_session": "session_sec", "num_unique_url_access": "unique_urls"}.items():
+        fit = L.fit(clients.where("split = 'train'"), label)
+        fit.model.write().overwrite().save(f"{out_root}/{name}/model")
+        ST.write_table(L.holdout_metrics(clients.where("split = 'test'"), fit, label), f"{out_root}/{name}/holdout_metrics")
+        out = out.withColumn(f"actual_{name}", F.col(label)).withColumn(f"predicted_{name}", fit.predict())
+    return out.select(
+        "client_ip", "split", "actual_session_sec", "predicted_session_sec", "actual_unique_urls", "predicted_unique_urls"
+    )
+
+
+def behaviour_groups_job(spark: SparkSession, profiles: DataFrame, out_root: str, groups: int = 5) -> DataFrame:
+    """Groups clients by requests, distinct URLs and session length, to tell crawlers and proxies from visitors.
+
+    k-means runs on the logarithms of the three figures, each scaled to mean 0 and
+    deviation 1. Groups are numbered by size, largest first. A report of their sizes
+    and mean figures is written under ``out_root``.
+    """
+    figures = ["requests", "num_unique_url_access", "total_time_session"]
+    logs = profiles.where("total_time_session IS NOT NULL").select(
+        "client_ip", *figures, *[F.log1p(name).alias(f"log_{name}") for name in figures]
     )
-    fit = L.fit(hist, label)
-    current = FT.with_feature_array(FT.apply_indexes(M.model_rows(current_events), indexes, written=True))
-    return L.per_client_predictions(current, fit, label, with_split=False)
+    logs = materialize(logs, spark, "client-figures")
+    scale = logs.agg(*[f(f"log_{n}").alias(f"{k}_{n}") for n in figures for k, f in (("m", F.avg), ("s", F.stddev_pop))]).first()
+    scaled = [
+        ((F.col(f"log_{n}") - scale[f"m_{n}"]) / scale[f"s_{n}"]) if scale[f"s_{n}"] else F.lit(0.0) for n in figures
+    ]
+    points = logs.select("client_ip", *figures, array_to_vector(F.array(*scaled)).alias("features"))
+    distinct = logs.select(*figures).distinct().limit(groups).count()
+    if distinct < 2:
+        placed = points.withColumn("group", F.lit(0))
+    else:
+        for seed in range(10):
+            model = KMeans(k=min(groups, distinct), seed=seed, maxIter=200, tol=1e-6).fit(points)
+            if sum(size > 0 for size in model.summary.clusterSizes) == min(groups, distinct):
+                break
+        placed = model.transform(points).withColumnRenamed("prediction", "group")
+    placed = materialize(placed.drop("features"), spark, "client-groups")
+    sizes = placed.groupBy("group").agg(F.count("*").alias("group_size"), *[F.avg(n).alias(f"mean_{n}") for n in figures])
+    # One row per group.
+    number = F.row_number().over(Window.orderBy(F.desc("group_size"), "group"))
+    sizes = materialize(sizes.withColumn("group_id", number), spark, "group-sizes")
+    ST.write_table(sizes.drop("group"), f"{out_root}/groups")
+    return placed.join(F.broadcast(sizes), "group").select("client_ip", "group_id", "group_size")

@@ -17,9 +17,11 @@ from accesslens.models import trend as TR
 from accesslens.operators import features as FT
 from accesslens.operators import load as LD
 from accesslens.operators import approx as A
+from accesslens.operators import behaviour as B
 from accesslens.operators import parse as P
 from accesslens.operators import quality as Q_
 from accesslens.operators import reports as R
+from accesslens.operators import service as SV
 from accesslens.operators import sessions as S
 from accesslens.plans import batch_job as BJ
 from accesslens.plans import ingest as I
@@ -557,3 +559,70 @@ def score_current_with_archive_model(spark: SparkSession, tables_dir: str) -> Da
     ensure_utc(spark)
     history = P.stored_events(T.archive(spark, tables_dir))
     return MJ.score_with_history(spark, history, _events(spark, tables_dir), _SPAN)
+
+
+# -- client behaviour and service quality -------------------------------------
+
+
+def client_peak_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most requests each client made within any 60 seconds, and when."""
+    return B.peak_rate(_events(spark, tables_dir), seconds=60)
+
+
+def client_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the clients first seen on a day, how many returned on each later day, over the full history."""
+    return B.retention_cohorts(I.store_events(_store_now(spark, tables_dir)))
+
+
+def client_behaviour_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients in five groups of like behaviour."""
+    profiles = R.client_profile(_events(spark, tables_dir))
+    return MJ.behaviour_groups_job(spark, profiles, work_dir(spark, "behaviour-groups"))
+
+
+def early_client_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session length and distinct URLs of each client, predicted from its first ten minutes."""
+    return MJ.early_forecast_job(spark, _events(spark, tables_dir), work_dir(spark, "early-forecast"))
+
+
+def page_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and response times per page."""
+    return SV.page_latency(_events(spark, tables_dir))
+
+
+def status_code_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shares of failing status codes per minute and backend."""
+    ensure_utc(spark)
+    return SV.status_rates(T.lines(spark, tables_dir))
+
+
+def redelivered_file_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a replay of files that are already archived would keep, lose and add."""
+    ensure_utc(spark)
+    return Q_.redelivery_diff(T.archive(spark, tables_dir), T.lines(spark, tables_dir))
+
+
+def load_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next-minute forecast for every minute of the log, with both forecasts' errors written beside it."""
+    totals = LD.minute_totals(LD.minute_url_load(_events(spark, tables_dir)))
+    backtest = materialize(LD.forecast_backtest(totals), spark, "forecast-backtest")
+    ST.write_table(LD.forecast_errors(backtest), work_dir(spark, "forecast-errors"))
+    return backtest
+
+
+def training_objective_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the training error of both client regressions falls with each solver step."""
+    return MJ.objective_histories(
+        spark, _events(spark, tables_dir), {_UNIQUE: "unique_urls", _SPAN: "session_length"}
+    )
+
+
+def score_lines_with_saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores every arriving line with both client regressions, trained on the archive, saved and loaded again."""
+    base, stream = work_dir(spark, "saved-models"), _stream(spark, tables_dir)
+    MJ.save_history_models(spark, P.stored_events(T.archive(spark, tables_dir)), [_UNIQUE, _SPAN], base)
+    saved = {
+        "predicted_unique_urls": MJ.load_client_model(spark, f"{base}/{_UNIQUE}"),
+        "predicted_session_sec": MJ.load_client_model(spark, f"{base}/{_SPAN}"),
+    }
+    return SJ.score_lines(spark, stream, saved, f"{base}/scores", f"{base}/checkpoint")

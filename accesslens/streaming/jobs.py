@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from accesslens.functions.fields import epoch_seconds, line_matches
 from accesslens.operators import parse as P
 from accesslens.operators.load import minute_bucket
+from accesslens.plans.model_jobs import SavedModel, with_predictions
 from accesslens.session import ensure_utc
 from accesslens.sources.tables import STORE_SCHEMA
 from accesslens.streaming.lines import latest_per_key, read_epochs, run_until_caught_up
@@ -126,3 +127,13 @@ def parse_error_counts(
         ]
     )
     return _update_table(spark, counts, ["source_file"], out, checkpoint, schema, state_partitions)
+
+
+def score_lines(
+    spark: SparkSession, stream: DataFrame, saved: dict[str, SavedModel], out: str, checkpoint: str
+) -> DataFrame:
+    """Adds the prediction of each saved model to every arriving line; ``saved`` maps column names to models."""
+    ensure_utc(spark)
+    scored = with_predictions(P.request_events(stream), saved).select("value", "client_ip", *saved)
+    run_until_caught_up(scored, checkpoint, {out: lambda batch: batch})
+    return read_epochs(spark, out, scored.schema).drop("epoch")
