@@ -48,9 +48,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def domain_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How near every document is to those labelled as good, against the whole corpus."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    good = _table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    target = domain_scores.count(documents.join(good, "doc_id"))
-    return domain_scores.with_domain_score(spark, documents, target, domain_scores.count(documents))
+    good = _table(spark, tables_dir, "labels").where("quality = 1")
+    return domain_scores.with_domain_score(spark, documents, target=good)
 
 
 def word_count(text: str = "text") -> Column:
