@@ -94,7 +94,9 @@ def _against_all(
                 given = np.frombuffer(pair.others).reshape(len(others), -1)
                 order = np.argsort(others)
                 scores = _scores(np.frombuffer(pair.vectors).reshape(len(ids), -1), given[order])
-                others = others[order]
+                others, first = np.unique(others[order], return_index=True)
+                if len(first) < len(order):  # all rows of an id are in one block
+                    scores = np.maximum.reduceat(scores, first, axis=1)
                 scores[(ids[:, None] == others) | (scores < low[:, None]) | (scores >= high[:, None])] = _LOWEST
                 yield found(scores, low, need, ids, others)
 
@@ -120,8 +122,10 @@ def top_k(
     The score is the inner product of floor(``scale`` * x). A query is not its own
     candidate. Rows without an id, and vectors that are null or hold a null, an
     infinity or a NaN, take no part; missing components of a shorter vector count as
-    zero. Equal scores are ranked by the smaller id. Returns ``query_id``, ``rank``
-    (from 1), ``vec_id`` and ``score``.
+    zero. Equal scores are ranked by the smaller id. Candidate rows that share an id
+    are one candidate, with the highest of their scores; of query rows that share an id
+    the smallest vector is searched for. Returns ``query_id``, ``rank`` (from 1),
+    ``vec_id`` and ``score``.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -136,7 +140,7 @@ def top_k(
     candidates = materialize(
         _blocks(given, blocks, scale).selectExpr("block", "vectors AS others", "vec_id AS other_id"), spark, "vectors"
     )
-    asked = materialize(usable(queries), spark, "queries")
+    asked = materialize(usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")), spark, "queries")
     query_blocks = -(-max(1, asked.count()) // block_rows)
 
     def against_all(sought: DataFrame, schema: str, found: Callable[..., pd.DataFrame]) -> DataFrame:

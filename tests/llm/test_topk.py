@@ -24,3 +24,13 @@ def test_fewer_candidates_than_k_and_empty_tables(spark):
     df = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(3)], "vec_id long, vector array<float>")
     assert top_k(spark, df, df, 5).count() == 6
     assert top_k(spark, df.limit(0), df.limit(0), 5).count() == 0
+
+
+def test_rows_that_share_an_id_are_one_neighbour(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(12)]
+    df = spark.createDataFrame(rows + rows[::2] + [(3, [40.0, 1.0])], "vec_id long, vector array<float>")
+    found = top_k(spark, df, df.where("vec_id IN (2, 4)"), 5, 1.0, block_rows=4).collect()
+    for query in (2, 4):
+        got = sorted((r["rank"], r.vec_id, r.score) for r in found if r.query_id == query)
+        best = [(3, 40), (11, 11), (10, 10), (9, 9), (8, 8)]
+        assert got == [(n + 1, i, query * x + 1) for n, (i, x) in enumerate(best)]
