@@ -43,9 +43,10 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes documents until each source has its target size; a document that is taken twice stands twice."""
     sized = docs.select("doc_id", F.array("source").alias("sources"), queries.word_count().alias("size"))
     taken, _ = mixing.mix(spark, sized)
-    copies = taken.where("copies > 0").select(F.col("doc_id").alias("__id"), "copies").distinct()
+    copies = taken.where("copies > 0").select(F.col("doc_id").alias("__id"), F.col("sources")[0].alias("__source"), "copies").distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & F.col("source").eqNullSafe(F.col("__source"))
     times = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("__id"))).withColumn("__copy", times).select(*docs.columns)
+    return docs.join(copies, same).withColumn("__copy", times).select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

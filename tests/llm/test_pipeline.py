@@ -16,3 +16,11 @@ def test_stages(spark, folder, request):
         assert docs.columns == columns or name == corpus_pipeline.STAGES[-1][0]
     assert counts[0] > counts[1] > counts[2] == counts[3] and counts[4] == counts[5] > 0
     assert docs.where("n_tokens IS NULL").count() == 0
+
+
+def test_each_source_takes_its_own_rows_of_a_shared_id(spark):
+    rows = [(n if n else None, source, "word " * 10) for n in range(100) for source in "abc"]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    taken = corpus_pipeline.mixed(spark, docs, "").groupBy("doc_id", "source").count().collect()
+    assert max(row["count"] for row in taken) == 2
+    assert abs(sum(row["count"] for row in taken) - 1.5 * len(rows)) <= 2
