@@ -22,13 +22,13 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest ``doc_id`` of each group of near copies.
-
-    Rows that repeat a ``doc_id`` share its fate; rows without one go if a copy has one.
-    """
-    groups = simhash.near_duplicates(spark, docs, words=4, max_bits=4)
-    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi")
+    """Keeps one row of each group of near copies: that with the smallest ``doc_id``, or any if none has one."""
+    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()), spark, "numbered-documents")
+    groups = simhash.near_duplicates(spark, rows.select(F.col("__row").alias("doc_id"), "text"), words=4, max_bits=4)
+    placed = groups.select(F.col("doc_id").alias("__row"), "component_id").join(rows.select("__row", "doc_id"), "__row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")).alias("first")
+    kept = placed.groupBy("component_id").agg(first).select(F.col("first.__row").alias("__row"))
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

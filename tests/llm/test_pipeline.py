@@ -24,3 +24,11 @@ def test_each_source_takes_its_own_rows_of_a_shared_id(spark):
     taken = corpus_pipeline.mixed(spark, docs, "").groupBy("doc_id", "source").count().collect()
     assert max(row["count"] for row in taken) == 2
     assert abs(sum(row["count"] for row in taken) - 1.5 * len(rows)) <= 2
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    texts = {name: " ".join(f"{name}{n}" for n in range(40)) for name in "abc"}
+    rows = [(None, "a"), (7, "a"), (5, "a"), (None, "b"), (None, "b"), (5, "c")]
+    docs = spark.createDataFrame([(n, texts[name]) for n, name in rows], "doc_id long, text string")
+    left = corpus_pipeline.without_near_copies(spark, docs, "").collect()
+    assert sorted((row.text[0], row.doc_id) for row in left) == [("a", 5), ("b", None), ("c", 5)]
