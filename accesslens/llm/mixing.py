@@ -180,10 +180,11 @@ def mix(
     chosen = (
         within()
         .where(between)
-        .select("group", "doc_id", "order", "size", "rest")
+        # As text, since pandas would round large numbers that come with a null.
+        .select("group", F.col("doc_id").cast("string").alias("doc_id"), "order", "size", "rest")
         .groupBy("group")
-        .applyInPandas(_fill, "group INT, doc_id BIGINT")
-        .selectExpr("group AS chosen_group", "doc_id AS chosen_id")
+        .applyInPandas(_fill, "group INT, doc_id STRING")
+        .selectExpr("group AS chosen_group", "CAST(doc_id AS BIGINT) AS chosen_id")
     )
     same = (F.col("group") == F.col("chosen_group")) & F.col("doc_id").eqNullSafe(F.col("chosen_id"))
     once_more = (F.col("order") < F.col("start")) | F.col("chosen_group").isNotNull()

@@ -25,8 +25,11 @@ from accesslens.session import materialize
 
 LENGTH = 100
 _TRIGGER = 24
-# Text that is parsed in one go, and the bits that hold a position in it.
-_CHUNK, _POSITION_BITS = 1 << 21, 22
+# Longest part of a text that is hashed in one go, and the bits that hold a position in
+# the two such parts that a buffer has room for. Hashing takes about 100 bytes of memory a byte.
+_CHUNK, _POSITION_BITS = 1 << 18, 19
+# Text whose phrases are gathered before repeats among them are dropped.
+_GATHERED = 1 << 22
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -129,8 +132,8 @@ def _chunks(frames: Iterator[pd.DataFrame], length: int) -> Iterator[tuple[list[
 _FOUND = "doc_id BIGINT, start BIGINT, end BIGINT, trigger BIGINT, phrase BIGINT"
 
 
-def _parse(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    """The first occurrence of each phrase in a chunk of text, and without a trigger the spans of its repeats."""
+def _places(frames: Iterator[pd.DataFrame], length: int) -> Iterator[tuple[pd.DataFrame, int]]:
+    """The phrases of each chunk of text with their places in the documents, and the size of the chunk."""
     for ids, offsets, texts in _chunks(frames, length):
         ends = np.cumsum([len(text) for text in texts])
         starts = ends - [len(text) for text in texts]
@@ -140,11 +143,28 @@ def _parse(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame
         found = found.assign(
             doc_id=np.array(ids, np.int64)[row], start=found["first"] + shift, end=found["last"] + shift + length
         )
-        found = found.sort_values(["trigger", "phrase", "doc_id", "start"])
+        yield found[["doc_id", "start", "end", "trigger", "phrase"]], int(ends[-1])
+
+
+def _parse(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    """The first occurrence of each phrase in about ``_GATHERED`` bytes of text, and without a trigger the spans of its repeats."""
+
+    def first_and_repeated(held: list[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = pd.concat(held, ignore_index=True).sort_values(["trigger", "phrase", "doc_id", "start"])
         again = found.duplicated(["trigger", "phrase"])
-        yield found.loc[~again, ["doc_id", "start", "end", "trigger", "phrase"]]
+        yield found[~again]
         yield _merged(found.loc[again, ["doc_id", "start", "end"]]).assign(trigger=None, phrase=None)
 
+    held, size = [], 0
+    for found, read in _places(frames, length):
+        held.append(found)
+        size += read
+        if size >= _GATHERED:
+            yield from first_and_repeated(held)
+            held, size = [], 0
+    if held:
+        yield from first_and_repeated(held)
+
 
 def _resolve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Repeats among phrases sorted by trigger, phrase and place; phrases that share a trigger keep it.
@@ -263,24 +283,21 @@ def without_repeats(spark: SparkSession, documents: DataFrame, length: int = LEN
     rows that share one lose what any of them would.
     """
 
-    def remove(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for start in range(0, len(frame), 500):
-                part = frame.iloc[start : start + 500]
-                texts = [(text or "").encode() for text in part["text"]]
-                results = [_without(text, spans) for text, spans in zip(texts, part["spans"], strict=True)]
-                yield pd.DataFrame(
-                    {
-                        "doc_id": part["doc_id"].to_numpy(),
-                        "kept": [kept for kept, _ in results],
-                        "n_bytes": [len(text) for text in texts],
-                        "n_spans": [runs for _, runs in results],
-                    }
-                )
+    @F.pandas_udf("kept BINARY, n_bytes BIGINT, n_spans BIGINT")
+    def remove(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        data = [(text or "").encode() for text in texts]
+        results = [_without(text, found) for text, found in zip(data, spans, strict=True)]
+        return pd.DataFrame(
+            {
+                "kept": [kept for kept, _ in results],
+                "n_bytes": [len(text) for text in data],
+                "n_spans": [runs for _, runs in results],
+            }
+        )
 
     spans = repeated_spans(spark, documents, length)
     joined = documents.select("doc_id", "text").join(spans, "doc_id", "left")
-    return joined.mapInPandas(remove, "doc_id BIGINT, kept BINARY, n_bytes BIGINT, n_spans BIGINT")
+    return joined.select("doc_id", remove("text", "spans").alias("left")).select("doc_id", "left.*")
 
 
 def with_repeats_cut(spark: SparkSession, documents: DataFrame, length: int = LENGTH) -> DataFrame:

@@ -35,3 +35,12 @@ def test_documents_come_near_their_targets(spark):
             assert abs(sum(r["size"] * r.copies for r in got if r.sources == [source]) - target) <= 300
         assert sorted(got) == sorted(M.mix(spark, df.repartition(3), fill_rows=fill_rows)[0].collect())
     assert M.mix(spark, df.limit(0))[0].count() == 0
+
+
+def test_large_ids_stay_whole_beside_a_null_id(spark):
+    rows = [(2**60 + n, ["a"], 4) for n in range(5)] + [(None, ["a"], 4), (1, ["b"], 100)]
+    df = spark.createDataFrame(rows, "doc_id long, sources array<string>, size long").coalesce(1)
+    taken, targets = M.mix(spark, df, weights=(1, 1), share=0.5)
+    taken = taken.where("sources[0] = 'a'").collect()
+    assert len(taken) == 6 and len({r.doc_id for r in taken}) == 6
+    assert abs(sum(r["size"] * r.copies for r in taken) - targets["a"][1]) <= 4

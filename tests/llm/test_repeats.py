@@ -48,3 +48,11 @@ def test_cut_texts_keep_columns_and_whole_characters(spark):
     rows = sorted(repeats.with_repeats_cut(spark, df).collect())
     assert [tuple(r) for r in rows] == [(1, text, "a"), (2, "é", "b"), (3, None, "c")]
     assert repeats.with_repeats_cut(spark, df.limit(0)).count() == 0
+
+
+def test_large_ids_stay_whole_beside_a_null_id(spark):
+    text = "".join(str(n * n) for n in range(60))
+    big = 2**60 + 1
+    df = spark.createDataFrame([(None, text), (big, text), (big + 1, text), (None, None)], "doc_id long, text string").coalesce(1)
+    found = sorted(((r.doc_id, len(r.kept)) for r in repeats.without_repeats(spark, df).collect()), key=str)
+    assert found == sorted([(big, len(text)), (big + 1, 0), (None, len(text)), (None, 0)], key=str)
