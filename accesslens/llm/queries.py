@@ -6,12 +6,14 @@ Each function takes the session and the folder that holds the tables as
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.llm import bpe, domain_scores, html_text, mixing, repeats, simhash, sketches, topk, toxicity
+from accesslens.llm import bpe, domain_scores, html_text, mixing, repeats, simhash, sketches, topk, toxicity, vector_codes
+from accesslens.session import materialize
 from accesslens.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -132,3 +134,15 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def coded_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as a code of eight hex pairs, with its error, that of its label and a digest of the codebooks."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"), "label")
+    coded, books = vector_codes.compress(spark, vectors, parts=8, entries=16, rounds=6, scale=4096.0)
+    coded = materialize(coded, spark, "coded-vectors")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
