@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.llm import bpe, domain_scores, html_text, mixing, repeats, simhash, sketches, topk, toxicity, vector_codes
+from accesslens.llm import bpe, domain_scores, html_text, mixing, repeats, shingle_join, simhash, sketches, topk, toxicity, vector_codes
 from accesslens.session import materialize
 from accesslens.sources.tables import table_path
 
@@ -146,3 +146,8 @@ def coded_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
         "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
     )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the number of its shingles and the group of documents that share 85% of them."""
+    return shingle_join.similar_documents(spark, _table(spark, tables_dir, "documents"), words=4, percent=85)

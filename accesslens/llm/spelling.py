@@ -49,15 +49,15 @@ def _branches(words: DataFrame) -> DataFrame:
 
     Of two words of equal length only one is searched for: that with fewer letters of the first group in which they differ.
     """
-    own = F.array(*[_level("word", group) for group in GROUPS[:_ROUTED]])
+    words = words.withColumn("own", F.array(*[_level("word", group) for group in GROUPS[:_ROUTED]]))
     steps = [[0] * _ROUTED]
     for up in range(_ROUTED):
         steps += [[(level == up) - (level == down) for level in range(_ROUTED)] for down in [None, *range(up + 1, _ROUTED)]]
     moves = F.array(*[F.array(*[F.lit(step) for step in move]) for move in steps])
-    held = words.select("*", F.lit(False).alias("searched"), F.xxhash64(own).alias("branch"))
-    reached = words.select("*", F.lit(True).alias("searched"), F.explode(moves).alias("move"), own.alias("own"))
-    reached = reached.withColumn("counts", F.zip_with("own", "move", lambda count, step: count + step)).where(F.array_min("counts") >= 0)
-    return held.unionByName(reached.withColumn("branch", F.xxhash64("counts")).drop("own", "move", "counts"))
+    held = words.select("word", "n", F.lit(False).alias("searched"), F.xxhash64("own").alias("branch"))
+    reached = words.select("word", "n", F.lit(True).alias("searched"), "own", F.explode(moves).alias("move"))
+    reached = reached.withColumn("branch", F.xxhash64(F.zip_with("own", "move", lambda count, step: count + step)))
+    return held.unionByName(reached.drop("own", "move"))
 
 
 def _dealt(branches: DataFrame, rows: int) -> DataFrame:
@@ -155,7 +155,10 @@ def near_words(counts: DataFrame, branch_words: int = BRANCH_WORDS) -> DataFrame
 
     ``counts`` has distinct words, none null, and their number ``n``.
     """
-    dealt = _dealt(_branches(counts.select("word", "n")), branch_words)
+    # Searching takes far longer than reading, so the tasks must not be merged by their size in bytes.
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    branches = _branches(counts.select("word", "n").repartition(tasks, "word"))
+    dealt = _dealt(branches, branch_words).repartition(tasks, "branch", "column", "row")
     return dealt.groupBy("branch", "column", "row").applyInPandas(
         _near_in_branch, "word STRING, n BIGINT, near STRING, near_n BIGINT"
     )
