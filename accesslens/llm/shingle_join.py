@@ -209,8 +209,11 @@ def _linked(documents: DataFrame, entries: DataFrame, words: int, percent: int,
     A cell with too many shingles for one task is dealt out so that any two of its documents meet in some part.
     """
     spark = documents.sparkSession
-    cells_ = entries.groupBy("key").agg(F.count("*").alias("rows"), F.sum("size").alias("shingles")).where("rows > 1")
-    parts = cells_.select("key", F.ceil(F.col("shingles") / cell_shingles).cast("int").alias("parts"))
+    whole = [F.count("*").alias("rows"), F.sum("size").alias("shingles"), F.min("node").alias("least"), F.max("node").alias("most")]
+    filled = entries.groupBy("key").agg(*whole, F.bit_xor(F.xxhash64("node")).alias("mark")).where("rows > 1")
+    # Near copies share many cells; of those with the same documents one is enough.
+    filled = filled.groupBy("rows", "shingles", "least", "most", "mark").agg(F.min("key").alias("key"))
+    parts = filled.select("key", F.ceil(F.col("shingles") / cell_shingles).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     dealt = entries.join(parts, "key").select("key", "node", own.alias("own"), F.explode(F.expr("sequence(0, parts - 1)")).alias("o"))
     part = F.least("own", "o").cast("bigint") * (1 << 31) + F.greatest("own", "o")
