@@ -265,11 +265,16 @@ def similar_documents(
     groups = materialize(connected(spark, links), spark, "first-groups")
 
     named = nodes.join(groups, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
-    named = prints.join(named, F.col("doc_id") == F.col("node"))
-    entries = named.select("node", "root", "size", F.explode("others").alias("key"))
-    open_ = entries.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b").select("key")
+    named = prints.join(materialize(named, spark, "named-groups"), F.col("doc_id") == F.col("node"))
+    entries = named.select("node", "root", F.explode("others").alias("key"))
+    # A cell of two documents names both itself; only those of fuller cells are looked up again.
+    ends = [F.min("root").alias("a"), F.max("root").alias("b"), F.min("node").alias("least"), F.max("node").alias("most")]
+    open_ = entries.groupBy("key").agg(*ends, F.count("*").alias("rows")).where("a <> b").select("key", "least", "most", "rows")
     open_ = materialize(open_, spark, "open-cells")
-    links = _linked(documents, entries.join(open_, "key", "left_semi").select("key", "node", "size"), words, percent, cell_shingles)
+    two = open_.where("rows = 2").select("key", F.explode(F.array("least", "most")).alias("node"))
+    more = entries.select("key", "node").join(open_.where("rows > 2").select("key"), "key", "left_semi")
+    entries = materialize(two.union(more), spark, "open-entries").join(sets.select("node", "size"), "node")
+    links = _linked(documents, entries, words, percent, cell_shingles)
     groups = connected(spark, links.union(groups.select("node", "root")))
 
     component = distinct.join(groups, "node", "left").select("digest", F.coalesce("root", "node").alias("component_id"))
