@@ -6,7 +6,7 @@ functions, so it runs inside whole-stage codegen with no Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The 17 fields of a classic load-balancer access-log line, in line order.
@@ -61,13 +61,6 @@ NUMERIC_FIELDS = [
 # The categorical fields the models index by frequency.
 CATEGORICAL_FIELDS = ["req_url", "user_agent", "ssl_cipher", "ssl_protocol"]
 
-# Groups 1-13, 16 and 17 hold no whitespace and groups 14-15 hold no double
-# quote, so a double quote followed by a newline can never occur inside a
-# field: it is a safe separator for matching the line once and splitting.
-_SEPARATOR = '"\n'
-_REPLACEMENT = _SEPARATOR.join(f"${i}" for i in range(1, len(FIELD_NAMES) + 1))
-
-
 def line_matches(value: Column | str = "value") -> Column:
     """True when the whole line has the 17-field layout."""
     return F.coalesce(F.col(value) if isinstance(value, str) else value, F.lit("")).rlike(
@@ -75,23 +68,33 @@ def line_matches(value: Column | str = "value") -> Column:
     )
 
 
-def split_fields(value: Column | str = "value") -> Column:
-    """An array of the 17 fields for a matching line, else NULL.
+def with_cut_line(lines: DataFrame) -> DataFrame:
+    """Adds ``_head``, ``_quoted`` and ``_tls``, the pieces that ``field_columns`` reads the fields from.
 
-    A matching line is rewritten as its groups joined by a separator and then
-    split, instead of running one regular expression per field.
+    The pattern only tests the line. A matching one has single spaces between its
+    first eleven tokens, quotes around the next two fields and two tokens after them,
+    so plain splits with a limit find the same fields. All three are NULL for other lines.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    parts = F.split(F.regexp_replace(v, LOG_LINE_PATTERN, _REPLACEMENT), _SEPARATOR, -1)
-    return F.when(line_matches(v), parts)
-
-
-def field_columns(parts: Column | str = "_parts") -> list[Column]:
-    """The 17 named string columns from ``split_fields``; '' where the line did not match."""
-    p = F.col(parts) if isinstance(parts, str) else parts
-    return [
-        F.coalesce(F.get(p, i), F.lit("")).alias(name) for i, name in enumerate(FIELD_NAMES)
-    ]
+    cut = lines.withColumn("_head", F.when(line_matches(), F.split("value", " ", 12)))
+    cut = cut.withColumn("_quoted", F.split(F.get("_head", F.lit(11)), '"', 5))
+    return cut.withColumn("_tls", F.split(F.get("_quoted", F.lit(4)), " "))
+
+
+def _address(token: Column) -> list[Column]:
+    """Host and port of an address, which splits at its last colon that has something after it."""
+    port = F.substring_index(token, ":", -1)
+    host = F.substring(token, F.lit(1), F.length(token) - F.length(port) - 1)
+    odd, ends = r"^(\S+):(\S+)$", token.endswith(":")
+    return [F.when(ends, F.regexp_extract(token, odd, n)).otherwise(part) for n, part in ((1, host), (2, port))]
+
+
+def field_columns() -> list[Column]:
+    """The 17 named string columns of a line cut by ``with_cut_line``; '' where the line did not match."""
+    head = [F.get("_head", F.lit(n)) for n in range(11)]
+    quoted = [F.get("_quoted", F.lit(n)) for n in (1, 3)]
+    tls = [F.get("_tls", F.lit(n)) for n in (1, 2)]
+    fields = [*head[:2], *_address(head[2]), *_address(head[3]), *head[4:], *quoted, *tls]
+    return [F.coalesce(field, F.lit("")).alias(name) for field, name in zip(fields, FIELD_NAMES, strict=True)]
 
 
 def request_part(request: Column | str, index: int) -> Column:

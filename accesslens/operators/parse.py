@@ -14,7 +14,7 @@ from accesslens.functions.fields import (
     event_time,
     field_columns,
     request_part,
-    split_fields,
+    with_cut_line,
 )
 
 
@@ -24,11 +24,11 @@ def parse_requests(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     A line that does not have the whole 17-field layout gets '' in every
     field. Values are copied byte for byte. One row per input row.
     """
-    staged = lines.select("value", split_fields("value").alias("_parts"), *keep)
+    staged = with_cut_line(lines.select("value", *keep))
     # The fields come out of a one-row generator. A filter on a parsed field
     # cannot be pushed below a generator's output, so the line is matched
     # once, after any repartitioning, instead of again inside the filter.
-    fields = F.inline(F.array(F.struct(*field_columns("_parts"))))
+    fields = F.inline(F.array(F.struct(*field_columns())))
     return staged.select("value", fields, *keep).select("value", *FIELD_NAMES, *keep)
 
 

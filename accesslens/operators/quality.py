@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.functions.fields import FIELD_NAMES, event_time, field_columns, line_matches, split_fields
+from accesslens.functions.fields import FIELD_NAMES, event_time, field_columns, line_matches, with_cut_line
 from accesslens.session import materialize
 
 
@@ -37,13 +37,12 @@ def line_quality(lines: DataFrame) -> DataFrame:
 
     Repeats are counted on SHA-256 digests, so the text of the lines isn't shuffled.
     """
-    parts = split_fields("value")
     flagged = lines.select(
         "source_file",
         "batch_hour",
         F.unhex(F.sha2("value", 256)).alias("_line"),
-        parts.isNotNull().alias("parsed"),
-        F.get(parts, 0).alias("time_created"),
+        line_matches().alias("parsed"),
+        F.substring_index("value", " ", 1).alias("time_created"),
     )
     bad_time = F.col("parsed") & event_time("time_created").isNull()
     per_file = flagged.groupBy("source_file").agg(
@@ -65,12 +64,16 @@ def line_quality(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Line values delivered two or more times, with copies and the number of files."""
-    return (
-        lines.groupBy("value")
-        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("files"))
-        .where(F.col("copies") >= 2)
-    )
+    """Line values delivered two or more times, with copies and the number of files.
+
+    Lines are counted by their SHA-256 digests; only the text of repeated ones is shuffled.
+    """
+    marked = lines.select("value", "source_file", F.unhex(F.sha2("value", 256)).alias("_line"))
+    counts = marked.groupBy("_line").agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("files"))
+    repeated = materialize(counts.where(F.col("copies") >= 2), lines.sparkSession, "repeated-lines")
+    return marked.join(repeated, "_line").groupBy("_line").agg(
+        F.any_value("value").alias("value"), F.any_value("copies").alias("copies"), F.any_value("files").alias("files")
+    ).drop("_line")
 
 
 def late_lines(events: DataFrame) -> DataFrame:
@@ -84,13 +87,11 @@ def late_lines(events: DataFrame) -> DataFrame:
 
 def archive_parse_check(archive: DataFrame) -> DataFrame:
     """Per stored file and hour: rows, rows whose fields differ from a re-parse, rows with NULL fields."""
-    reparsed = archive.select(
-        "source_file", "batch_hour", *FIELD_NAMES, split_fields("value").alias("_parts")
-    ).select(
+    reparsed = with_cut_line(archive).select(
         "source_file",
         "batch_hour",
         *FIELD_NAMES,
-        *[c.alias(f"_p_{n}") for c, n in zip(field_columns("_parts"), FIELD_NAMES)],
+        *[c.alias(f"_p_{n}") for c, n in zip(field_columns(), FIELD_NAMES)],
     )
     differs = F.lit(False)
     has_null = F.lit(False)

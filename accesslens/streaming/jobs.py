@@ -32,7 +32,7 @@ def ingest_lines(
     its file and delivery hour.
     """
     ensure_utc(spark)
-    parsed = P.parse_requests(stream, keep=SOURCE).withColumn("_ok", line_matches("value"))
+    parsed = P.parse_requests(stream, keep=SOURCE).withColumn("_ok", F.col("time_created") != "")
     run_until_caught_up(
         parsed,
         checkpoint,

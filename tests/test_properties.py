@@ -201,3 +201,33 @@ def test_hot_client_split_by_adaptive_skew_join(spark, small_dir):
                 spark.conf.set(k, v)
     assert got == want
     assert "skew=true" in plan
+
+
+def test_fields_equal_the_groups_of_the_pattern(spark):
+    """Made-up lines with quotes, colons and line breaks where they are and aren't allowed."""
+    import random
+    import re
+
+    from accesslens.functions.fields import LOG_LINE_PATTERN
+    from accesslens.operators.parse import parse_requests
+
+    rng = random.Random(9)
+
+    def token(letters='ab:"-1'):
+        return "".join(rng.choices(letters, k=rng.randint(1, 5)))
+
+    lines = []
+    for _ in range(4000):
+        addresses = [rng.choice([f"{token()}:{token()}", token(), "a::", "::b", "a:b::", ":::"]) for _ in range(2)]
+        quoted = [f'"{rng.choice(["", "GET /a HTTP/1.1", " x  y ", "é:"])}"' for _ in range(2)]
+        parts = [token(), token(), *addresses, *(token() for _ in range(7)), *quoted, token(), token()]
+        lines.append(" ".join(parts) + rng.choice([""] * 12 + [" ", "\n", "\r", " x"]))
+        if rng.random() < 0.1:
+            lines[-1] = lines[-1].replace(" ", rng.choice(["  ", "\t"]), 1)
+    pattern = re.compile(LOG_LINE_PATTERN)
+    want = {line: match.groups() if (match := pattern.match(line)) else ("",) * 17 for line in lines}
+    assert 500 < sum(any(groups) for groups in want.values()) < len(want)
+    found = parse_requests(spark.createDataFrame([(line,) for line in lines], "value string")).collect()
+    assert len(found) == len(lines)
+    for row in found:
+        assert tuple(row)[1:] == want[row.value], row.value
