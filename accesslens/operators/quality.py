@@ -7,7 +7,7 @@ frequent line spreads over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions.fields import FIELD_NAMES, event_time, field_columns, line_matches, with_cut_line
@@ -76,12 +76,20 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     ).drop("_line")
 
 
+def _delay() -> Column:
+    """Seconds from the hour that a line records to the hour of its delivery."""
+    return F.unix_seconds("batch_hour") - F.unix_seconds(F.date_trunc("hour", F.col("create_date")))
+
+
+def is_late() -> Column:
+    """Whether a line was delivered more than one hour after the hour it records."""
+    return _delay() > 3600
+
+
 def late_lines(events: DataFrame) -> DataFrame:
     """Rows delivered more than one hour after the hour they record, with the delay in hours."""
-    hour = F.date_trunc("hour", F.col("create_date"))
-    delay = F.unix_seconds(F.col("batch_hour")) - F.unix_seconds(hour)
-    return events.where(F.col("create_date").isNotNull() & (delay > 3600)).select(
-        "source_file", "batch_hour", "value", "create_date", F.floor(delay / 3600).cast("long").alias("delay_hours")
+    return events.where(F.col("create_date").isNotNull() & is_late()).select(
+        "source_file", "batch_hour", "value", "create_date", F.floor(_delay() / 3600).cast("long").alias("delay_hours")
     )
 
 

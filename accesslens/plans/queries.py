@@ -32,6 +32,7 @@ from accesslens.sources import store as ST
 from accesslens.sources import tables as T
 from accesslens.streaming import jobs as SJ
 from accesslens.streaming import lines as SL
+from accesslens.streaming import visits as VS
 
 
 def _events(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -504,6 +505,13 @@ def streaming_parse_error_counts(spark: SparkSession, tables_dir: str) -> DataFr
     return SJ.parse_error_counts(spark, _stream(spark, tables_dir), f"{base}/out", f"{base}/checkpoint")
 
 
+def streaming_finished_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's visits, reported once they are over; those still open at the end of the stream end with it."""
+    base = work_dir(spark, "stream-visits")
+    VS.report_finished_visits(spark, _stream(spark, tables_dir), base, f"{base}/checkpoint")
+    return VS.finished_visits(spark, base).unionByName(VS.open_visits(spark, f"{base}/checkpoint"))
+
+
 # -- approximate reports -----------------------------------------------------
 
 
