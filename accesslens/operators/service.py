@@ -33,14 +33,22 @@ def page_latency(events: DataFrame, accuracy: int = 1000) -> DataFrame:
     return figures.select("page", "requests", "timed_requests", "mean_sec", *percentiles)
 
 
+def with_backend(lines: DataFrame) -> DataFrame:
+    """Parsed requests with their time, also those for which no backend was reached.
+
+    The balancer then writes a single '-' in place of the backend's address and port; such a
+    line is read with '-' for both, so that it counts.
+    """
+    complete = F.regexp_replace("value", r"^([^ ]* [^ ]* [^ ]*) - ", "$1 -:- ")
+    return P.with_event_time(P.parse_requests(lines.select(complete.alias("value"))))
+
+
 def status_rates(lines: DataFrame) -> DataFrame:
     """Per minute and backend: requests, and the shares of 4xx and 5xx codes of balancer and backend.
 
-    Where no backend was reached, the balancer writes a single '-' in place of the
-    address and port; such a line is read with '-' for both, so that it counts.
+    Lines without a backend count under '-'.
     """
-    complete = F.regexp_replace("value", r"^([^ ]* [^ ]* [^ ]*) - ", "$1 -:- ")
-    requests = P.with_event_time(P.parse_requests(lines.select(complete.alias("value"))))
+    requests = with_backend(lines)
 
     def share(code: str, first: int) -> Column:
         return F.avg(F.col(code).rlike(f"^{first}[0-9][0-9]$").cast("double"))
@@ -52,3 +60,24 @@ def status_rates(lines: DataFrame) -> DataFrame:
         share("backend_status_code", 4).alias("backend_4xx_share"),
         share("backend_status_code", 5).alias("backend_5xx_share"),
     )
+
+
+def traffic_subtotals(lines: DataFrame) -> DataFrame:
+    """Requests and distinct clients by day, backend and status class, with the subtotals of all eight groupings.
+
+    A column that a subtotal sums over is NULL and its flag true, so the NULL day of
+    lines without a valid time differs from the total. The lines are first counted per client, so
+    the groupings start from far fewer rows.
+    """
+    first = F.regexp_extract("elb_status_code", "^([1-5])[0-9]{2}$(?![\\r\\n])", 1)
+    status_class = F.when(first == "", "other").otherwise(F.concat(first, F.lit("xx")))
+    keys = [F.to_date("create_date").alias("day"), "backend_ip", status_class.alias("status_class")]
+    per_client = with_backend(lines).groupBy(*keys, "client_ip").agg(F.count("*").alias("n"))
+    flags = {"day": "all_days", "backend_ip": "all_backends", "status_class": "all_classes"}
+    totals = per_client.cube(*flags).agg(
+        *[(F.grouping(column) == 1).alias(flag) for column, flag in flags.items()],
+        F.sum("n").alias("requests"),
+        F.count_distinct("client_ip").alias("clients"),
+    )
+    # An empty log still has its grand total.
+    return totals.withColumn("requests", F.coalesce("requests", F.lit(0)))

@@ -17,7 +17,10 @@ from accesslens.models import trend as TR
 from accesslens.operators import features as FT
 from accesslens.operators import load as LD
 from accesslens.operators import approx as A
+from accesslens.operators import asof as AO
 from accesslens.operators import behaviour as B
+from accesslens.operators import funnel as FU
+from accesslens.operators import parameters as PM
 from accesslens.operators import parse as P
 from accesslens.operators import quality as Q_
 from accesslens.operators import reports as R
@@ -634,3 +637,26 @@ def score_lines_with_saved_models(spark: SparkSession, tables_dir: str) -> DataF
         "predicted_session_sec": MJ.load_client_model(spark, f"{base}/{_SPAN}"),
     }
     return SJ.score_lines(spark, stream, saved, f"{base}/scores", f"{base}/checkpoint")
+
+
+def last_good_before_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each failed answer of a backend with the last good one before it, which shows when trouble began."""
+    return AO.last_good_before_failure(_events(spark, tables_dir))
+
+
+def checkout_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each client got from cart to payment to confirmation; the clients per step are written beside it."""
+    funnel = materialize(FU.checkout_funnel(_events(spark, tables_dir)), spark, "checkout-funnel")
+    ST.write_table(FU.clients_by_step(funnel), work_dir(spark, "clients-by-step"))
+    return funnel
+
+
+def url_parameter_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page, the query-string parameters that clients send and the commonest value of each."""
+    return PM.parameter_report(_events(spark, tables_dir))
+
+
+def traffic_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and distinct clients by day, backend and status class, with all subtotals."""
+    ensure_utc(spark)
+    return SV.traffic_subtotals(T.lines(spark, tables_dir))
