@@ -8,6 +8,8 @@ from it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -226,6 +228,28 @@ def ingest_log_stream(spark: SparkSession, store_path: str, stream: DataFrame, c
     query.awaitTermination()
 
 
+def apply_retention(spark: SparkSession, store_path: str, keep: dt.timedelta, unused_for: dt.timedelta) -> DataFrame:
+    """Takes rows out of the store whose delivery hour lies more than ``keep`` before the latest one.
+
+    Files that nothing has used for ``unused_for`` are deleted as ``hour_tables.remove_unused`` says, those of
+    replaced loads included. Returns the rows per delivery hour before and after; a second run changes nothing.
+    """
+    ensure_utc(spark)
+
+    def sizes(name: str) -> DataFrame:
+        counts = read_store(spark, store_path).groupBy("batch_hour").agg(F.count("*").alias(name))
+        return materialize(counts, spark, "rows-by-hour")
+
+    before = sizes("lines_before")
+    latest = before.agg(F.max("batch_hour")).first()[0]
+    if latest is not None:
+        hour_tables.drop_hours_before(spark, store_path, latest - keep)
+    after = sizes("lines_after").withColumnRenamed("batch_hour", "_hour")
+    report = before.join(after, F.col("batch_hour").eqNullSafe(F.col("_hour")), "left")
+    hour_tables.remove_unused(spark, store_path, unused_for)
+    return report.select("batch_hour", "lines_before", F.coalesce("lines_after", F.lit(0)).alias("lines_after"))
+
+
 def latest_manifest(manifest: DataFrame) -> DataFrame:
     """One manifest row per file: the latest ``landed_at``, ties to the higher ``batch_id``."""
     key = F.struct("landed_at", "batch_id")

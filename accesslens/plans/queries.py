@@ -8,6 +8,8 @@ tables; the session time zone is set to UTC first.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ from accesslens.plans import batch_job as BJ
 from accesslens.plans import ingest as I
 from accesslens.plans import model_jobs as MJ
 from accesslens.plans import modeling as M
+from accesslens.plans import visitor_sketches as VK
 from accesslens.session import ensure_utc, materialize, work_dir
 from accesslens.sources import store as ST
 from accesslens.sources import tables as T
@@ -467,6 +470,31 @@ def refresh_store_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.read_timeline(spark, timeline)
 
 
+def weekly_url_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each URL's estimated distinct visitors over the last seven days, for every day, from stored sketches.
+
+    The sketches are first built over the archive; the delivered lines then renew only the hours they touch.
+    """
+    ensure_utc(spark)
+    store, sketches = _seeded_store(spark, tables_dir), work_dir(spark, "visitor-sketches")
+    VK.refresh_sketches(spark, store, sketches)
+    hours = ST.upsert_files(spark, store, I.parsed_batch(T.lines(spark, tables_dir)))
+    VK.refresh_sketches(spark, store, sketches, hours)
+    return VK.rolling_visitors(spark, sketches, days=7)
+
+
+def archive_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per delivery hour before and after the store is cut to seven days.
+
+    The delivered lines are loaded twice, as after a replay, so that replaced files are cleared away too.
+    """
+    ensure_utc(spark)
+    store = _seeded_store(spark, tables_dir)
+    for _ in range(2):
+        ST.upsert_files(spark, store, I.parsed_batch(T.lines(spark, tables_dir)))
+    return I.apply_retention(spark, store, keep=dt.timedelta(days=7), unused_for=dt.timedelta(0))
+
+
 # -- streaming ---------------------------------------------------------------
 
 
