@@ -125,12 +125,17 @@ def batch_completeness(latest_manifest: DataFrame, lines: DataFrame) -> DataFram
     joined = inside.join(actual, "source_file", "left").withColumn(
         "actual_lines", F.coalesce("actual_lines", F.lit(0)).cast("long")
     )
+    return completeness_verdicts(joined)
+
+
+def completeness_verdicts(files: DataFrame) -> DataFrame:
+    """The manifest rows of files with their ``actual_lines``, judged as ``batch_completeness`` says."""
     verdict = (
         F.when(F.col("actual_lines") == F.col("declared_lines"), "ok")
         .when(F.col("actual_lines") == 0, "missing")
         .otherwise("mismatch")
     )
-    return joined.select(
+    return files.select(
         "batch_id",
         "source_file",
         F.lower(F.trim("status")).alias("status"),

@@ -130,35 +130,46 @@ def client_features(events: DataFrame) -> DataFrame:
     )
 
 
-def gap_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions that end after ``gap_minutes`` without a request from the client.
+def active_minutes(events: DataFrame, keys: list[str], gap_minutes: int, number: str) -> DataFrame:
+    """The minutes in which each key has rows, with the ``number`` of the series they belong to.
 
-    Two requests at most ``gap_minutes`` apart belong to the same session. The
-    ordered scan runs over each client's active minutes, not its requests:
-    requests within one minute can never be split by a gap of a minute or
-    more, so each client contributes at most one row per minute it was
-    active. A client with a third of all requests still has at most 1,440
-    rows per day in that window.
-
-    One row per session: client, start, end, requests and duration in whole seconds.
+    A series ends after ``gap_minutes`` without a row of its key. Each minute has its first and
+    last time (``_first``, ``_last``) and its rows (``_n``).
     """
     if gap_minutes < 1:
         raise ValueError("gap_minutes must be at least 1")
     minutes = (
         events.where(F.col("create_date").isNotNull())
-        .groupBy("client_ip", F.date_trunc("minute", "create_date").alias("_minute"))
+        .groupBy(*keys, F.date_trunc("minute", "create_date").alias("_minute"))
         .agg(
             F.min("create_date").alias("_first"),
             F.max("create_date").alias("_last"),
             F.count(F.lit(1)).alias("_n"),
         )
     )
-    w = Window.partitionBy("client_ip").orderBy("_minute")
+    w = Window.partitionBy(*keys).orderBy("_minute")
     gap = F.unix_micros(F.col("_first")) - F.unix_micros(F.lag("_last").over(w))
-    starts = minutes.withColumn(
-        "_new", F.when(gap.isNull() | (gap > gap_minutes * 60 * 1_000_000), 1).otherwise(0)
-    ).withColumn("session_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    sessions = starts.groupBy("client_ip", "session_no").agg(
+    new = F.when(gap.isNull() | (gap > gap_minutes * 60 * 1_000_000), 1).otherwise(0)
+    return (
+        minutes.withColumn("_new", new)
+        .withColumn(number, F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .drop("_new")
+    )
+
+
+def gap_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions that end after ``gap_minutes`` without a request from the client.
+
+    Two requests at most ``gap_minutes`` apart belong to the same session. The
+    ordered scan runs over each client's active minutes, not its requests:
+    requests within one minute can never be split by a gap of a minute or
+    more, so each client contributes at most one row per minute it was
+    active. A client with a third of all requests still has at most 1,440
+    rows per day in that window.
+
+    One row per session: client, start, end, requests and duration in whole seconds.
+    """
+    sessions = active_minutes(events, ["client_ip"], gap_minutes, "session_no").groupBy("client_ip", "session_no").agg(
         F.min("_first").alias("session_start"),
         F.max("_last").alias("session_end"),
         F.sum("_n").alias("requests"),

@@ -22,7 +22,7 @@ from accesslens.operators import sessions as S
 from accesslens.session import ensure_utc, materialize
 from accesslens.sources import hour_tables
 from accesslens.sources import store as ST
-from accesslens.sources.tables import read_store
+from accesslens.sources.tables import read_json_logs, read_store
 
 SOURCE_COLUMNS = ("source_file", "batch_hour")
 
@@ -212,6 +212,14 @@ def backfill(spark: SparkSession, store_path: str, lines: DataFrame, reports_pat
     return ledger
 
 
+def load_json_logs(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Stores the JSON logs under ``folder`` at ``out/requests`` and copies bad lines to ``out/quarantine``; returns the store."""
+    ST.write_table(read_json_logs(spark, folder), f"{out}/requests")
+    stored = spark.read.parquet(f"{out}/requests")
+    ST.write_table(stored.where("bad_line IS NOT NULL").select("bad_line", "source_file"), f"{out}/quarantine")
+    return stored
+
+
 def ingest_log_stream(spark: SparkSession, store_path: str, stream: DataFrame, checkpoint: str) -> None:
     """Upserts the files of a line stream that takes files whole, until it has caught up.
 

@@ -23,6 +23,7 @@ from accesslens.operators import asof as AO
 from accesslens.operators import behaviour as B
 from accesslens.operators import funnel as FU
 from accesslens.operators import parameters as PM
+from accesslens.operators import outages as OU
 from accesslens.operators import parse as P
 from accesslens.operators import quality as Q_
 from accesslens.operators import reports as R
@@ -543,6 +544,13 @@ def streaming_finished_visits(spark: SparkSession, tables_dir: str) -> DataFrame
     return VS.finished_visits(spark, base).unionByName(VS.open_visits(spark, f"{base}/checkpoint"))
 
 
+def streaming_completeness_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incomplete files, found while the landing manifest and the lines both arrive as streams."""
+    base, name = work_dir(spark, "stream-completeness"), T.table_path(tables_dir, T.INGEST_BATCHES)
+    manifest = spark.readStream.schema(T.manifest(spark, tables_dir).schema).parquet(f"{name[:-1]}[t]")
+    return SJ.file_completeness(spark, _stream(spark, tables_dir), manifest, f"{base}/out", f"{base}/checkpoint")
+
+
 # -- approximate reports -----------------------------------------------------
 
 
@@ -688,3 +696,11 @@ def traffic_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and distinct clients by day, backend and status class, with all subtotals."""
     ensure_utc(spark)
     return SV.traffic_subtotals(T.lines(spark, tables_dir))
+
+
+def outage_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visits that each backend outage touched, hit and ended; the clients hit are written beside it."""
+    ensure_utc(spark)
+    impact, clients = OU.outage_impact(SV.with_backend(T.lines(spark, tables_dir)))
+    ST.write_table(clients, work_dir(spark, "clients-hit"))
+    return impact

@@ -17,6 +17,8 @@ _SQL_DIR = Path(__file__).with_name("sql")
 _PRELUDE = "events_prelude"
 _STORE_PRELUDE = "store_prelude"
 _USES_STORE = "-- uses: store_prelude"
+# Queries that estimate what their statement counts exactly.
+ESTIMATES = {"weekly_url_visitors"}
 
 
 @cache
@@ -25,8 +27,8 @@ def _read(name: str) -> str:
 
 
 def names() -> list[str]:
-    """Queries that have a reference statement."""
-    return sorted(p.stem for p in _SQL_DIR.glob("*.sql") if p.stem not in (_PRELUDE, _STORE_PRELUDE))
+    """Queries that return exactly what their reference statement does."""
+    return sorted(p.stem for p in _SQL_DIR.glob("*.sql") if p.stem not in {_PRELUDE, _STORE_PRELUDE} | ESTIMATES)
 
 
 def reference_sql(name: str) -> str:

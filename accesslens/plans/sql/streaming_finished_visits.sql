@@ -7,7 +7,7 @@ marked AS (
   FROM in_time WINDOW w AS (PARTITION BY client_ip ORDER BY create_date)
 ),
 numbered AS (
-  SELECT *, sum(opens) OVER (PARTITION BY client_ip ORDER BY create_date ROWS UNBOUNDED PRECEDING) AS visit FROM marked
+  SELECT *, sum(opens) OVER (PARTITION BY client_ip ORDER BY create_date) AS visit FROM marked
 )
 SELECT client_ip, min(create_date) AS visit_start, max(create_date) AS visit_end, count(*) AS requests
 FROM numbered GROUP BY client_ip, visit

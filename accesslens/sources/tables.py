@@ -97,6 +97,27 @@ def read_log_files(
     )
 
 
+def read_json_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Logs under ``folder`` with one JSON object a line: the 17 fields, and all else that the lines hold.
+
+    Fields may come and go over time: those missing in a line are NULL, and further ones are kept in
+    ``other_fields``, a JSON object. A line that isn't a JSON object is kept whole in ``bad_line``.
+    ``source_file`` is the path below ``folder``. One row per line.
+    """
+    parsed = F.try_parse_json("value")
+    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    rows = read_log_files(spark, folder).select(
+        "value", "source_file", F.when(is_object, parsed).cast("map<string, variant>").alias("fields")
+    )
+    others = F.map_filter("fields", lambda name, _: ~name.isin(FIELD_NAMES))
+    return rows.select(
+        *[F.col("fields")[name].cast("string").alias(name) for name in FIELD_NAMES],
+        F.when(F.size(others) > 0, F.to_json(others)).alias("other_fields"),
+        F.when(F.col("fields").isNull(), F.col("value")).alias("bad_line"),
+        "source_file",
+    )
+
+
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_access_lines(spark, table_path(tables_dir, ACCESS_LINES))
 

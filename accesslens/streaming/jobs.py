@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from accesslens.functions.fields import epoch_seconds, line_matches
 from accesslens.operators import parse as P
 from accesslens.operators.load import minute_bucket
+from accesslens.operators.quality import completeness_verdicts
 from accesslens.plans.model_jobs import SavedModel, with_predictions
 from accesslens.session import ensure_utc
 from accesslens.sources.tables import STORE_SCHEMA
@@ -129,6 +130,30 @@ def parse_error_counts(
     return _update_table(spark, counts, ["source_file"], out, checkpoint, schema, state_partitions)
 
 
+def file_completeness(
+    spark: SparkSession, stream: DataFrame, manifest: DataFrame, out: str, checkpoint: str, state_partitions: int | None = None
+) -> DataFrame:
+    """Delivered lines against the landing manifest, while both arrive as streams, in any order.
+
+    Both streams feed one state per file: its lines so far and its latest manifest row. So
+    neither has to wait for the other, and the report of a file changes with whatever arrives.
+    """
+    ensure_utc(spark)
+    entry = F.struct("landed_at", "batch_id", "batch_hour", "status", "declared_lines")
+    declared = manifest.select("source_file", entry.alias("entry"), F.lit(None).cast("timestamp").alias("line_hour"))
+    lines = stream.select("source_file", F.lit(None).cast(declared.schema["entry"].dataType).alias("entry"), F.col("batch_hour").alias("line_hour"))
+    files = declared.unionByName(lines).groupBy("source_file").agg(
+        F.max("entry").alias("entry"),
+        F.count("line_hour").alias("actual_lines"),
+        F.min("line_hour").alias("first_hour"),
+        F.max("line_hour").alias("last_hour"),
+    )
+    state = _update_table(spark, files, ["source_file"], out, checkpoint, files.schema, state_partitions)
+    hours = state.agg(F.min("first_hour").alias("first"), F.max("last_hour").alias("last")).first()
+    inside = state.where("entry IS NOT NULL").select("source_file", "entry.*", "actual_lines")
+    return completeness_verdicts(inside.where(F.col("batch_hour").between(hours["first"], hours["last"])))
+
+
 def score_lines(
     spark: SparkSession, stream: DataFrame, saved: dict[str, SavedModel], out: str, checkpoint: str
 ) -> DataFrame:
