@@ -230,6 +230,21 @@ def _linked(documents: DataFrame, entries: DataFrame, words: int, percent: int,
     )
 
 
+def _by_family(spark: SparkSession, entries: DataFrame, cell_shingles: int) -> DataFrame:
+    """``entries`` with one cell for all documents that common cells connect, where one task can compare them all.
+
+    A long document lies in many cells, but in one family only, so its text travels once. Families
+    that are too large keep their cells.
+    """
+    first = entries.groupBy("key").agg(F.min("node").alias("other"))
+    links = entries.join(first, "key").select("node", "other").distinct()
+    family = connected(spark, links)
+    placed = entries.join(family, "node", "left").withColumn("family", F.coalesce("root", "node")).drop("root")
+    sizes = placed.select("family", "node", "size").distinct().groupBy("family").agg(F.sum("size").alias("whole"))
+    key = F.when(F.col("whole") <= cell_shingles, F.xxhash64("family")).otherwise(F.col("key"))
+    return placed.join(sizes, "family").select(key.alias("key"), "node", "size").distinct()
+
+
 def similar_documents(
     spark: SparkSession, documents: DataFrame, words: int = 5, percent: int = 80, cell_shingles: int = CELL_SHINGLES
 ) -> DataFrame:
@@ -273,8 +288,9 @@ def similar_documents(
     open_ = materialize(open_, spark, "open-cells")
     two = open_.where("rows = 2").select("key", F.explode(F.array("least", "most")).alias("node"))
     more = entries.select("key", "node").join(open_.where("rows > 2").select("key"), "key", "left_semi")
-    entries = materialize(two.union(more), spark, "open-entries").join(sets.select("node", "size"), "node")
-    links = _linked(documents, entries, words, percent, cell_shingles)
+    entries = two.union(more).join(sets.select("node", "size").distinct(), "node")
+    entries = _by_family(spark, materialize(entries, spark, "open-entries"), cell_shingles)
+    links = _linked(documents, materialize(entries, spark, "family-entries"), words, percent, cell_shingles)
     groups = connected(spark, links.union(groups.select("node", "root")))
 
     component = distinct.join(groups, "node", "left").select("digest", F.coalesce("root", "node").alias("component_id"))
