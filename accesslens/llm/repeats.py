@@ -8,8 +8,7 @@ phrases are the dictionary, their occurrences the parse.
 
 The earliest occurrence of a phrase in the corpus owns its windows and every other
 occurrence is a repeat. Where different phrases share a trigger, as at the edges of a copied
-passage, their windows (the suffixes of the dictionary, to a depth of 100 bytes)
-are put in order so that equal ones meet, and the parse tells which comes first.
+passage, equal windows are found by their hashes, and the parse tells which comes first.
 """
 
 from __future__ import annotations
