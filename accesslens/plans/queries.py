@@ -9,6 +9,8 @@ tables; the session time zone is set to UTC first.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from accesslens.models import linear as L
 from accesslens.models import trend as TR
 from accesslens.operators import features as FT
 from accesslens.operators import load as LD
+from accesslens.operators import anonymize as AN
 from accesslens.operators import approx as A
 from accesslens.operators import asof as AO
 from accesslens.operators import behaviour as B
@@ -704,3 +707,13 @@ def outage_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     impact, clients = OU.outage_impact(SV.with_backend(T.lines(spark, tables_dir)))
     ST.write_table(clients, work_dir(spark, "clients-hit"))
     return impact
+
+
+def anonymized_log_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the log for outside analysts: pseudonyms for addresses, no query strings, no rare values.
+
+    The secret behind the pseudonyms comes from the environment variable ``LOG_EXPORT_SECRET``.
+    Without it each export gets a random one, and its pseudonyms match no other export.
+    """
+    secret = os.environ.get("LOG_EXPORT_SECRET") or secrets.token_hex(32)
+    return materialize(AN.anonymized(_events(spark, tables_dir), secret.encode()), spark, "log-export")

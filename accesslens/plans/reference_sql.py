@@ -19,6 +19,8 @@ _STORE_PRELUDE = "store_prelude"
 _USES_STORE = "-- uses: store_prelude"
 # Queries that estimate what their statement counts exactly.
 ESTIMATES = {"weekly_url_visitors"}
+# Queries that return a pseudonym where their statement has the client's address.
+PSEUDONYMS = {"anonymized_log_export"}
 
 
 @cache
@@ -28,7 +30,7 @@ def _read(name: str) -> str:
 
 def names() -> list[str]:
     """Queries that return exactly what their reference statement does."""
-    return sorted(p.stem for p in _SQL_DIR.glob("*.sql") if p.stem not in {_PRELUDE, _STORE_PRELUDE} | ESTIMATES)
+    return sorted(p.stem for p in _SQL_DIR.glob("*.sql") if p.stem not in {_PRELUDE, _STORE_PRELUDE} | ESTIMATES | PSEUDONYMS)
 
 
 def reference_sql(name: str) -> str:
