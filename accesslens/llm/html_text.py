@@ -4,14 +4,15 @@ A page is read as the sequence of its text blocks. Each block is described by th
 elements that enclose it, with their class names, and by its words, both hashed into
 learned vectors. A bidirectional LSTM then labels every block as article or not, with
 the whole page as context. The network is trained on pages made up by this
-module in many layouts, which takes a few seconds, and is the same in every run.
+module in many layouts, which takes about 20 seconds, and is the same in every run.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from html import unescape
 
@@ -39,6 +40,11 @@ _CLOSES = {
 _PATHS, _WORDS, _WIDTH, _HIDDEN_UNITS = 4096, 4096, 12, 20
 _TOKEN = re.compile(r"[^\W_]+")
 _MARK = "data-article"  # marks the article in training pages
+# Innermost enclosing elements that describe a block; pages nest far less deeply unless tags are left open.
+_DEPTH = 100
+# Pages read together share one matrix, padded to the longest: at most this many blocks, or one page.
+_CELLS = 50_000
+_CHARS = 4_000_000
 
 
 # Comments and declarations, tags with quoted attributes, tags with a quote that never ends, and text.
@@ -63,15 +69,17 @@ class _Blocks:
     def __init__(self) -> None:
         self.blocks: list[tuple[str, list[str], int, bool]] = []
         self._open: list[tuple[str, list[str], bool | None]] = []
+        self._tags: Counter[str] = Counter()  # of the open elements
         self._text: list[str] = []
         self._links = self._unseen = self._anchors = 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            path = [token for _, tokens, _ in self._open for token in tokens]
-            marks = [mark for _, _, mark in self._open if mark is not None]
-            self.blocks.append((text, path, self._links, bool(marks and marks[-1])))
+            near = self._open[-_DEPTH:]
+            path = [token for _, tokens, _ in near for token in tokens]
+            mark = next((mark for _, _, mark in reversed(near) if mark is not None), False)
+            self.blocks.append((text, path, self._links, mark))
         self._text, self._links = [], 0
 
     def _pop(self, depth: int) -> None:
@@ -80,10 +88,13 @@ class _Blocks:
             if tag not in _INLINE:
                 self._end_block()
             self._open.pop()
+            self._tags[tag] -= 1
             self._unseen -= tag in _HIDDEN
             self._anchors -= tag == "a"
 
     def _close(self, tags: set[str], within: set[str]) -> None:
+        if not any(self._tags[tag] for tag in tags):
+            return
         for depth in range(len(self._open) - 1, -1, -1):
             if self._open[depth][0] in within:
                 return
@@ -104,10 +115,13 @@ class _Blocks:
             return
         mark = f"{_MARK}=1" in attributes if _MARK in attributes else None
         self._open.append((tag, [f"<{tag}", *_names(attributes)], mark))
+        self._tags[tag] += 1
         self._unseen += tag in _HIDDEN
         self._anchors += tag == "a"
 
     def _end(self, tag: str) -> None:
+        if not self._tags[tag]:
+            return
         for depth in range(len(self._open) - 1, -1, -1):
             if self._open[depth][0] == tag:
                 return self._pop(depth)
@@ -152,6 +166,20 @@ def _described(block: tuple[str, list[str], int, bool]) -> tuple[np.ndarray, np.
     return _path_slots(tuple(path)), _slots(words, _WORDS), shape
 
 
+def _groups(sizes: Iterable[tuple[int, int]], most: int, cells: int) -> Iterator[list[int]]:
+    """Consecutive items, given as number and size, in groups of at most ``most`` whose count times largest size fits ``cells``."""
+    group: list[int] = []
+    largest = 0
+    for n, size in sizes:
+        if group and (len(group) == most or (len(group) + 1) * max(largest, size) > cells):
+            yield group
+            group, largest = [], 0
+        group.append(n)
+        largest = max(largest, size)
+    if group:
+        yield group
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -204,8 +232,7 @@ class Labeller:
         """For each page, how likely each of its blocks belongs to the article."""
         out: list[np.ndarray] = [np.empty(0)] * len(pages)
         order = sorted((n for n, page in enumerate(pages) if page), key=lambda n: len(pages[n]))
-        for start in range(0, len(order), 64):
-            group = order[start : start + 64]
+        for group in _groups(((n, len(pages[n])) for n in order), 64, _CELLS):
             x, exists, _ = self._inputs([pages[n] for n in group])
             state = np.concatenate([self._run("forth", x, exists), self._run("back", x, exists)], axis=2)
             likely = _sigmoid(state @ self.weights["out"] + self.weights["bias"])
@@ -354,14 +381,15 @@ def with_main_text(spark: SparkSession, df: DataFrame, html: str = "html", into:
 
     White space inside a block becomes one space. A page without an article, an
     empty one and a null give an empty text.
+    Long pages are read in small groups or alone, so memory follows the longest page.
     """
     shared = spark.sparkContext.broadcast(trained())
 
     @F.pandas_udf(T.StringType())
     def extract(pages: pd.Series) -> pd.Series:
         texts: list[str] = []
-        for start in range(0, len(pages), 256):
-            texts += main_texts(pages.iloc[start : start + 256].tolist(), shared.value)
+        for group in _groups(enumerate(len(page or "") for page in pages), 256, _CHARS):
+            texts += main_texts(pages.iloc[group].tolist(), shared.value)
         return pd.Series(texts, dtype=object)
 
     return df.withColumn(into, extract(F.col(html)))
