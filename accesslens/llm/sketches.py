@@ -8,6 +8,8 @@ shingles a text has. All functions build Spark SQL expressions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,21 +76,41 @@ def as_text(sketch: Column) -> Column:
     return F.lower(F.array_join(F.transform(sketch, lambda hash_: F.lpad(F.hex(hash_), 16, "0")), ""))
 
 
+def _range_of(value: Column, cuts: list[int]) -> Column:
+    """How many of the ascending ``cuts`` are at most ``value``; 0 for a null.
+
+    The cuts are looked up in two steps, by block and within it, so a row is compared with
+    about twice the square root of their number.
+    """
+    width = math.isqrt(len(cuts)) + 1
+    blocks = [cuts[start : start + width] for start in range(0, len(cuts), width)] or [[]]
+
+    def literal(numbers: list[int]) -> Column:
+        return F.array(*map(F.lit, numbers)).cast("array<bigint>")
+
+    def reached(numbers: Column) -> Column:
+        return F.size(F.filter(numbers, lambda cut: cut <= value))
+
+    block = reached(literal([block[0] for block in blocks[1:]]))
+    return block * width + reached(F.get(F.array(*map(literal, blocks)), block))
+
+
 def with_next(documents: DataFrame, columns: list[str], rows: int = 2000) -> DataFrame:
     """``documents`` with ``next_<column>`` of the row with the next larger ``doc_id``; the first follows the last.
 
-    Ids are cut into ranges of about ``rows`` rows, 10,000 ranges at most. Each range
+    Rows that share an id follow each other in any order. Those without an id have no next
+    row and are nobody's next. Ids are cut into ranges of about ``rows`` rows, 10,000 ranges at most. Each range
     also gets the first row of the range after it, so one shuffle by range is enough.
     """
     spans = max(1, min(10_000, documents.count() // rows))
-    cuts = sorted(set(documents.approxQuantile("doc_id", [n / spans for n in range(1, spans)], 1 / (4 * spans)))) if spans > 1 else []
-    edges = F.array(*[F.lit(int(cut)) for cut in cuts]) if cuts else F.array().cast("array<bigint>")
-    placed = documents.withColumn("span", F.size(F.filter(edges, lambda cut: cut <= F.col("doc_id")))).withColumn("extra", F.lit(False))
-    firsts = [(row["span"], row["first"]) for row in placed.groupBy("span").agg(F.min("doc_id").alias("first")).collect()]
-    firsts.sort()
-    moved = [(first, firsts[n - 1][0]) for n, (_, first) in enumerate(firsts) if first is not None]
-    into = F.broadcast(documents.sparkSession.createDataFrame(moved, "doc_id BIGINT, before INT"))
-    extra = placed.join(into, "doc_id").withColumn("span", F.col("before")).withColumn("extra", F.lit(True)).drop("before")
-    after = Window.partitionBy("span").orderBy("extra", "doc_id")
-    following = {f"next_{column}": F.lead(column).over(after) for column in columns}
-    return placed.unionByName(extra).withColumns(following).where(~F.col("extra")).drop("span", "extra")
+    cuts = documents.approxQuantile("doc_id", [n / spans for n in range(1, spans)], 1 / (4 * spans)) if spans > 1 else []
+    placed = documents.withColumns({"__span": _range_of(F.col("doc_id"), sorted({int(cut) for cut in cuts})), "__extra": F.lit(False)})
+    named = placed.where("doc_id IS NOT NULL")
+    firsts = sorted(named.groupBy("__span").agg(F.min("doc_id")).collect())
+    moved = [(first, firsts[n - 1][0]) for n, (_, first) in enumerate(firsts)]
+    into = F.broadcast(documents.sparkSession.createDataFrame(moved, "doc_id BIGINT, __before INT"))
+    extra = named.join(into, "doc_id").withColumns({"__span": F.col("__before"), "__extra": F.lit(True)}).drop("__before")
+    after = Window.partitionBy("__span").orderBy("__extra", "doc_id")
+    followed = named.unionByName(extra).withColumns({f"next_{column}": F.lead(column).over(after) for column in columns})
+    unnamed = placed.where("doc_id IS NULL")
+    return followed.where(~F.col("__extra")).unionByName(unnamed, allowMissingColumns=True).drop("__span", "__extra")

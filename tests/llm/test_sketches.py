@@ -46,3 +46,25 @@ def test_next_document_wraps_around(spark):
         assert {r.doc_id: r.next_text for r in K.with_next(df, ["text"], rows).collect()} == expected
     assert [r.next_text for r in K.with_next(df.limit(1), ["text"]).collect()] == [df.first().text]
     assert K.with_next(df.limit(0), ["text"]).count() == 0
+
+
+def test_next_document_beside_odd_rows(spark):
+    """Rows without an id, repeated ids, and columns of the caller that are named like ranges."""
+    rows = [(None, "none", 1, 2), (None, "none", 1, 2), (2**61, "last", 3, 4), (-5, "first", 5, 6), (7, "twin", 7, 8), (7, "twin", 7, 8)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, span int, extra int")
+    for size in (2000, 1):
+        found = K.with_next(df, ["text"], size)
+        assert found.columns == ["doc_id", "text", "span", "extra", "next_text"]
+        assert sorted(map(str, found.drop("next_text").collect())) == sorted(map(str, df.collect()))
+        assert sorted((r.text, r.next_text) for r in found.where("doc_id IS NOT NULL").collect()) == [
+            ("first", "twin"), ("last", "first"), ("twin", "last"), ("twin", "twin"),
+        ]
+        assert [r.next_text for r in found.where("doc_id IS NULL").collect()] == [None, None]
+
+
+def test_ranges_count_the_cuts_below(spark):
+    values = [None, -9, 0, 1, 2, 3, 50, 51, 99, 10**15]
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    for cuts in ([], [1], [0, 1, 2], list(range(0, 100, 3))):
+        found = {r.v: r.n for r in df.select("v", K._range_of(F.col("v"), cuts).alias("n")).collect()}
+        assert found == {v: 0 if v is None else sum(cut <= v for cut in cuts) for v in values}
