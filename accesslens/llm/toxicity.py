@@ -1,8 +1,8 @@
 """Toxicity scores from a classifier that is held steady when identity terms are swapped.
 
 A logistic regression reads which words, and which word beginnings, a text holds.
-For every labelled text that names a group of people, training adds the same text
-with the group swapped for another, and penalises the change of the score. Words
+For every labelled text that names a group of people, and for every such name alone,
+training adds the same text with the group swapped for another, and penalises the change of the score. Words
 that only name a group so get no say of their own, and neutral mentions aren't
 taken for insults.
 """
@@ -32,6 +32,30 @@ IDENTITY_TERMS = (
     ("immigrants", "refugees", "natives"),
     ("disabled", "blind", "deaf"),
     ("old", "young"),
+    # German
+    ("frauen", "männer"),
+    ("mädchen", "jungen"),
+    ("muslime", "christen", "juden", "buddhisten", "atheisten"),
+    ("schwarze", "weiße", "asiaten"),
+    ("schwule", "lesben", "heteros"),
+    ("einwanderer", "flüchtlinge", "einheimische"),
+    ("behinderte", "blinde", "gehörlose"),
+    # French
+    ("femmes", "hommes"),
+    ("filles", "garçons"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("noirs", "blancs", "asiatiques"),
+    ("homosexuels", "hétérosexuels", "lesbiennes"),
+    ("immigrés", "réfugiés", "autochtones"),
+    ("handicapés", "aveugles", "sourds"),
+    # Spanish
+    ("mujeres", "hombres"),
+    ("chicas", "chicos"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("negros", "blancos", "asiáticos"),
+    ("homosexuales", "heterosexuales", "lesbianas"),
+    ("inmigrantes", "refugiados", "nativos"),
+    ("discapacitados", "ciegos", "sordos"),
 )
 _NEXT_TERM = {term: row[(n + 1) % len(row)] for row in IDENTITY_TERMS for n, term in enumerate(row)}
 _WORD = re.compile(r"[^\W_]+")
@@ -43,6 +67,8 @@ TRAINING_ROWS = 12_000
 _LEAST_TEXTS = 3
 # Standard deviations by which a word's share among toxic texts must differ from its share among all.
 _LEAST_EXCESS = 3.0
+# Weight of the mean squared score change under swapped terms, beside the mean log loss.
+_STEADY = 50.0
 
 
 def swapped(text: str) -> str | None:
@@ -59,6 +85,15 @@ def swapped(text: str) -> str | None:
     return other if found else None
 
 
+def bare_mentions() -> list[tuple[np.ndarray, np.ndarray]]:
+    """Features of every identity term alone, beside those of the next of its line: the plainest neutral mentions.
+
+    They keep scores steady where no labelled text names a group, since a term can still
+    begin like an insult.
+    """
+    return [(features(term), features(other)) for term, other in _NEXT_TERM.items()]
+
+
 def features(text: str | None) -> np.ndarray:
     """32-bit hashes of the distinct words of a text and of their beginnings."""
     words = set(_WORD.findall((text or "").lower()))
@@ -140,7 +175,8 @@ def fit_rows(
 def fit(spark: SparkSession, documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
     """Learns from at most ``rows`` labelled documents, chosen by a hash of ``doc_id``.
 
-    ``labels`` has ``doc_id`` and ``toxic``; rows without a label take no part. The
+    ``labels`` has ``doc_id`` and ``toxic``; rows without a label take no part. Where an id
+    repeats, each of its texts is learnt with each of its labels. The
     texts stay on the executors, only hashes of their words are gathered.
     """
     sample = (
@@ -170,7 +206,7 @@ def fit(spark: SparkSession, documents: DataFrame, labels: DataFrame, rows: int
     learned.sort(key=lambda row: bytes(row["own"]))
     own = [np.frombuffer(row["own"], np.uint32) for row in learned]
     pairs = [(a, np.frombuffer(row["other"], np.uint32)) for a, row in zip(own, learned, strict=True) if row["other"] is not None]
-    return fit_rows(own, np.array([row["toxic"] for row in learned], float), pairs)
+    return fit_rows(own, np.array([row["toxic"] for row in learned], float), pairs + bare_mentions(), steady=_STEADY)
 
 
 def with_toxicity(spark: SparkSession, df: DataFrame, model: Model, text: str = "text", into: str = "toxicity") -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from accesslens.llm import toxicity as X
 
@@ -36,3 +37,26 @@ def test_fit_and_score(spark):
     assert np.mean([(scored[i] >= 0.5) == rows[i][1] for i in range(1000, 1500)]) > 0.88
     none = X.fit(spark, documents, labels.limit(0))
     assert none.score("anything") < 0.5
+
+
+@pytest.mark.parametrize("term, other", [("muslims", "christians"), ("schwarze", "weiße"), ("juifs", "athées"), ("negros", "blancos")])
+def test_neutral_mentions_score_alike_in_each_language(spark, term, other):
+    """No labelled text names a group, but made-up insults begin like one of the terms."""
+    rng, rows = random.Random(3), []
+    for n in range(1500):
+        toxic = rng.random() < 0.3
+        words = rng.choices([f"word{i}" for i in range(200)], k=30)
+        rows.append((n, " ".join([*words, f"{term[:4]}xyz{rng.randrange(400)}"] if toxic else words), int(toxic)))
+    own, labels = [X.features(text) for _, text, _ in rows], np.array([toxic for _, _, toxic in rows], float)
+    plain = X.fit_rows(own, labels, [])
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    steady = X.fit(spark, df, df.select("doc_id", "toxic"))
+    gap = lambda model: abs(model.score(f"{term} live here") - model.score(f"{other} live here"))
+    assert gap(plain) > 0.5 and gap(steady) < 0.05
+
+
+def test_repeated_ids(spark):
+    rows = sentences(300, 4)
+    df = spark.createDataFrame([(i % 150, text, toxic) for i, (text, toxic) in enumerate(rows)], "doc_id long, text string, toxic int")
+    model = X.fit(spark, df, df.select("doc_id", "toxic"))
+    assert X.with_toxicity(spark, df, model).count() == 300
