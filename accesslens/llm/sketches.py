@@ -109,7 +109,9 @@ def with_next(documents: DataFrame, columns: list[str], rows: int = 2000) -> Dat
     firsts = sorted(named.groupBy("__span").agg(F.min("doc_id")).collect())
     moved = [(first, firsts[n - 1][0]) for n, (_, first) in enumerate(firsts)]
     into = F.broadcast(documents.sparkSession.createDataFrame(moved, "doc_id BIGINT, __before INT"))
-    extra = named.join(into, "doc_id").withColumns({"__span": F.col("__before"), "__extra": F.lit(True)}).drop("__before")
+    # The filter reaches the scan, so other columns are only computed for the first rows.
+    wanted = named.where(F.col("doc_id").isin([first for first, _ in moved]))
+    extra = wanted.join(into, "doc_id").withColumns({"__span": F.col("__before"), "__extra": F.lit(True)}).drop("__before")
     after = Window.partitionBy("__span").orderBy("__extra", "doc_id")
     followed = named.unionByName(extra).withColumns({f"next_{column}": F.lead(column).over(after) for column in columns})
     unnamed = placed.where("doc_id IS NULL")
