@@ -150,3 +150,12 @@ def test_release_work_dirs_removes_only_its_own_folders(spark, small_dir):
     folder = os.path.dirname(df.inputFiles()[0].removeprefix("file:"))
     assert release_work_dirs(spark, [keep, folder]) == 1
     assert not os.path.exists(folder) and os.path.isdir(keep)
+
+
+def test_json_lines_are_parsed_once_each(spark, tmp_path):
+    made_up = ['{"elb":"a","n":1}', '{"elb":5}', "[1]", "", "{}"]
+    (tmp_path / "made-up.log").write_text("\n".join(made_up) + "\n")
+    rows = T.read_json_logs(spark, str(tmp_path))
+    found = {(r.elb, r.other_fields, r.bad_line) for r in rows.collect()}
+    assert found == {("a", '{"n":1}', None), ("5", None, None), (None, None, "[1]"), (None, None, ""), (None, None, None)}
+    assert rows._jdf.queryExecution().executedPlan().toString().count("parseJson") == 1
