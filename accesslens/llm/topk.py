@@ -6,8 +6,8 @@ locates the range that holds each query's k-th highest score. A second pass coun
 the single values of that range alone, which gives the score itself. A last pass
 returns the candidates above it, and of those that equal it the smallest ids.
 
-Queries and candidates meet as blocks of vectors, through an ordinary join on the
-number of the candidate block.
+Queries and candidates meet as blocks of vectors. Every pair of their partitions is a
+task of its own, so blocks are read where they are needed and none passes through the driver.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def _chosen(scores: np.ndarray, low: np.ndarray, need: np.ndarray, ids: np.ndarr
 
 
 def _against_all(
-    queries: DataFrame, candidates: DataFrame, blocks: int, schema: str, found: Callable[..., pd.DataFrame]
+    queries: DataFrame, candidates: DataFrame, schema: str, found: Callable[..., pd.DataFrame]
 ) -> DataFrame:
     """``found`` of the scores of every pair of a query block and a candidate block."""
 
@@ -100,12 +100,8 @@ def _against_all(
                 scores[(ids[:, None] == others) | (scores < low[:, None]) | (scores >= high[:, None])] = _LOWEST
                 yield found(scores, low, need, ids, others)
 
-    return (
-        queries.withColumn("block", F.explode(F.expr(f"sequence(0, {blocks - 1})")))
-        .join(candidates, "block")
-        .drop("block")
-        .mapInPandas(score, schema)
-    )
+    # A broadcast would hold all blocks of one side on the driver, as large as they may be.
+    return queries.crossJoin(candidates.hint("shuffle_replicate_nl")).mapInPandas(score, schema)
 
 
 def top_k(
@@ -138,13 +134,14 @@ def top_k(
     given = usable(vectors).select("*", *state(F.lit(0), F.lit(0), F.lit(0)))
     blocks = -(-max(1, given.count()) // block_rows)
     candidates = materialize(
-        _blocks(given, blocks, scale).selectExpr("block", "vectors AS others", "vec_id AS other_id"), spark, "vectors"
+        _blocks(given, blocks, scale).selectExpr("vectors AS others", "vec_id AS other_id"), spark, "vectors"
     )
     asked = materialize(usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")), spark, "queries")
     query_blocks = -(-max(1, asked.count()) // block_rows)
 
     def against_all(sought: DataFrame, schema: str, found: Callable[..., pd.DataFrame]) -> DataFrame:
-        return _against_all(_blocks(sought, query_blocks, scale).drop("block"), candidates, blocks, schema, found)
+        packed = materialize(_blocks(sought, query_blocks, scale).drop("block"), spark, "query-blocks")
+        return _against_all(packed, candidates, schema, found)
 
     down = Window.partitionBy("vec_id").orderBy(F.desc("span"))
     sought = asked.select("*", *state(F.lit(_LOWEST + 1), F.lit(_HIGHEST), F.lit(k)))

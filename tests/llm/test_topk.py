@@ -34,3 +34,10 @@ def test_rows_that_share_an_id_are_one_neighbour(spark):
         got = sorted((r["rank"], r.vec_id, r.score) for r in found if r.query_id == query)
         best = [(3, 40), (11, 11), (10, 10), (9, 9), (8, 8)]
         assert got == [(n + 1, i, query * x + 1) for n, (i, x) in enumerate(best)]
+
+
+def test_blocks_of_vectors_are_never_broadcast(spark):
+    df = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(20)], "vec_id long, vector array<float>")
+    found = top_k(spark, df, df, 2, block_rows=4)
+    assert found.count() == 40
+    assert "Broadcast" not in found._jdf.queryExecution().toString()
