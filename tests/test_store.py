@@ -159,3 +159,14 @@ def test_json_lines_are_parsed_once_each(spark, tmp_path):
     found = {(r.elb, r.other_fields, r.bad_line) for r in rows.collect()}
     assert found == {("a", '{"n":1}', None), ("5", None, None), (None, None, "[1]"), (None, None, ""), (None, None, None)}
     assert rows._jdf.queryExecution().executedPlan().toString().count("parseJson") == 1
+
+
+def test_a_load_writes_its_rows_only_to_the_store(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(ST, "materialize", lambda df, *_: written.append(df.columns) or df)
+    store = str(tmp_path / "store")
+    rows = lines_df(spark, [render(), render()])
+    I.upsert_lines(spark, store, rows)
+    I.upsert_lines(spark, store, rows)
+    assert written == [["source_file"]] * 2
+    assert T.read_store(spark, store).count() == 2
