@@ -21,10 +21,15 @@ INDEX_COLUMNS = [f"{c}_index" for c in CATEGORICAL_FIELDS]
 FEATURE_NAMES = [*NUMERIC_FIELDS, *INDEX_COLUMNS]
 
 
-def finite_number(name: str) -> Column:
-    """A text column as a double; NULL if it isn't a finite decimal number."""
-    x = to_double(name)
-    return F.when(F.abs(x) < float("inf"), x)
+def with_numbers(rows: DataFrame, *others: str) -> DataFrame:
+    """The seven numeric fields as doubles, NULL if a text isn't a finite decimal number, and the columns ``others``.
+
+    Each text is read once: the numbers come out of a one-row generator, so that
+    a filter on them doesn't read the texts again.
+    """
+    read = F.inline(F.array(F.struct(*[to_double(name).alias(name) for name in NUMERIC_FIELDS])))
+    finite = [F.when(F.abs(name) < float("inf"), F.col(name)).alias(name) for name in NUMERIC_FIELDS]
+    return rows.select(read, *others).select(*finite, *others)
 
 
 def model_input_rows(features: DataFrame) -> DataFrame:
@@ -33,13 +38,8 @@ def model_input_rows(features: DataFrame) -> DataFrame:
     Text that is not a finite decimal number ('' or '-') becomes NULL; the
     rows are filtered after the cast, so such rows drop out.
     """
-    rows = features.select(
-        "client_ip",
-        *[finite_number(n).alias(n) for n in NUMERIC_FIELDS],
-        *CATEGORICAL_FIELDS,
-        *LABELS,
-    )
-    return rows.dropna(subset=MODEL_INPUT_COLUMNS)
+    rows = with_numbers(features, "client_ip", *CATEGORICAL_FIELDS, *LABELS)
+    return rows.select(*MODEL_INPUT_COLUMNS).dropna(subset=MODEL_INPUT_COLUMNS)
 
 
 def clients_with_input(events: DataFrame) -> DataFrame:

@@ -137,8 +137,7 @@ def with_predictions(events: DataFrame, saved: dict[str, SavedModel]) -> DataFra
     """
     indexes = next(iter(saved.values())).indexes
     keep = [c for c in events.columns if c not in NUMERIC_FIELDS]
-    numbers = [FT.finite_number(name).alias(name) for name in NUMERIC_FIELDS]
-    rows = FT.with_feature_array(FT.apply_indexes(events.select(*keep, *numbers), indexes, written=True))
+    rows = FT.with_feature_array(FT.apply_indexes(FT.with_numbers(events, *keep), indexes, written=True))
     return rows.withColumns({name: model.fit.predict() for name, model in saved.items()})
 
 

@@ -1,10 +1,14 @@
 """The per-request regressions against NumPy least squares on the same rows."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from accesslens.functions.fields import NUMERIC_FIELDS
 from accesslens.models import linear as L
+from accesslens.operators import features as FT
 from accesslens.plans import modeling as M
 from accesslens.plans import queries as Q
 from compare import data_dir
@@ -140,3 +144,16 @@ def test_score_current_with_archive_model_against_numpy(spark, small_dir):
     for client, ps in want.items():
         assert got[client].rows == len(ps)
         assert abs(got[client].prediction - float(np.mean(ps))) <= 1e-4 * scale
+
+
+def test_each_numeric_text_is_read_once(spark, small_dir):
+    plan = M.model_rows(Q._events(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString()
+    for name in NUMERIC_FIELDS:
+        assert len(re.findall(rf"try_cast\({name}#\d+ as double\)", plan)) == 1
+
+
+def test_numbers_that_are_not_finite_are_null(spark):
+    texts = ["1.5", "1e999", "-", "", "1d", None]
+    rows = spark.createDataFrame([(n, *[text] * 7) for n, text in enumerate(texts)], ["n", *NUMERIC_FIELDS])
+    found = FT.with_numbers(rows, "n").orderBy("n").collect()
+    assert [set(row[:7]) for row in found] == [{1.5}, *[{None}] * 5]
