@@ -2,12 +2,14 @@
 
 A visit is over when no line that is still in time can extend it. Lines are in time if
 they arrive at most an hour after the hour they record, so the watermark follows the
-delivery hour, not the clocks of the clients. Spark keeps the open visits of each client and
-drops them once the watermark has passed.
+delivery hour, not the clocks of the clients. Spark keeps the open visits and drops them once the
+watermark has passed. Clients share their state in groups, since a call per client costs far more
+than the work on its few visits.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,7 +24,7 @@ from accesslens.streaming.lines import read_epochs, run_until_caught_up
 
 _PIECES = "client_ip STRING, first BIGINT, last BIGINT, requests BIGINT, late BIGINT, batch_hour TIMESTAMP"
 _FOUND = "client_ip STRING, first BIGINT, last BIGINT, requests BIGINT, late BIGINT"
-_STATE = "first ARRAY<BIGINT>, last ARRAY<BIGINT>, requests ARRAY<BIGINT>"
+_STATE = "client_ip ARRAY<STRING>, first ARRAY<BIGINT>, last ARRAY<BIGINT>, requests ARRAY<BIGINT>"
 VISITS = "client_ip STRING, visit_start TIMESTAMP, visit_end TIMESTAMP, requests BIGINT"
 LATE = "client_ip STRING, late_lines BIGINT"
 
@@ -54,26 +56,38 @@ def _pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _update(gap: int):
     def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        visits = list(zip(*state.get, strict=True)) if state.exists else []
-        late = 0
+        visits: dict[str, list[Visit]] = defaultdict(list)
+        for client, *visit in zip(*state.get, strict=True) if state.exists else ():
+            visits[client].append(tuple(visit))
+        late: dict[str, int] = defaultdict(int)
         for frame in frames:
-            late += int(frame["late"].sum())
-            frame = frame[frame["requests"] > 0]
-            visits = joined_visits([*visits, *frame[["first", "last", "requests"]].itertuples(index=False, name=None)], gap)
+            changed = set()
+            columns = [frame[name].tolist() for name in ("client_ip", "first", "last", "requests", "late")]
+            for client, first, last, requests, too_late in zip(*columns, strict=True):
+                if requests:
+                    visits[client].append((first, last, requests))
+                    changed.add(client)
+                elif too_late:
+                    late[client] += too_late
+            for client in changed:
+                visits[client] = joined_visits(visits[client], gap)
         passed = state.getCurrentWatermarkMs()
-        over = [visit for visit in visits if visit[1] + gap < passed * 1000]
-        still = [tuple(map(int, visit)) for visit in visits if visit[1] + gap >= passed * 1000]
+        rows, still = [], []
+        for client, found in visits.items():
+            for visit in found:
+                if visit[1] + gap < passed * 1000:
+                    rows.append((client, *visit, 0))
+                else:
+                    still.append((client, *visit))
         if still:
             state.update(tuple(list(column) for column in zip(*still, strict=True)))
-            state.setTimeoutTimestamp(max(passed, min(last for _, last, _ in still) // 1000 + gap // 1000) + 1)
+            state.setTimeoutTimestamp(max(passed, min(last for _, _, last, _ in still) // 1000 + gap // 1000) + 1)
         elif state.exists:
             state.remove()
-        rows = [(key[0], *visit, 0) for visit in over]
-        if late:
-            rows.append((key[0], None, None, 0, late))
+        rows += [(client, None, None, 0, lines) for client, lines in late.items()]
         if rows:
-            found = pd.DataFrame(rows, columns=["client_ip", "first", "last", "requests", "late"])
-            yield found.astype({"first": "Int64", "last": "Int64"})
+            found = pd.DataFrame(rows, columns=["client_ip", "first", "last", "requests", "late"], dtype=object)
+            yield found.astype({"first": "Int64", "last": "Int64", "requests": "int64", "late": "int64"})
 
     return update
 
@@ -89,13 +103,15 @@ def report_finished_visits(
     checkpoint: str,
     gap_minutes: int = 30,
     state_partitions: int | None = None,
+    client_groups: int = 2048,
 ) -> None:
     """Reads the lines that have arrived and writes each visit that is over to ``out/visits``.
 
     A visit ends after ``gap_minutes`` without a request of the client. Lines that came
     too late belong to no visit; their number per client goes to ``out/late``. Lines must come in
     ascending ``batch_hour``, in any order within it. ``checkpoint`` keeps the progress and the
-    open visits: run the job again to go on from there.
+    open visits: run the job again to go on from there, with the same ``client_groups``. A task holds
+    the open visits of one such group of clients at a time.
     """
     if gap_minutes < 1:
         raise ValueError("gap_minutes must be at least 1")
@@ -105,7 +121,8 @@ def report_finished_visits(
     found = (
         lines.mapInPandas(_pieces, _PIECES)
         .withWatermark("batch_hour", "1 hour")
-        .groupBy("client_ip")
+        .withColumn("clients", F.pmod(F.xxhash64("client_ip"), F.lit(client_groups)))
+        .groupBy("clients")
         .applyInPandasWithState(_update(gap_minutes * 60_000_000), _FOUND, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
     )
     outputs = {
@@ -130,6 +147,6 @@ def open_visits(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The visits not yet over, as the last completed micro-batch left them in the stream's state."""
     state = spark.read.format("statestore").load(checkpoint)
     kept = F.col("value.groupState")
-    visits = F.arrays_zip(kept["first"].alias("first"), kept["last"].alias("last"), kept["requests"].alias("requests"))
-    found = state.select("key.client_ip", F.inline(visits))
+    visits = F.arrays_zip(*[kept[name].alias(name) for name in ("client_ip", "first", "last", "requests")])
+    found = state.select(F.inline(visits))
     return found.select("client_ip", *_times("first", "last"), "requests")

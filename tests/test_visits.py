@@ -8,6 +8,7 @@ from accesslens.plans.reference_sql import reference_sql
 from accesslens.streaming import visits as V
 from accesslens.streaming.lines import line_stream
 from compare import assert_same, data_dir, duck
+from lines import lines_df, render
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -44,3 +45,17 @@ def test_visits_are_reported_once_and_state_is_dropped(spark, small_dir, tmp_pat
 
 def test_pieces_join_at_exactly_the_gap():
     assert V.joined_visits([(50, 60, 1), (0, 10, 2), (20, 20, 1), (71, 71, 1)], 10) == [(0, 20, 3), (50, 60, 1), (71, 71, 1)]
+
+
+def test_clients_share_their_state(spark, tmp_path):
+    """Made-up lines of 40 clients, an hour apart: no more pieces of state than groups, and no visit mixed up."""
+    times = ["2024-01-01T00:10:00Z", "2024-01-01T00:40:00Z", "2024-01-01T01:20:00Z"]
+    values = [render(time=time, client=f"192.0.2.{n}:80") for n in range(40) for time in times]
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    lines_df(spark, values).write.parquet(landing)
+    V.report_finished_visits(spark, line_stream(spark, landing), out, checkpoint, client_groups=3)
+    assert 0 < spark.read.format("statestore").load(checkpoint).count() <= 3
+    found = V.finished_visits(spark, out).unionByName(V.open_visits(spark, checkpoint))
+    assert sorted((row.client_ip, row.requests) for row in found.collect()) == sorted(
+        (f"192.0.2.{n}", requests) for n in range(40) for requests in (1, 2)
+    )
