@@ -170,3 +170,13 @@ def test_a_load_writes_its_rows_only_to_the_store(spark, tmp_path, monkeypatch):
     I.upsert_lines(spark, store, rows)
     assert written == [["source_file"]] * 2
     assert T.read_store(spark, store).count() == 2
+
+
+def test_timeline_moves_only_what_the_store_holds(spark):
+    """Times and URLs are found after the rows are dealt out by hour; made-up line."""
+    store = I.parsed_batch(lines_df(spark, [render()]))
+    first = spark.createDataFrame([("192.0.2.1", HOUR)], "client_ip STRING, first_seen TIMESTAMP")
+    plan = I.dealt_timeline(store, first)._jdf.queryExecution().optimizedPlan().toString()
+    after, moved = plan.split("RebalancePartitions")
+    assert "try_cast(time_created" in after and "regexp_extract(request" in after
+    assert "try_cast(time_created" not in moved and "regexp_extract(request" not in moved
