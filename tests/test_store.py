@@ -7,8 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from accesslens.functions.fields import FIELD_NAMES
+from accesslens.plans import batch_job as BJ
 from accesslens.plans import ingest as I
 from accesslens.plans import queries as Q
+from accesslens.session import materialize
 from accesslens.sources import hour_tables
 from accesslens.sources import store as ST
 from accesslens.sources import tables as T
@@ -180,3 +183,16 @@ def test_timeline_moves_only_what_the_store_holds(spark):
     after, moved = plan.split("RebalancePartitions")
     assert "try_cast(time_created" in after and "regexp_extract(request" in after
     assert "try_cast(time_created" not in moved and "regexp_extract(request" not in moved
+
+
+def test_batch_job_stages_times_and_urls(spark, monkeypatch, tmp_path):
+    staged = {}
+
+    def keep(df, spark, name):
+        staged[name] = df.columns
+        return materialize(df, spark, name)
+
+    monkeypatch.setattr(BJ, "materialize", keep)
+    BJ.run(spark, lines_df(spark, [render()]), str(tmp_path))
+    assert {"create_date", "req_url"} <= set(staged["batch-parsed"])
+    assert spark.read.parquet(str(tmp_path / "request_archive")).columns == ["value", *FIELD_NAMES]
