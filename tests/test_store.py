@@ -196,3 +196,20 @@ def test_batch_job_stages_times_and_urls(spark, monkeypatch, tmp_path):
     BJ.run(spark, lines_df(spark, [render()]), str(tmp_path))
     assert {"create_date", "req_url"} <= set(staged["batch-parsed"])
     assert spark.read.parquet(str(tmp_path / "request_archive")).columns == ["value", *FIELD_NAMES]
+
+
+def test_hours_whose_files_all_come_again_are_not_read(spark, tmp_path, monkeypatch):
+    """Of the store, only hours that keep some rows are read whole; made-up lines."""
+    store, kept, replace = str(tmp_path / "store"), [], hour_tables.replace_hours
+
+    def replaced(spark, path, rows, *others, **options):
+        kept.append(len(rows.inputFiles()))
+        replace(spark, path, rows, *others, **options)
+
+    monkeypatch.setattr(hour_tables, "replace_hours", replaced)
+    first, second = lines_df(spark, [render()], "a.log"), lines_df(spark, [render()], "b.log")
+    no_hour = lines_df(spark, [render()], "c.log", None).union(lines_df(spark, [render()], "d.log", None))
+    for batch in (first.union(second).union(no_hour), first.union(second), first, no_hour.where("source_file = 'c.log'")):
+        I.upsert_lines(spark, store, batch)
+    assert kept[:2] == [0, 0] and kept[2] > 0 and kept[3] > 0
+    assert sorted(row[0] for row in T.read_store(spark, store).select("source_file").collect()) == ["a.log", "b.log", "c.log", "d.log"]
