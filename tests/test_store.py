@@ -213,3 +213,10 @@ def test_hours_whose_files_all_come_again_are_not_read(spark, tmp_path, monkeypa
         I.upsert_lines(spark, store, batch)
     assert kept[:2] == [0, 0] and kept[2] > 0 and kept[3] > 0
     assert sorted(row[0] for row in T.read_store(spark, store).select("source_file").collect()) == ["a.log", "b.log", "c.log", "d.log"]
+
+
+def test_plain_file_paths_are_not_decoded(spark, tmp_path):
+    (tmp_path / "a+b.log").write_text("made-up line\n")
+    rows = T.read_log_files(spark, str(tmp_path))
+    assert [row.source_file for row in rows.collect()] == ["a+b.log"]
+    assert "case when contains(" in rows._jdf.queryExecution().optimizedPlan().toString().lower()
