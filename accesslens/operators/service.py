@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,18 +68,29 @@ def traffic_subtotals(lines: DataFrame) -> DataFrame:
     """Requests and distinct clients by day, backend and status class, with the subtotals of all eight groupings.
 
     A column that a subtotal sums over is NULL and its flag true, so the NULL day of
-    lines without a valid time differs from the total. The lines are first counted per client, so
-    the groupings start from far fewer rows.
+    lines without a valid time differs from the total. The lines are first counted per client. The
+    clients of all groupings are dealt out before they are counted again, so that no task
+    has to hold its clients once for every grouping.
     """
     first = F.regexp_extract("elb_status_code", "^([1-5])[0-9]{2}$(?![\\r\\n])", 1)
     status_class = F.when(first == "", "other").otherwise(F.concat(first, F.lit("xx")))
     keys = [F.to_date("create_date").alias("day"), "backend_ip", status_class.alias("status_class")]
     per_client = with_backend(lines).groupBy(*keys, "client_ip").agg(F.count("*").alias("n"))
     flags = {"day": "all_days", "backend_ip": "all_backends", "status_class": "all_classes"}
-    totals = per_client.cube(*flags).agg(
-        *[(F.grouping(column) == 1).alias(flag) for column, flag in flags.items()],
-        F.sum("n").alias("requests"),
-        F.count_distinct("client_ip").alias("clients"),
-    )
+
+    def grouping(kept: tuple[str, ...]) -> Column:
+        values = [F.when(F.lit(name in kept), F.col(name)).alias(name) for name in flags]
+        return F.struct(*values, *[F.lit(name not in kept).alias(flag) for name, flag in flags.items()])
+
+    groupings = [grouping(kept) for size in range(len(flags) + 1) for kept in combinations(flags, size)]
+    placed = per_client.select(F.inline(F.array(*groupings)), "client_ip", "n")
     # An empty log still has its grand total.
-    return totals.withColumn("requests", F.coalesce("requests", F.lit(0)))
+    empty = {"day": "date", "backend_ip": "string", "status_class": "string", "client_ip": "string"}
+    nothing = lines.sparkSession.range(1).select(
+        *[F.lit(None).cast(kind).alias(name) for name, kind in empty.items()],
+        *[F.lit(True).alias(flag) for flag in flags.values()],
+        F.lit(0).cast("long").alias("n"),
+    )
+    by = [*flags, *flags.values()]
+    clients = placed.unionByName(nothing).repartition(*by, "client_ip").groupBy(*by, "client_ip").agg(F.sum("n").alias("n"))
+    return clients.groupBy(*by).agg(F.sum("n").alias("requests"), F.count("client_ip").alias("clients"))
