@@ -38,7 +38,11 @@ def model_input_rows(features: DataFrame) -> DataFrame:
     Text that is not a finite decimal number ('' or '-') becomes NULL; the
     rows are filtered after the cast, so such rows drop out.
     """
-    rows = with_numbers(features, "client_ip", *CATEGORICAL_FIELDS, *LABELS)
+    return complete_rows(with_numbers(features, "client_ip", *CATEGORICAL_FIELDS, *LABELS))
+
+
+def complete_rows(rows: DataFrame) -> DataFrame:
+    """The model's columns of those rows that have them all; the numeric fields are numbers already."""
     return rows.select(*MODEL_INPUT_COLUMNS).dropna(subset=MODEL_INPUT_COLUMNS)
 
 

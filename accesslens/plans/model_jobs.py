@@ -112,7 +112,7 @@ def save_history_models(spark: SparkSession, history_events: DataFrame, labels:
     Category indexes come from all history rows too.
     """
     ensure_utc(spark)
-    rows = materialize(M.model_rows(history_events), spark, "history-rows")
+    rows = materialize(M.written_model_rows(history_events), spark, "history-rows")
     indexes = materialize(FT.category_indexes(rows), spark, "history-index")
     indexed = materialize(FT.with_feature_array(FT.apply_indexes(rows, indexes, written=True)), spark, "history-indexed")
     for label in labels:

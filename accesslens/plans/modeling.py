@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.functions.fields import CATEGORICAL_FIELDS
 from accesslens.models import linear as L
 from accesslens.models import trend as TR
 from accesslens.operators import features as FT
@@ -32,10 +33,20 @@ def model_rows(events: DataFrame) -> DataFrame:
     return FT.model_input_rows(S.client_features(events))
 
 
+def written_model_rows(events: DataFrame) -> DataFrame:
+    """The rows of ``model_rows``, from a written copy of what they and their labels need.
+
+    The labels and the rows both read every request, so the log is parsed once instead of twice.
+    """
+    fields = FT.with_numbers(events, "client_ip", "create_date", *CATEGORICAL_FIELDS)
+    fields = materialize(fields, events.sparkSession, "model-fields")
+    return FT.complete_rows(S.join_client_summary(fields, S.client_summary(fields, unique_urls=True)))
+
+
 def prepare(events: DataFrame, split_seed: int = 12345) -> ModelInput:
     """Model rows, the client split, training-set category indexes and the indexed rows."""
     spark = events.sparkSession
-    rows = materialize(FT.with_split(model_rows(events), split_seed), spark, "model-rows")
+    rows = materialize(FT.with_split(written_model_rows(events), split_seed), spark, "model-rows")
     indexes = materialize(FT.category_indexes(rows.where(F.col("split") == "train")), spark, "category-index")
     indexed = materialize(
         FT.indexed_model_input(rows.drop("split"), indexes, split_seed, written=True), spark, "indexed-input"

@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from accesslens.functions.fields import NUMERIC_FIELDS
@@ -157,3 +158,15 @@ def test_numbers_that_are_not_finite_are_null(spark):
     rows = spark.createDataFrame([(n, *[text] * 7) for n, text in enumerate(texts)], ["n", *NUMERIC_FIELDS])
     found = FT.with_numbers(rows, "n").orderBy("n").collect()
     assert [set(row[:7]) for row in found] == [{1.5}, *[{None}] * 5]
+
+
+def test_the_log_is_parsed_once_for_rows_and_labels(spark, small_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *others, **options):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, *others, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    M.prepare(Q._events(spark, small_dir))
+    assert sum(plan.count("AS _head#") for plan in plans) == 1
