@@ -41,9 +41,9 @@ def model_input_rows(features: DataFrame) -> DataFrame:
     return complete_rows(with_numbers(features, "client_ip", *CATEGORICAL_FIELDS, *LABELS))
 
 
-def complete_rows(rows: DataFrame) -> DataFrame:
-    """The model's columns of those rows that have them all; the numeric fields are numbers already."""
-    return rows.select(*MODEL_INPUT_COLUMNS).dropna(subset=MODEL_INPUT_COLUMNS)
+def complete_rows(rows: DataFrame, *others: str) -> DataFrame:
+    """The model's columns, and ``others``, of those rows that have them all; the numeric fields are numbers already."""
+    return rows.select(*MODEL_INPUT_COLUMNS, *others).dropna(subset=MODEL_INPUT_COLUMNS)
 
 
 def clients_with_input(events: DataFrame) -> DataFrame:
@@ -148,7 +148,9 @@ def indexed_model_input(
     rows: DataFrame, indexes: DataFrame, split_seed: int = 12345, written: bool = False
 ) -> DataFrame:
     """Model rows with ``split``, the four indexes and the eleven-feature array."""
-    indexed = with_feature_array(apply_indexes(with_split(rows, split_seed), indexes, written=written))
-    return indexed.select(
-        "client_ip", "split", *[f"{c}_index" for c in CATEGORICAL_FIELDS], "features", *LABELS
-    )
+    return indexed_columns(apply_indexes(with_split(rows, split_seed), indexes, written=written))
+
+
+def indexed_columns(rows: DataFrame) -> DataFrame:
+    """The columns of ``indexed_model_input`` from rows that have their split, indexes and labels."""
+    return with_feature_array(rows).select("client_ip", "split", *INDEX_COLUMNS, "features", *LABELS)

@@ -112,12 +112,10 @@ def save_history_models(spark: SparkSession, history_events: DataFrame, labels:
     Category indexes come from all history rows too.
     """
     ensure_utc(spark)
-    rows = materialize(M.written_model_rows(history_events), spark, "history-rows")
-    indexes = materialize(FT.category_indexes(rows), spark, "history-index")
-    indexed = materialize(FT.with_feature_array(FT.apply_indexes(rows, indexes, written=True)), spark, "history-indexed")
+    mi = M.prepare(history_events, hold_out=False)
     for label in labels:
-        L.fit(indexed, label).model.write().overwrite().save(f"{out_root}/{label}/model")
-        ST.write_table(indexes, f"{out_root}/{label}/category_index")
+        M.fit_client_model(mi, label).model.write().overwrite().save(f"{out_root}/{label}/model")
+        ST.write_table(mi.indexes, f"{out_root}/{label}/category_index")
 
 
 def load_client_model(spark: SparkSession, root: str) -> SavedModel:

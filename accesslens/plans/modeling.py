@@ -18,6 +18,7 @@ from accesslens.models import trend as TR
 from accesslens.operators import features as FT
 from accesslens.operators import load as LD
 from accesslens.operators import sessions as S
+from accesslens.operators.joins import sized_join
 from accesslens.session import materialize
 
 
@@ -33,25 +34,28 @@ def model_rows(events: DataFrame) -> DataFrame:
     return FT.model_input_rows(S.client_features(events))
 
 
-def written_model_rows(events: DataFrame) -> DataFrame:
-    """The rows of ``model_rows``, from a written copy of what they and their labels need.
+def prepare(events: DataFrame, split_seed: int = 12345, hold_out: bool = True) -> ModelInput:
+    """Model rows, the client split, training-set category indexes and the indexed rows.
 
-    The labels and the rows both read every request, so the log is parsed once instead of twice.
+    Without ``hold_out`` every row is a training row. The log is parsed once, for the labels and
+    the rows. Only clients without any valid time lack a label; their requests are left out first,
+    so that the labels join rows whose texts are indexes already.
     """
-    fields = FT.with_numbers(events, "client_ip", "create_date", *CATEGORICAL_FIELDS)
-    fields = materialize(fields, events.sparkSession, "model-fields")
-    return FT.complete_rows(S.join_client_summary(fields, S.client_summary(fields, unique_urls=True)))
-
-
-def prepare(events: DataFrame, split_seed: int = 12345) -> ModelInput:
-    """Model rows, the client split, training-set category indexes and the indexed rows."""
     spark = events.sparkSession
-    rows = materialize(FT.with_split(written_model_rows(events), split_seed), spark, "model-rows")
-    indexes = materialize(FT.category_indexes(rows.where(F.col("split") == "train")), spark, "category-index")
-    indexed = materialize(
-        FT.indexed_model_input(rows.drop("split"), indexes, split_seed, written=True), spark, "indexed-input"
-    )
-    return ModelInput(rows, indexes, indexed)
+    fields = FT.with_numbers(events, "client_ip", "create_date", *CATEGORICAL_FIELDS)
+    fields = FT.with_split(fields, split_seed) if hold_out else fields.withColumn("split", F.lit("train"))
+    fields = materialize(fields, spark, "model-fields")
+    labels = S.client_summary(fields, unique_urls=True).select("client_ip", *FT.LABELS)
+    labels = materialize(labels, spark, "client-labels")
+    rows = FT.complete_rows(S.join_client_summary(fields, labels, written=True), "split")
+
+    unlabelled = labels.where("total_time_session IS NULL").select("client_ip")
+    requests = fields.drop("create_date").dropna()
+    requests = sized_join(requests, unlabelled, "client_ip", "left_anti", name="unlabelled-clients")
+    indexes = materialize(FT.category_indexes(requests.where("split = 'train'")), spark, "category-index")
+    indexed = FT.apply_indexes(requests, indexes, written=True).drop(*CATEGORICAL_FIELDS)
+    indexed = materialize(S.join_client_summary(indexed, labels, written=True), spark, "indexed-input")
+    return ModelInput(rows, indexes, FT.indexed_columns(indexed))
 
 
 def train_rows(mi: ModelInput) -> DataFrame:

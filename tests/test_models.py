@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from accesslens.functions.fields import NUMERIC_FIELDS
+from accesslens.functions.fields import CATEGORICAL_FIELDS, NUMERIC_FIELDS
 from accesslens.models import linear as L
 from accesslens.operators import features as FT
+from accesslens.operators import parse as P
 from accesslens.plans import modeling as M
 from accesslens.plans import queries as Q
 from compare import data_dir
@@ -170,3 +171,25 @@ def test_the_log_is_parsed_once_for_rows_and_labels(spark, small_dir, monkeypatc
     monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
     M.prepare(Q._events(spark, small_dir))
     assert sum(plan.count("AS _head#") for plan in plans) == 1
+
+
+def test_texts_of_requests_are_written_once(spark, small_dir, monkeypatch):
+    tables, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *others, **options):
+        tables.append(writer._df.columns)
+        write(writer, *others, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    M.prepare(Q._events(spark, small_dir))
+    assert sum("user_agent" in columns for columns in tables) == 1
+
+
+def test_only_clients_without_any_valid_time_have_no_model_rows(spark):
+    times = [("a", "2024-03-04T10:00:00Z"), ("a", "2024-03-04T27:00:00Z"), ("b", "2024-03-04T27:00:00Z"), (None, "2024-03-04T10:00:00Z")]
+    rows = [(client, time, *["1"] * 7, "/", "x", "-", "-") for client, time in times]
+    events = spark.createDataFrame(rows, ["client_ip", "time_created", *NUMERIC_FIELDS, *CATEGORICAL_FIELDS])
+    mi = M.prepare(P.with_event_time(events), hold_out=False)
+    assert [(r.client_ip, r.split, r.total_time_session) for r in mi.indexed.collect()] == [("a", "train", 0)] * 2
+    assert mi.rows.count() == 2
+    assert {r.frequency for r in mi.indexes.collect()} == {2}
