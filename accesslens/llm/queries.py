@@ -33,6 +33,8 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranks = bpe.read_ranks(rank_file())
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     encoded = bpe.with_token_ids(spark, documents, ranks).select("doc_id", "token_ids")
+    # Decoding in the same plan would encode every text a second time.
+    encoded = materialize(encoded, spark, "token-ids")
     return bpe.with_decoded(spark, encoded, ranks).select(
         "doc_id",
         (F.length("token_ids") / 4).cast("bigint").alias("n_tokens"),

@@ -1,5 +1,6 @@
 """Encoding against tiktoken with the same ranks, and exact round trips."""
 
+import hashlib
 import os
 import random
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from accesslens.llm import bpe
+from accesslens.llm import bpe, queries
 
 RANKS = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
 
@@ -39,3 +40,10 @@ def test_columns(spark):
     rows = bpe.with_decoded(spark, bpe.with_token_ids(spark, df, RANKS), RANKS).collect()
     assert [(r.doc_id, bytes(r.decoded)) for r in rows] == [(1, b"one two"), (2, b""), (3, b"")]
     assert bpe.with_token_ids(spark, df.limit(0), RANKS).count() == 0
+
+
+def test_digests_encode_each_text_once(spark, tmp_path):
+    spark.createDataFrame([(1, "one two")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    digests = queries.token_digests(spark, str(tmp_path))
+    assert digests._jdf.queryExecution().optimizedPlan().toString().count("encode(text#") < 2
+    assert digests.first().decoded_sha256 == hashlib.sha256(b"one two").hexdigest()
