hourly_batch_ingest: parse lines straight into the store and count files once

Symptom: a load of 1.7 million lines and 0.3 million archived rows read 21.2 million rows.
Evidence: the batch was written parsed, read again for the store, then scanned six more times for its files, hours and sizes; single store rows were joined to the list of files.
Fix: lines are parsed on their way into the store, one pass counts lines per file, hours come from folder names, and the ledger joins counts per file.
Effect: at 1 GB of input CPU 1458 -> 1023 s, shuffle 5.88 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 1.59 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 252 -> 570 MB; at 6 GB of input CPU 6695 -> 4184 s, shuffle 35.43 -> 18.25 GB, spill 0.05 -> 0.00 GB, read 22.69 -> 9.24 GB, longest task 39 -> 21 s, peak JVM execution memory of a task 740 -> 671 MB; with hot keys, at 1 GB of input CPU 1405 -> 1082 s, shuffle 5.87 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 1.59 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 252 -> 570 MB.

@@ -19,7 +19,7 @@ from accesslens.functions.fields import FIELD_NAMES
 from accesslens.operators import parse as P
 from accesslens.operators import reports as R
 from accesslens.operators import sessions as S
-from accesslens.session import ensure_utc, materialize
+from accesslens.session import ensure_utc, materialize, work_dir
 from accesslens.sources import hour_tables
 from accesslens.sources import store as ST
 from accesslens.sources.tables import read_json_logs, read_store
@@ -32,13 +32,15 @@ def parsed_batch(lines: DataFrame) -> DataFrame:
     return P.parse_requests(lines, keep=SOURCE_COLUMNS)
 
 
-def upsert_lines(spark: SparkSession, store_path: str, lines: DataFrame, load: str | None = None) -> list:
+def upsert_lines(
+    spark: SparkSession, store_path: str, lines: DataFrame, load: str | None = None, counts_path: str | None = None
+) -> list:
     """Replaces every landing file of the raw ``lines`` in the store, as ``upsert_files`` does.
 
     The lines are dealt out before they are parsed, since the fields double their size.
     """
     dealt = hour_tables.by_hour(lines.select("value", *SOURCE_COLUMNS))
-    return ST.upsert_files(spark, store_path, parsed_batch(dealt), load=load, dealt=True)
+    return ST.upsert_files(spark, store_path, parsed_batch(dealt), load=load, dealt=True, counts_path=counts_path)
 
 
 def current_store(archive: DataFrame, lines: DataFrame) -> DataFrame:
@@ -182,25 +184,25 @@ def ingest_batch(spark: SparkSession, store_path: str, lines: DataFrame, reports
     return hours
 
 
-def batch_ledger(store_before: DataFrame, store_after: DataFrame, parsed: DataFrame) -> DataFrame:
+def batch_ledger(store_before: DataFrame, store_after: DataFrame, delivered: DataFrame) -> DataFrame:
     """Per batch hour, in order: files, lines, parsed lines and store rows after that batch.
 
-    ``parsed`` holds the rows of all batches (``parsed_batch``); a line that
-    matched the layout has a non-empty time field. Rows are counted in the store
-    as written. After a batch the store holds the rows of untouched files, the new
+    ``delivered`` holds the ``file_counts`` of all batches. Rows are counted in the store
+    as written, per file before they meet this table. After a batch the store holds the rows of untouched files, the new
     rows of this and earlier batches, and the old rows of files still to come.
     """
-    batch = parsed.groupBy("batch_hour").agg(
-        F.count_distinct("source_file").alias("files"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum((F.col("time_created") != "").cast("long")).alias("parsed_lines"),
+    batch = delivered.groupBy("batch_hour").agg(
+        F.count("source_file").alias("files"),
+        F.sum("lines").alias("lines"),
+        F.sum("parsed_lines").alias("parsed_lines"),
     )
-    files = parsed.groupBy("source_file").agg(F.max("batch_hour").alias("_h"))
+    files = delivered.groupBy("source_file").agg(F.max("batch_hour").alias("_h"))
 
     def rows_by_batch(store: DataFrame, name: str) -> DataFrame:
-        return store.select("source_file").join(files, "source_file", "left").groupBy("_h").agg(F.count("*").alias(name))
+        rows = store.groupBy("source_file").agg(F.count("*").alias("rows"))
+        return rows.join(files, "source_file", "left").groupBy("_h").agg(F.sum("rows").alias(name))
 
-    after = materialize(rows_by_batch(store_after, "new"), parsed.sparkSession, "rows-by-batch")
+    after = materialize(rows_by_batch(store_after, "new"), delivered.sparkSession, "rows-by-batch")
     untouched = after.where("_h IS NULL").agg(F.sum("new")).first()[0] or 0
     before = rows_by_batch(store_before, "old").where("_h IS NOT NULL")
     sizes = after.where("_h IS NOT NULL").join(before, "_h", "left").fillna(0, ["old"])
@@ -221,10 +223,11 @@ def backfill(spark: SparkSession, store_path: str, lines: DataFrame, reports_pat
     ``batch_ledger``.
     """
     ensure_utc(spark)
-    parsed = materialize(parsed_batch(lines).select(*ST.STORE_COLUMNS), spark, "ingest-batch")
     before = read_store(spark, store_path)
-    ST.upsert_files(spark, store_path, parsed)
-    ledger = materialize(batch_ledger(before, read_store(spark, store_path), parsed), spark, "ingest-ledger")
+    counts = work_dir(spark, "file-counts")
+    upsert_lines(spark, store_path, lines, counts_path=counts)
+    delivered = spark.read.parquet(counts)
+    ledger = materialize(batch_ledger(before, read_store(spark, store_path), delivered), spark, "ingest-ledger")
     if reports_path:
         refresh_reports(spark, store_path, reports_path)
     return ledger

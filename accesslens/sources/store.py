@@ -38,6 +38,12 @@ def write_store(rows: DataFrame, path: str, compression: str = "gzip") -> None:
     hour_tables.replace_hours(rows.sparkSession, path, rows.select(*STORE_COLUMNS), compression=compression)
 
 
+def file_counts(rows: DataFrame) -> DataFrame:
+    """Per landing file and hour of store rows: the lines, and those that matched the layout and so have a time field."""
+    parsed = F.sum((F.col("time_created") != "").cast("long"))
+    return rows.groupBy("source_file", "batch_hour").agg(F.count("*").alias("lines"), parsed.alias("parsed_lines"))
+
+
 def upsert_files(
     spark: SparkSession,
     path: str,
@@ -45,6 +51,7 @@ def upsert_files(
     compression: str = "gzip",
     load: str | None = None,
     dealt: bool = False,
+    counts_path: str | None = None,
 ) -> list:
     """Replaces, in the store at ``path``, every landing file present in ``incoming``.
 
@@ -54,15 +61,20 @@ def upsert_files(
     read from there, so the batch is parsed once. Applying the same batch twice
     leaves the store as it was. Returns the hours rewritten;
     ``load`` names the load in ``hour_tables.completed_loads``; ``dealt`` is as in ``hour_tables.write_rows``.
+    The ``file_counts`` of the incoming rows are written to ``counts_path``, if it is given.
     """
     load = load or hour_tables.new_load()
     incoming = hour_tables.write_rows(spark, path, incoming.select(*STORE_COLUMNS), load, compression, dealt)
-    files = materialize(incoming.select("source_file").distinct(), spark, "incoming-files")
+    named = incoming
+    if counts_path:
+        write_table(file_counts(incoming), counts_path)
+        named = spark.read.parquet(counts_path)
+    files = materialize(named.select("source_file").distinct(), spark, "incoming-files")
     store = read_store(spark, path)
     # Only the file column of the store is read to find the hours to rewrite, and those of them with rows to keep.
     stored = store.select("source_file", "batch_hour").distinct().join(files.withColumn("new", F.lit(True)), "source_file", "left")
     stored = stored.select("batch_hour", F.col("new").isNotNull().alias("rewrite"), F.col("new").isNull().alias("keep"))
-    loaded = incoming.select("batch_hour", F.lit(True).alias("rewrite"), F.lit(False).alias("keep"))
+    loaded = hour_tables.written_hours(spark, path, load).select("batch_hour", F.lit(True).alias("rewrite"), F.lit(False).alias("keep"))
     found = loaded.union(stored).groupBy("batch_hour").agg(F.bool_or("rewrite").alias("rewrite"), F.bool_or("keep").alias("keep"))
     found = found.where("rewrite").collect()
     hours = [row["batch_hour"] for row in found]

@@ -220,3 +220,22 @@ def test_plain_file_paths_are_not_decoded(spark, tmp_path):
     rows = T.read_log_files(spark, str(tmp_path))
     assert [row.source_file for row in rows.collect()] == ["a+b.log"]
     assert "case when contains(" in rows._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_backfill_parses_lines_into_the_store_and_counts_files_once(spark, tmp_path, monkeypatch):
+    """Made-up lines: two files of one hour, one of them unparsed, rows without a file, and rows without an hour."""
+    store, staged = str(tmp_path / "store"), []
+    later = HOUR + dt.timedelta(hours=1)
+    I.ingest_batch(spark, store, lines_df(spark, [render()] * 3, "a.log").union(lines_df(spark, [render()], "old.log", later)))
+    lines = lines_df(spark, [render(), "made up"], "a.log").union(lines_df(spark, ["made up"], "b.log"))
+    lines = lines.union(lines_df(spark, [render()], None, later)).union(lines_df(spark, [render()], "c.log", None))
+
+    def keep(df, spark, name):
+        staged.append(df.columns)
+        return materialize(df, spark, name)
+
+    monkeypatch.setattr(I, "materialize", keep)
+    ledger = {tuple(row) for row in I.backfill(spark, store, lines).collect()}
+    assert ledger == {(None, 1, 1, 1, 6), (HOUR, 2, 3, 1, 6), (later, 0, 1, 1, 6)}
+    assert not any("value" in columns for columns in staged)
+    assert T.read_store(spark, store).count() == 6
