@@ -21,7 +21,7 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from accesslens.llm.components import connected
@@ -30,6 +30,8 @@ from accesslens.session import materialize
 # Shingles of one cell that one task compares; a fuller cell is compared in parts.
 CELL_SHINGLES = 1 << 20
 _FIRST_SEGMENTS = 2
+# How many times the sizes in a band grow by as much as two similar sets may differ in size.
+_BAND_STEPS = 2
 _FAN_OUT = 8
 _LARGEST_SET = 1 << 40
 
@@ -54,17 +56,26 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def _most_apart(size: int, other: int, percent: int) -> int:
+    """By how many members two similar sets of these sizes differ at most."""
+    return (size + other) * (100 - percent) // (100 + percent)
+
+
 @cache
 def _bands(percent: int) -> tuple[np.ndarray, list[int]]:
-    """Where each band of sizes starts, and by how many members two similar sets differ at most if the smaller lies in it.
+    """Where each band of sizes starts, and into how many segments the hashes of its sets are cut.
 
-    The larger of two similar sets lies in the same band as the smaller or in the next one.
+    The larger of two similar sets lies in the same band as the smaller or in the next one. Wide bands
+    leave fewer sets near enough to the band below to need keys for it too.
     """
     starts = [1, 2]
     while starts[-1] < _LARGEST_SET:
-        starts.append(max(starts[-1] + 1, (starts[-1] - 1) * 100 // percent + 1))
-    largest = [end - 1 for end in starts[1:]]
-    return np.array(starts), [(size + size * 100 // percent) * (100 - percent) // (100 + percent) for size in largest]
+        end = starts[-1]
+        for _ in range(_BAND_STEPS):
+            end = max(end + 1, (end - 1) * 100 // percent + 1)
+        starts.append(end)
+    apart = [_most_apart(end - 1, (end - 1) * 100 // percent, percent) for end in starts[1:]]
+    return np.array(starts), [most + 3 + most // 10 for most in apart]
 
 
 @cache
@@ -75,27 +86,30 @@ def _bounds(segments: int) -> np.ndarray:
 def cells(members: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the cells of a set: those of a few segments, and all others.
 
-    Two different sets with at least ``percent`` of their union in common share a key. Empty segments
-    are equal in many sets; they are left out if enough others remain to find all similar sets.
+    Two different sets with at least ``percent`` of their union in common share a key. A set that differs from
+    similar ones in at most n members has at most n segments that they lack. So its first n + 1 segments
+    are enough, as the first that two sets have in common is among these in both. Empty segments are equal in
+    many sets; they are left out if enough others remain.
     """
     few, others = [], []
-    starts, apart = _bands(percent)
-    own = int(np.searchsorted(starts, len(members), side="right")) - 1
+    starts, segments_of = _bands(percent)
+    size = len(members)
+    own = int(np.searchsorted(starts, size, side="right")) - 1
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(members), dtype=np.uint64)])
     for band in (own - 1, own):
-        if band < 0 or not apart[band]:
+        # The size of the largest similar set that has a key of this band.
+        other = size * 100 // percent if band == own else int(starts[own]) - 1
+        apart = _most_apart(size, other, percent)
+        if band < 0 or not apart or other * 100 // percent < size:
             continue
-        segments = apart[band] + 3 + apart[band] // 10
-        edges = np.concatenate([[0], np.searchsorted(members, _bounds(segments)), [len(members)]])
+        segments = segments_of[band]
+        edges = np.concatenate([[0], np.searchsorted(members, _bounds(segments)), [size]])
         number = np.arange(segments, dtype=np.uint64) + np.uint64(band << 44)
         keys = _mixed((sums[edges[1:]] - sums[edges[:-1]]) ^ _mixed(number + np.uint64(1)))
-        filled = np.diff(edges) > 0
-        if filled.sum() > apart[band]:
-            few.append(keys[:_FIRST_SEGMENTS][filled[:_FIRST_SEGMENTS]])
-            others.append(keys[_FIRST_SEGMENTS:][filled[_FIRST_SEGMENTS:]])
-        else:
-            few.append(keys[:_FIRST_SEGMENTS])
-            others.append(keys[_FIRST_SEGMENTS:])
+        filled = np.flatnonzero(np.diff(edges))
+        used = filled[: apart + 1] if len(filled) > apart else np.arange(segments)
+        few.append(keys[used[used < _FIRST_SEGMENTS]])
+        others.append(keys[used[used >= _FIRST_SEGMENTS]])
     return tuple(np.concatenate([np.empty(0, np.uint64), *keys]).view(np.int64) for keys in (few, others))
 
 
@@ -282,13 +296,10 @@ def similar_documents(
     named = nodes.join(groups, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
     named = prints.join(materialize(named, spark, "named-groups"), F.col("doc_id") == F.col("node"))
     entries = named.select("node", "root", F.explode("others").alias("key"))
-    # A cell of two documents names both itself; only those of fuller cells are looked up again.
-    ends = [F.min("root").alias("a"), F.max("root").alias("b"), F.min("node").alias("least"), F.max("node").alias("most")]
-    open_ = entries.groupBy("key").agg(*ends, F.count("*").alias("rows")).where("a <> b").select("key", "least", "most", "rows")
-    open_ = materialize(open_, spark, "open-cells")
-    two = open_.where("rows = 2").select("key", F.explode(F.array("least", "most")).alias("node"))
-    more = entries.select("key", "node").join(open_.where("rows > 2").select("key"), "key", "left_semi")
-    entries = two.union(more).join(sets.select("node", "size").distinct(), "node")
+    # Each key moves once, to where all documents of its cell are seen together.
+    cell = Window.partitionBy("key")
+    open_ = entries.withColumns({"least": F.min("root").over(cell), "most": F.max("root").over(cell)}).where("least <> most")
+    entries = open_.select("key", "node").join(sets.select("node", "size").distinct(), "node")
     entries = _by_family(spark, materialize(entries, spark, "open-entries"), cell_shingles)
     links = _linked(documents, materialize(entries, spark, "family-entries"), words, percent, cell_shingles)
     groups = connected(spark, links.union(groups.select("node", "root")))
