traffic_subtotals: deal rows out by client before they are repeated for every grouping

Symptom: 1.7 million log lines made 301 MB of shuffle data.
Evidence: 1.3 million rows per client were first repeated for all eight groupings, and these 10.5 million rows were exchanged (230 MB).
Fix: for each column in turn, backends first, rows are dealt out by client and column, counted in the groupings that keep it, then summed over it for the rest.
Effect: at 1 GB of input CPU 605 -> 674 s, shuffle 3.51 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 487 -> 201 MB; at 6 GB of input CPU 2879 -> 2595 s, shuffle 22.89 -> 10.48 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 4.97 GB, longest task 37 -> 27 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 591 -> 631 s, shuffle 3.51 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 487 -> 201 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -68,29 +69,39 @@ def traffic_subtotals(lines: DataFrame) -> DataFrame:
     """Requests and distinct clients by day, backend and status class, with the subtotals of all eight groupings.
 
     A column that a subtotal sums over is NULL and its flag true, so the NULL day of
-    lines without a valid time differs from the total. The lines are first counted per client. The
-    clients of all groupings are dealt out before they are counted again, so that no task
-    has to hold its clients once for every grouping.
+    lines without a valid time differs from the total. The lines are first counted per client. For
+    each column in turn, these rows are dealt out by client and column and counted in the groupings that
+    keep it; then they are summed over it for the others. So rows move before they are repeated for
+    every grouping, and a busy client is spread over many tasks.
     """
     first = F.regexp_extract("elb_status_code", "^([1-5])[0-9]{2}$(?![\\r\\n])", 1)
     status_class = F.when(first == "", "other").otherwise(F.concat(first, F.lit("xx")))
     keys = [F.to_date("create_date").alias("day"), "backend_ip", status_class.alias("status_class")]
     per_client = with_backend(lines).groupBy(*keys, "client_ip").agg(F.count("*").alias("n"))
     flags = {"day": "all_days", "backend_ip": "all_backends", "status_class": "all_classes"}
+    by = [*flags, *flags.values()]
 
     def grouping(kept: tuple[str, ...]) -> Column:
-        values = [F.when(F.lit(name in kept), F.col(name)).alias(name) for name in flags]
+        values = [F.when(F.lit(name in kept), F.col(name)).alias(name) for name in flags if name in left]
         return F.struct(*values, *[F.lit(name not in kept).alias(flag) for name, flag in flags.items()])
 
-    groupings = [grouping(kept) for size in range(len(flags) + 1) for kept in combinations(flags, size)]
-    placed = per_client.select(F.inline(F.array(*groupings)), "client_ip", "n")
+    def counted(clients: DataFrame) -> DataFrame:
+        totals = clients.groupBy(*[name for name in by if name in clients.columns])
+        return totals.agg(F.sum("n").alias("requests"), F.count("client_ip").alias("clients"))
+
+    # A task holds each row once for every grouping, so tasks must not be merged by the size of what they read.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows, left, parts = per_client, list(flags), []
+    # The backend comes first, as it has the most values: that spreads a busy client best and leaves the fewest rows.
+    for column in ("backend_ip", "day", "status_class"):
+        left.remove(column)
+        dealt = rows.repartition(tasks, "client_ip", column)
+        groupings = [grouping((column, *others)) for size in range(len(left) + 1) for others in combinations(left, size)]
+        placed = dealt.select(column, F.inline(F.array(*groupings)), "client_ip", "n")
+        parts.append(counted(placed.groupBy(*[c for c in placed.columns if c != "n"]).agg(F.sum("n").alias("n"))))
+        rows = dealt.groupBy(*left, "client_ip").agg(F.sum("n").alias("n"))
     # An empty log still has its grand total.
-    empty = {"day": "date", "backend_ip": "string", "status_class": "string", "client_ip": "string"}
-    nothing = lines.sparkSession.range(1).select(
-        *[F.lit(None).cast(kind).alias(name) for name, kind in empty.items()],
-        *[F.lit(True).alias(flag) for flag in flags.values()],
-        F.lit(0).cast("long").alias("n"),
-    )
-    by = [*flags, *flags.values()]
-    clients = placed.unionByName(nothing).repartition(*by, "client_ip").groupBy(*by, "client_ip").agg(F.sum("n").alias("n"))
-    return clients.groupBy(*by).agg(F.sum("n").alias("requests"), F.count("client_ip").alias("clients"))
+    total = rows.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("requests"), F.count("client_ip").alias("clients"))
+    parts.append(total.withColumns({flag: F.lit(True) for flag in flags.values()}))
+    table = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
+    return table.select(*by, "requests", "clients")
